@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,14 @@ from dryspell.sources.tables import Inputs
 BASELINE = "baseline"
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a table that several products of one job read (memory, spilling to disk).
+
+    Lost blocks are recomputed from lineage, so this only saves work.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 class Forecasts:
     """Shared tables of a multi-country forecast job over one input folder."""
 
@@ -72,11 +81,11 @@ class Forecasts:
 
     @cached_property
     def members(self) -> DataFrame:
-        return E.forecast_members(self.accepted)
+        return keep(E.forecast_members(self.accepted))
 
     @cached_property
     def probability(self) -> DataFrame:
-        return E.tercile_probability(self.model, self.terciles, self.members)
+        return keep(E.tercile_probability(self.model, self.terciles, self.members))
 
     @cached_property
     def forecast_inits(self) -> DataFrame:
@@ -134,11 +143,11 @@ class Forecasts:
 
     @cached_property
     def window_cells(self) -> DataFrame:
-        return G.window_cells(self.fine, self.outline_boxes, self.outline_centre)
+        return keep(G.window_cells(self.fine, self.outline_boxes, self.outline_centre))
 
     @cached_property
     def coarse_values(self) -> DataFrame:
-        return G.coarse_values(self.probability, self.domains)
+        return keep(G.coarse_values(self.probability, self.domains))
 
     def layers(self, thresholds: DataFrame | None = None) -> DataFrame:
         return G.probability_layers(self.window_cells, self.coarse_values, thresholds or self.baseline)
@@ -158,11 +167,11 @@ class Forecasts:
 
     @cached_property
     def admin_weights(self) -> DataFrame:
-        return Z.zone_weights(self.admin_touched, self.window_cells, ["pcode"])
+        return keep(Z.zone_weights(self.admin_touched, self.window_cells, ["pcode"]))
 
     @cached_property
     def admin_windows(self) -> DataFrame:
-        return Z.zone_windows(self.admin_touched, self.window_cells, ["pcode"])
+        return keep(Z.zone_windows(self.admin_touched, self.window_cells, ["pcode"]))
 
     @cached_property
     def admin_values(self) -> DataFrame:
@@ -170,10 +179,17 @@ class Forecasts:
 
     def admin_stats(self, thresholds: DataFrame | None = None) -> DataFrame:
         """Per admin zone, lead and scenario: likelihood, area share, trigger."""
-        st = Z.zonal_stats(self.admin_values, self.admin_windows, thresholds or self.baseline, ["pcode"])
+        if thresholds is None:
+            return self.admin_stats_baseline
+        st = Z.zonal_stats(self.admin_values, self.admin_windows, thresholds, ["pcode"])
         lv = self.admin_zones.select("pcode", "adm_level")
         return st.join(lv, "pcode")
 
+    @cached_property
+    def admin_stats_baseline(self) -> DataFrame:
+        st = Z.zonal_stats(self.admin_values, self.admin_windows, self.baseline, ["pcode"])
+        return keep(st.join(self.admin_zones.select("pcode", "adm_level"), "pcode"))
+
     # regions -------------------------------------------------------------
     @cached_property
     def region_zones(self) -> DataFrame:
@@ -190,11 +206,11 @@ class Forecasts:
 
     @cached_property
     def region_weights(self) -> DataFrame:
-        return Z.zone_weights(self.region_touched, self.window_cells, ["climate_region_code"])
+        return keep(Z.zone_weights(self.region_touched, self.window_cells, ["climate_region_code"]))
 
     @cached_property
     def region_windows(self) -> DataFrame:
-        return Z.zone_windows(self.region_touched, self.window_cells, ["climate_region_code"])
+        return keep(Z.zone_windows(self.region_touched, self.window_cells, ["climate_region_code"]))
 
     @cached_property
     def region_values(self) -> DataFrame:
@@ -234,12 +250,12 @@ class Forecasts:
 
     @cached_property
     def regional_series(self) -> DataFrame:
-        return R.regional_mean(self.model, self.region_cells)
+        return keep(R.regional_mean(self.model, self.region_cells))
 
     @cached_property
     def regional_thresholds(self) -> DataFrame:
-        return R.regional_thresholds(R.centre_hindcast(self.regional_series))
+        return keep(R.regional_thresholds(R.centre_hindcast(self.regional_series)))
 
     @cached_property
     def member_anomalies(self) -> DataFrame:
-        return R.member_anomalies(self.regional_series)
+        return keep(R.member_anomalies(self.regional_series))

@@ -11,7 +11,7 @@ from dryspell.functions.time import move_to_month
 from dryspell.operators import events as EV
 from dryspell.operators import history as H
 from dryspell.plans import forecasts as FP
-from dryspell.plans.context import BASELINE, Forecasts
+from dryspell.plans.context import BASELINE, Forecasts, keep
 from dryspell.sources import config as C
 
 
@@ -56,11 +56,11 @@ class Runs:
         """Region forecasts of effective runs (init = run month), with run stamps."""
         rf = FP.region_forecast(self.f, self.thresholds)
         r = self.runs.select("country", F.col("run_month").alias("init_date"), "run_month", "run_ts", "request_id", "stages")
-        return rf.join(r, ["country", "init_date"])
+        return keep(rf.join(r, ["country", "init_date"]))
 
     @cached_property
     def admin_all(self) -> DataFrame:
-        return FP.admin_forecast(self.f, self.thresholds)
+        return keep(FP.admin_forecast(self.f, self.thresholds))
 
     @cached_property
     def admin_rows(self) -> DataFrame:
@@ -103,8 +103,14 @@ class Runs:
         return EV.event_names(self.f.calendar)
 
     def active(self, stored_regions: DataFrame | None = None) -> DataFrame:
+        if stored_regions is None:
+            return self.active_default
         return EV.active_events(self.fallback(stored_regions), self.status, self.names)
 
+    @cached_property
+    def active_default(self) -> DataFrame:
+        return keep(EV.active_events(self.fallback(), self.status, self.names))
+
     @cached_property
     def members(self) -> DataFrame:
         return C.region_members(self.f.regions)
