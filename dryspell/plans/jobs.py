@@ -29,6 +29,7 @@ from dryspell.sources import config as C
 from dryspell.sources import ensemble as I
 from dryspell.sources import population as P
 from dryspell.sources import sinks
+from dryspell.schemas import INPUTS
 from dryspell.functions import alerts as A
 from dryspell.functions import time as T
 from dryspell.functions.numeric import trunc_toward_zero
@@ -720,3 +721,79 @@ def monthly_run(spark: SparkSession, root: str) -> DataFrame:
     return done.join(latest, ["country", "run_month", "request_id"], "left_semi").dropDuplicates(
         ["country", "run_month"]
     ).select("country", "run_month", "n_regions", "n_admin", "n_triggered", "n_messages")
+
+
+def stream_ensemble_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest field messages as a stream to the end of what has arrived; return the state.
+
+    The checkpoint and the change table live in the store area, so a rerun
+    resumes after the last committed batch.
+    """
+    from dryspell.streaming import fields as SF
+
+    session.configure(spark)
+    base = store_root(spark, root)
+    msgs = (
+        spark.readStream.schema(INPUTS["ensemble_fields"])
+        .option("pathGlobFilter", "ensemble_fields.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(root)
+    )
+    q = SF.start(msgs, f"{base}/stream/changes", f"{base}/stream/checkpoint")
+    q.awaitTermination()
+    return SF.resolve(spark.read.parquet(f"{base}/stream/changes"))
+
+
+def season_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the runs month by month so each look-back reads snapshots saved before it.
+
+    The forecasts of all runs are computed once and written to the store (this
+    also cuts their lineage). Then, in run-month order, each month reads the
+    snapshot store, builds its messages, saves its own region snapshot and is
+    marked finished; a restart skips finished months. The loop walks the list
+    of run months, a short list of dates; every step is a Spark job.
+    """
+    f = _f(spark, root)
+    base = f"{store_root(spark, root)}/replay"
+    r = Runs(f)
+    regions_path, admin_path = f"{base}/region_rows", f"{base}/admin_rows"
+    if not sinks.exists(spark, f"{regions_path}/_SUCCESS"):
+        sinks.write_partitions(r.region_rows, regions_path, ["country", "run_month"])
+    if not sinks.exists(spark, f"{admin_path}/_SUCCESS"):
+        sinks.write_partitions(r.admin_portal, admin_path, ["country", "init_date"])
+    region_rows = spark.read.parquet(regions_path)
+    admin = spark.read.parquet(admin_path)
+    store, report, done_path = f"{base}/snapshots/region", f"{base}/report", f"{base}/done"
+    done = set()
+    if sinks.exists(spark, done_path):
+        done = {row.run_month for row in spark.read.parquet(done_path).select("run_month").distinct().collect()}
+    months = [row.run_month for row in r.runs.select("run_month").distinct().orderBy("run_month").collect()]
+    for m in months:
+        if m in done:
+            continue
+        runs_m = r.runs.where(F.col("run_month") == F.lit(m))
+        if sinks.exists(spark, store):
+            stored = spark.read.parquet(store).where(F.col("run_month") < F.lit(m))
+        else:
+            stored = region_rows.limit(0)
+        msgs = _month_messages(r, runs_m, region_rows.where(F.col("run_month") == F.lit(m)), admin, stored)
+        sinks.write_partitions(msgs.withColumn("month", F.lit(m)), report, ["month"])
+        snap = region_rows.where((F.col("run_month") == F.lit(m)) & C.has_stage(F.col("stages"), "forecast"))
+        sinks.write_partitions(snap, store, ["country", "run_month"])
+        spark.createDataFrame([(m,)], "run_month date").write.mode("append").parquet(done_path)
+    return spark.read.parquet(report).select(
+        "countryCodeISO3", "run_month", "leadTime", "dynamicIndicator", "adminLevel", "exposurePlaceCodes", "eventName"
+    )
+
+
+def _month_messages(r: Runs, runs_m: DataFrame, region_rows: DataFrame, admin: DataFrame, stored: DataFrame) -> DataFrame:
+    cal = r.f.calendar
+    expected = EV.expected_events(cal, runs_m)
+    fb = EV.preseason_fallback(expected, EV.preseason_months(expected, cal), stored)
+    active = EV.active_events(fb, EV.event_status(region_rows), r.names)
+    send = runs_m.where(C.has_stage(F.col("stages"), "send"))
+    rows = EV.exposure_rows(active, r.members, admin, r.levels).unionByName(
+        EV.empty_exposure(send, active, r.members, r.levels, cal)
+    )
+    p = EV.exposure_payloads(rows, runs_m)
+    return p.join(send.select(F.col("country").alias("countryCodeISO3"), "run_month"), ["countryCodeISO3", "run_month"], "left_semi")
