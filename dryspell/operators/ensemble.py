@@ -140,9 +140,9 @@ def tercile_probability(model: DataFrame, terciles: DataFrame, members: DataFram
     fc = model.where(F.col("stream") == "forecast").withColumn("init_month", F.month("init_date"))
     key = ["grid_id", "init_month", "forecast_month", "x", "y"]
     j = fc.join(terciles.select(*key, "tercile"), key, "left")
-    agg = j.groupBy("grid_id", "init_date", "forecast_month", "x", "y").agg(
-        F.count_if(F.col("value") <= F.col("tercile")).alias("n_below")
-    )
+    # Grouping also by init_month (a function of init_date) keeps the join's
+    # partitioning, so the count needs no second exchange.
+    agg = j.groupBy(*key, "init_date").agg(F.count_if(F.col("value") <= F.col("tercile")).alias("n_below"))
     return agg.join(F.broadcast(members), ["grid_id", "init_date"]).select(
         "grid_id",
         "init_date",

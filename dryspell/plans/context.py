@@ -73,7 +73,7 @@ class Forecasts:
 
     @cached_property
     def model(self) -> DataFrame:
-        return E.model_rainfall(self.cells, self.settings, self.domains)
+        return keep(E.model_rainfall(self.cells, self.settings, self.domains))
 
     @cached_property
     def terciles(self) -> DataFrame:
@@ -163,7 +163,7 @@ class Forecasts:
     @cached_property
     def admin_touched(self) -> DataFrame:
         z = self.admin_zones.select("country", "pcode", "geometry")
-        return S.cover_touched(z, self.fine_cover_grid, ["pcode"])
+        return keep(S.cover_touched(z, self.fine_cover_grid, ["pcode"]))
 
     @cached_property
     def admin_weights(self) -> DataFrame:
@@ -218,9 +218,16 @@ class Forecasts:
 
     def region_stats(self, thresholds: DataFrame | None = None) -> DataFrame:
         """Regions use the grid threshold for the area share."""
-        thr = (thresholds or self.baseline).withColumn("p_admin", F.col("p_grid"))
+        if thresholds is None:
+            return self.region_stats_baseline
+        thr = thresholds.withColumn("p_admin", F.col("p_grid"))
         return Z.zonal_stats(self.region_values, self.region_windows, thr, ["climate_region_code"])
 
+    @cached_property
+    def region_stats_baseline(self) -> DataFrame:
+        thr = self.baseline.withColumn("p_admin", F.col("p_grid"))
+        return keep(Z.zonal_stats(self.region_values, self.region_windows, thr, ["climate_region_code"]))
+
     @cached_property
     def region_boxes(self) -> DataFrame:
         """Bounding boxes of regions (their level-2 zones) and of outlines (code 0)."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dryspell.functions import alerts as A
 from dryspell.operators import grid as G
 from dryspell.operators import spatial as S
-from dryspell.plans.context import Forecasts
+from dryspell.plans.context import Forecasts, keep
 from dryspell.sources import config as C
 from dryspell.sources import population as P
 
@@ -58,6 +58,12 @@ def fan_out_admin(f: Forecasts, rf: DataFrame) -> DataFrame:
 def population_tables(f: Forecasts):
     """Static population inputs: per admin zone total people over touched pixels, and
     people of touched pixels grouped by the coarse cell of their fine cell."""
+    if getattr(f, "_population", None) is None:
+        f._population = _population_tables(f)
+    return f._population
+
+
+def _population_tables(f: Forecasts):
     pix = P.clean_population(P.population_pixels(f.inputs.population_tiles, f.domains))
     pgrid = S.pixel_grids(f.domains)
     touched = S.cover_touched(f.admin_zones.select("country", "pcode", "geometry"), pgrid, ["pcode"])
@@ -66,10 +72,12 @@ def population_tables(f: Forecasts):
     zp = touched.select("country", "pcode", F.col("i").alias("x"), F.col("j").alias("y")).join(
         pix.select("country", "x", "y", "lon", "lat", "people"), ["country", "x", "y"]
     )
-    total = zp.groupBy("country", "pcode").agg(F.sum("people").alias("total"))
+    total = keep(zp.groupBy("country", "pcode").agg(F.sum("people").alias("total")))
     located = locate_pixels(f, pix)
     zcell = zp.join(located.select("country", "x", "y", "grid_id", "cx", "cy", "inside"), ["country", "x", "y"])
-    by_cell = zcell.groupBy("country", "pcode", "grid_id", "cx", "cy", "inside").agg(F.sum("people").alias("people"))
+    by_cell = keep(
+        zcell.groupBy("country", "pcode", "grid_id", "cx", "cy", "inside").agg(F.sum("people").alias("people"))
+    )
     return pix, total, by_cell, located
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 FIELD_KEY = ["grid_id", "x_off", "y_off", "stream", "init_date", "member", "forecast_month"]
 TILE_KEY = ["grid_id", "x_off", "y_off"]
+SERIES_KEY = ["grid_id", "stream", "init_date", "member"]
 
 
 def tile_lengths(fields: DataFrame) -> DataFrame:
@@ -38,7 +39,9 @@ def accepted_fields(fields: DataFrame) -> DataFrame:
     Truncated messages never win. Exact repeats collapse because they carry the
     same ordering key.
     """
-    complete = mark_complete(fields).where("complete")
+    # One exchange by series (grid, stream, init, member) serves both this
+    # de-duplication and the per-series month windows downstream.
+    complete = mark_complete(fields).where("complete").repartition(*SERIES_KEY)
     best = complete.groupBy(*FIELD_KEY).agg(
         F.max_by(
             F.struct("field_id", "received_ts", "width", "vals"),
