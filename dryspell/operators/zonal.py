@@ -69,19 +69,35 @@ def weighted_median(values: DataFrame, group: list[str]) -> DataFrame:
     ).select(*group, ((F.col("m1") + F.col("m2")) / 2).alias("median"))
 
 
+def _value_at(arr: str, k: str) -> str:
+    """SQL: the k-th (0-based) element of the run-length list ``arr`` of (val, w)."""
+    return (
+        f"aggregate({arr}, named_struct('c', cast(0 as bigint), 'v', cast(null as double)), "
+        f"(acc, s) -> named_struct('c', acc.c + s.w, 'v', "
+        f"CASE WHEN acc.v IS NULL AND {k} < acc.c + s.w THEN s.val ELSE acc.v END), acc -> acc.v)"
+    )
+
+
 def zonal_stats(values: DataFrame, windows: DataFrame, thresholds: DataFrame, key: list[str]) -> DataFrame:
     """Per zone, lead and scenario: likelihood, cells above p_admin, window size, trigger.
 
+    One grouped aggregate: the count above the threshold, and the zone's
+    distinct values with their cell counts, from which the weighted median is
+    read. A group holds at most one entry per distinct value of the zone.
     ``thresholds``: ``country, init_date, scenario, p_admin, area_min``.
     """
     group = ["country", *key, "init_date", "forecast_month"]
-    med = weighted_median(values, group)
     thr = thresholds.select("country", "init_date", "scenario", "p_admin", "area_min")
-    above = values.join(F.broadcast(thr), ["country", "init_date"]).groupBy(*group, "scenario").agg(
+    agg = values.join(F.broadcast(thr), ["country", "init_date"]).groupBy(*group, "scenario").agg(
         F.sum(F.when(F.col("val") > F.col("p_admin"), F.col("w")).otherwise(0)).alias("n_above"),
         F.first("area_min").alias("area_min"),
+        F.array_sort(F.collect_list(F.when(F.col("val").isNotNull(), F.struct("val", F.col("w").cast("bigint").alias("w"))))).alias("arr"),
+    )
+    agg = agg.withColumn("n", F.expr("aggregate(arr, cast(0 as bigint), (acc, s) -> acc + s.w)"))
+    med = F.expr(
+        f"({_value_at('arr', '(n - 1) div 2')} + {_value_at('arr', 'n div 2')}) / 2"
     )
-    out = above.join(windows, ["country", *key]).join(med, group, "left")
+    out = agg.join(F.broadcast(windows), ["country", *key])
     share = F.col("n_above") / F.col("window_cells")
     return out.select(
         *group,
@@ -90,7 +106,7 @@ def zonal_stats(values: DataFrame, windows: DataFrame, thresholds: DataFrame, ke
         "n_touched",
         "window_cells",
         F.col("n_above").cast("bigint").alias("n_above"),
-        round2_half_even(F.col("median")).alias("likelihood"),
+        round2_half_even(F.when(F.col("n") > 0, med)).alias("likelihood"),
         share.alias("share"),
         F.when(share > F.col("area_min"), 1).otherwise(0).alias("triggered"),
     )
