@@ -168,11 +168,12 @@ def extent_runs(layers: DataFrame) -> DataFrame:
 
 
 def stack_layers(layers: DataFrame) -> DataFrame:
-    """Probability and extent side by side, one row per fine cell."""
-    key = ["country", "init_date", "lead_time", "xf", "yf"]
-    p = layers.select(*key, "probability")
-    e = layers.select(*key, "extent")
-    return p.join(e, key, "full_outer")
+    """Probability and extent side by side, one row per fine cell.
+
+    Both layers are columns of the same masked rows, so this is a projection,
+    not a join.
+    """
+    return layers.select("country", "init_date", "lead_time", "xf", "yf", "probability", "extent")
 
 
 def raster_tiles(layers: DataFrame, fine: DataFrame) -> DataFrame:

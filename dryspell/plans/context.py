@@ -158,12 +158,13 @@ class Forecasts:
 
     @cached_property
     def zone_touched(self) -> DataFrame:
-        return S.cover_touched(self.zones.select("country", "pcode", "geometry"), self.fine_cover_grid, ["pcode"])
+        z = self.zones.select("country", "pcode", "geometry")
+        return keep(S.cover_touched(z, self.fine_cover_grid, ["pcode"]))
 
     @cached_property
     def admin_touched(self) -> DataFrame:
-        z = self.admin_zones.select("country", "pcode", "geometry")
-        return keep(S.cover_touched(z, self.fine_cover_grid, ["pcode"]))
+        """Touched fine cells of every zone (outline, level 1 and level 2)."""
+        return self.zone_touched
 
     @cached_property
     def admin_weights(self) -> DataFrame:
@@ -178,17 +179,16 @@ class Forecasts:
         return Z.zone_values(self.admin_weights, self.coarse_values, ["pcode"])
 
     def admin_stats(self, thresholds: DataFrame | None = None) -> DataFrame:
-        """Per admin zone, lead and scenario: likelihood, area share, trigger."""
+        """Per zone (any level), lead and scenario: likelihood, area share, trigger."""
         if thresholds is None:
             return self.admin_stats_baseline
         st = Z.zonal_stats(self.admin_values, self.admin_windows, thresholds, ["pcode"])
-        lv = self.admin_zones.select("pcode", "adm_level")
-        return st.join(lv, "pcode")
+        return st.join(self.zones.select("pcode", "adm_level"), "pcode")
 
     @cached_property
     def admin_stats_baseline(self) -> DataFrame:
         st = Z.zonal_stats(self.admin_values, self.admin_windows, self.baseline, ["pcode"])
-        return keep(st.join(self.admin_zones.select("pcode", "adm_level"), "pcode"))
+        return keep(st.join(self.zones.select("pcode", "adm_level"), "pcode"))
 
     # regions -------------------------------------------------------------
     @cached_property

@@ -404,10 +404,14 @@ def admin_forecast(spark: SparkSession, root: str) -> DataFrame:
 def scenario_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Admin triggers under the configured and every what-if scenario's thresholds."""
     f = _f(spark, root)
-    sc = f.inputs.scenario_thresholds
+    # The what-if table is a fixed handful of rows (it does not grow with the
+    # data), so it is read once and attached to every init as a literal list.
+    sc = [tuple(r) for r in f.inputs.scenario_thresholds.select("scenario", "p_min_grid", "p_min_admin").collect()]
     inits = f.forecast_inits.select("country", "init_date")
-    over = inits.join(F.broadcast(sc), how="cross").select(
-        "country", "init_date", "scenario", "p_min_grid", "p_min_admin"
+    lits = F.array(*[F.struct(F.lit(a).alias("scenario"), F.lit(b).cast("double").alias("p_min_grid"),
+                              F.lit(c).cast("double").alias("p_min_admin")) for a, b, c in sc])
+    over = inits.select("country", "init_date", F.explode(lits).alias("s")).select(
+        "country", "init_date", "s.scenario", "s.p_min_grid", "s.p_min_admin"
     )
     base = inits.select(
         "country", "init_date", F.lit(BASELINE).alias("scenario"),
@@ -510,8 +514,7 @@ def filter_units(spark: SparkSession, root: str) -> DataFrame:
     f = _f(spark, root)
     runs = f.runs.select("country", "run_month")
     pc = f.inputs.region_mapping.select("country", F.trim("adm2_pcode").alias("pcode")).distinct()
-    leads = spark.range(0, 6).select(F.col("id").cast("int").alias("lead_time"))
-    req = runs.join(pc, "country").join(F.broadcast(leads), how="cross")
+    req = runs.join(pc, "country").withColumn("lead_time", F.explode(F.sequence(F.lit(0), F.lit(5))))
     a = FP.admin_forecast(f).where(F.col("adm_level") == 2).select(
         "country", F.col("init_date").alias("run_month"), "pcode", "lead_time", "triggered", "alert_class",
         F.lit(True).alias("found"),
@@ -638,10 +641,9 @@ def validate_inputs(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     regions = mp.select("country", "climate_region_code").distinct()
-    months = spark.range(1, 13).select(F.col("id").cast("int").alias("month"))
     have = f.calendar.select("country", "climate_region_code", "month").distinct()
     out.append(
-        regions.join(F.broadcast(months), how="cross")
+        regions.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
         .join(have, ["country", "climate_region_code", "month"], "left_anti")
         .select(
             "country", F.lit("missing_calendar_month").alias("kind"),
