@@ -48,16 +48,21 @@ def with_country(df: DataFrame, settings: DataFrame, grids: DataFrame) -> DataFr
 def model_rainfall(cells: DataFrame, settings: DataFrame, grids: DataFrame) -> DataFrame:
     """``value``: monthly mm, or the shifted 3-month sum where the country's model uses 3 months.
 
-    Keeps ``country`` and the settings columns for later thresholds.
+    Keeps ``country`` and the settings columns the statistics need (``p_min``,
+    ``tercile_q``).
     """
     mm = to_mm(cells)
-    s = settings.select("country", "window_months", "p_min", "area_min", "tercile_q")
-    joined = with_country(mm, s, grids)
+    s = settings.select("country", "window_months", "p_min", "tercile_q")
+    joined = with_country(mm, s, grids).where(F.col("window_months").isNotNull())
     w = Window.partitionBy(*SERIES).orderBy("forecast_month").rangeBetween(0, 2)
     shifted = F.sum(F.when(F.col("forecast_month") >= 3, F.col("mm"))).over(w)
-    return joined.withColumn(
-        "value", F.when(F.col("window_months") == 3, shifted).otherwise(F.col("mm"))
-    ).where(F.col("window_months").isNotNull())
+    # Only the columns the statistics read: this table is materialised once per
+    # job and is the widest one, so every extra column is paid in I/O.
+    return joined.select(
+        "country", "grid_id", "stream", "init_date", "member", "forecast_month", "x", "y",
+        F.when(F.col("window_months") == 3, shifted).otherwise(F.col("mm")).alias("value"),
+        "p_min", "tercile_q",
+    )
 
 
 def cell_tercile(model: DataFrame) -> DataFrame:

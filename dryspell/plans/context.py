@@ -6,12 +6,13 @@ job's plan is one graph in which Spark reuses identical exchanges.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dryspell import session
 from dryspell.operators import ensemble as E
 from dryspell.operators import grid as G
 from dryspell.operators import regional as R
@@ -26,11 +27,18 @@ BASELINE = "baseline"
 
 
 def keep(df: DataFrame) -> DataFrame:
-    """Persist a table that several products of one job read (memory, spilling to disk).
+    """Materialise a table that several products of one job read, cutting its lineage.
 
-    Lost blocks are recomputed from lineage, so this only saves work.
+    The rows are written once as Parquet under the shared folder
+    (``spark.checkpoint.dir``) and read back. A lost executor then costs a
+    re-read rather than a recompute of the upstream job, later plans start
+    from a small scan with real file sizes (so join planning sees the true
+    size), and no plan has to re-optimise the whole upstream graph.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    path = f"{session.shared_dir(spark)}/dryspell-stage/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 class Forecasts:
