@@ -401,23 +401,33 @@ def admin_forecast(spark: SparkSession, root: str) -> DataFrame:
     return FP.admin_forecast(_f(spark, root)).drop("scenario")
 
 
+# Largest what-if table the sweep attaches to every forecast init.
+MAX_SCENARIOS = 256
+
+
 def scenario_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Admin triggers under the configured and every what-if scenario's thresholds."""
     f = _f(spark, root)
     # The what-if table is a fixed handful of rows (it does not grow with the
     # data), so it is read once and attached to every init as a literal list.
-    sc = [tuple(r) for r in f.inputs.scenario_thresholds.select("scenario", "p_min_grid", "p_min_admin").collect()]
+    # Its size is checked before anything reaches the driver.
+    sc = [
+        tuple(r)
+        for r in f.inputs.scenario_thresholds.select("scenario", "p_min_grid", "p_min_admin")
+        .limit(MAX_SCENARIOS + 1)
+        .collect()
+    ]
+    if len(sc) > MAX_SCENARIOS:
+        raise ValueError(f"scenario_thresholds holds more than {MAX_SCENARIOS} scenarios")
     inits = f.forecast_inits.select("country", "init_date")
+    # The configured thresholds run as scenario 'baseline' (no overrides).
+    runs = [(BASELINE, None, None), *sc]
     lits = F.array(*[F.struct(F.lit(a).alias("scenario"), F.lit(b).cast("double").alias("p_min_grid"),
-                              F.lit(c).cast("double").alias("p_min_admin")) for a, b, c in sc])
+                              F.lit(c).cast("double").alias("p_min_admin")) for a, b, c in runs])
     over = inits.select("country", "init_date", F.explode(lits).alias("s")).select(
         "country", "init_date", "s.scenario", "s.p_min_grid", "s.p_min_admin"
     )
-    base = inits.select(
-        "country", "init_date", F.lit(BASELINE).alias("scenario"),
-        F.lit(None).cast("double").alias("p_min_grid"), F.lit(None).cast("double").alias("p_min_admin"),
-    )
-    thr = f.thresholds(base.unionByName(over))
+    thr = f.thresholds(over)
     keys = FP.admin_forecast(f, with_population=False).select("adm_level", "pcode", "init_date", "lead_time").distinct()
     st = f.admin_stats(thr).join(keys, ["adm_level", "pcode", "init_date", "lead_time"])
     return st.groupBy("scenario", "country", "init_date", "lead_time", "adm_level").agg(
