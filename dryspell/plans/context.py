@@ -79,9 +79,14 @@ class Forecasts:
     def cells(self) -> DataFrame:
         return I.explode_cells(self.accepted, self.domains)
 
+    @cached_property
+    def model_plan(self) -> DataFrame:
+        """Model rainfall as a lazy plan, for products that read it once."""
+        return E.model_rainfall(self.cells, self.settings, self.domains)
+
     @cached_property
     def model(self) -> DataFrame:
-        return keep(E.model_rainfall(self.cells, self.settings, self.domains))
+        return keep(self.model_plan)
 
     @cached_property
     def terciles(self) -> DataFrame:

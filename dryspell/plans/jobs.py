@@ -145,7 +145,7 @@ def cell_tercile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_cell_tercile(spark: SparkSession, root: str) -> DataFrame:
-    return E.approx_cell_tercile(_f(spark, root).model)
+    return E.approx_cell_tercile(_f(spark, root).model_plan)
 
 
 def tercile_probability(spark: SparkSession, root: str) -> DataFrame:
@@ -164,11 +164,11 @@ def drought_extent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def climatology_mean(spark: SparkSession, root: str) -> DataFrame:
-    return E.climatology_mean(_f(spark, root).model)
+    return E.climatology_mean(_f(spark, root).model_plan)
 
 
 def ensemble_mean(spark: SparkSession, root: str) -> DataFrame:
-    return E.ensemble_mean(_f(spark, root).model)
+    return E.ensemble_mean(_f(spark, root).model_plan)
 
 
 def member_anomaly(spark: SparkSession, root: str) -> DataFrame:
