@@ -23,10 +23,11 @@ Shingles are compared as 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,10 +45,11 @@ FREQUENT = 2000
 """A column is frequent if more than one document in so many has it. There are at most
 this many times the mean number of shingles of a document, whatever the corpus holds."""
 
-COMPARED = 256
-"""Documents in a block of the product's left side; the right side's blocks hold eight times as many."""
+COMPARED = 128
+"""Documents in a block of the product's left side; the right side's blocks hold four times as many."""
 
-_PART_SCHEMA = "block int, docs binary, sizes binary, cols binary, shared binary, times binary"
+COLUMNS = 4_000_000
+"""Shingles per block of columns when the representatives are counted."""
 
 
 def _columns(hashes: np.ndarray, blocks: int) -> np.ndarray:
@@ -66,24 +68,31 @@ def _digest(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def _rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), schema, strict=True)], schema=schema)
 
 
-_PART_ARROW = pa.schema([("block", pa.int32())] + [(x, pa.binary()) for x in ("docs", "sizes", "cols", "shared", "times")])
+def _schema(**kinds: pa.DataType) -> tuple[pa.Schema, str]:
+    """An Arrow schema and the same as Spark writes it."""
+    names = {pa.int64(): "long", pa.binary(): "binary"}
+    return pa.schema(list(kinds.items())), ", ".join(f"{k} {names[t]}" for k, t in kinds.items())
+
+
+_LONG, _BINARY = pa.int64(), pa.binary()
+_DEALT = _schema(block=_LONG, part=_LONG, docs=_BINARY, sizes=_BINARY, cols=_BINARY, shared=_BINARY, times=_BINARY)
 
 
 def _deal(size: int, blocks: int) -> Callable:
-    """Texts to the blocks' shares of their shingles, and a row of sizes and digests for each part."""
+    """Texts to the blocks' shares of their shingles. Each part's ids, set sizes and digests go to a block below 0."""
 
-    def part(ids: list, hashes: list, lengths: list) -> Iterator[pa.RecordBatch]:
+    def part(number: int, ids: list, hashes: list, lengths: list) -> pa.RecordBatch:
         docs, found, n = np.concatenate(ids), np.concatenate(hashes), np.concatenate(lengths)
         first = np.concatenate([[0], np.cumsum(n)])
-        rows = [(-1 - int(docs[0] % blocks), docs.tobytes(), n.astype(np.uint32).tobytes(), _digest(found, first).tobytes(), b"", b"")]
+        rows = [(-1 - number % blocks, number, docs.tobytes(), n.astype(np.uint32).tobytes(), _digest(found, first).tobytes(), b"", b"")]
         cols = _columns(found, blocks)
         ordered = np.sort(cols)
-        repeated = ordered[1:][ordered[1:] == ordered[:-1]]
-        shared, times = np.unique(repeated, return_counts=True)
+        # A column that two documents of the part share is sent once, however many have it.
+        shared, times = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
         owner = np.repeat(np.arange(len(docs)), n)
         if len(shared):
             alone = shared[np.minimum(np.searchsorted(shared, cols), len(shared) - 1)] != cols
@@ -96,11 +105,12 @@ def _deal(size: int, blocks: int) -> Callable:
             own, also = slice(edges[b], edges[b + 1]), slice(other[b], other[b + 1])
             if own.start < own.stop or also.start < also.stop:
                 who, count = np.unique(owner[own], return_counts=True)
-                rows.append((b, docs[who].tobytes(), count.astype(np.uint32).tobytes(), cols[own].tobytes(), shared[also].astype(np.uint32).tobytes(), (times[also] + 1).astype(np.uint32).tobytes()))
-        yield _rows(rows, _PART_ARROW)
+                share = (who.astype(np.uint32), count.astype(np.uint32), cols[own], shared[also].astype(np.uint32), (times[also] + 1).astype(np.uint32))
+                rows.append((b, number, *(x.tobytes() for x in share)))
+        return _batch(rows, _DEALT[0])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, hashes, lengths, held = [], [], [], 0
+        ids, hashes, lengths, held, number = [], [], [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             docs = batch.column(0).to_numpy(zero_copy_only=False)
             for words in word_slices(batch.column(1)):
@@ -110,59 +120,58 @@ def _deal(size: int, blocks: int) -> Callable:
                 lengths.append(np.diff(first))
                 held += len(found)
                 if held >= PART:
-                    yield from part(ids, hashes, lengths)
-                    ids, hashes, lengths, held = [], [], [], 0
+                    yield part(number, ids, hashes, lengths)
+                    ids, hashes, lengths, held, number = [], [], [], 0, number + 1
         if ids:
-            yield from part(ids, hashes, lengths)
+            yield part(number, ids, hashes, lengths)
 
     return deal
 
 
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in column)])
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in column if x.is_valid)])
 
 
-_COUNTED = "doc_id long, n long, alone long, digest binary, frequent long, times long"
-_COUNTED_ARROW = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("alone", pa.int64()), ("digest", pa.binary()), ("frequent", pa.int64()), ("times", pa.int64())])
+_COUNTED = _schema(part=_LONG, docs=_BINARY, sizes=_BINARY, digests=_BINARY, frequent=_BINARY, times=_BINARY)
 
 
 def _count(least: int) -> Callable:
-    """One block's columns: how many each document has alone, and the columns of at least `least` documents."""
+    """One block's columns: how many each document of a part has alone, and the columns of at least `least` documents."""
 
     def count(table: pa.Table) -> pa.Table:
-        docs, sizes = _joined(table["docs"], np.int64), _joined(table["sizes"], np.uint32)
-        none = pa.nulls(len(docs), pa.int64())
         block = table["block"][0].as_py()
         if block < 0:
-            digests = _joined(table["cols"], np.uint8).tobytes()
-            digests = pa.array([digests[i : i + 16] for i in range(0, len(digests), 16)], pa.binary())
-            return pa.Table.from_arrays([pa.array(docs), pa.array(sizes.astype(np.int64)), pa.array(np.zeros(len(docs), np.int64)), digests, none, none], schema=_COUNTED_ARROW)
-        cols = _joined(table["cols"], np.uint32)
+            none = pa.nulls(len(table), _BINARY)
+            return pa.Table.from_arrays([table["part"], table["docs"], table["sizes"], table["cols"], none, none], schema=_COUNTED[0])
+        cols, sizes = _joined(table["cols"], np.uint32), _joined(table["sizes"], np.uint32).astype(np.int64)
         shared, times = _joined(table["shared"], np.uint32), _joined(table["times"], np.uint32)
-        known, inverse, seen = np.unique(np.concatenate([cols, shared]), return_inverse=True, return_counts=True)
+        known, inverse = np.unique(np.concatenate([cols, shared]), return_inverse=True)
         in_docs = np.bincount(inverse, np.concatenate([np.ones(len(cols)), times]), len(known)).astype(np.int64)
-        alone = in_docs[inverse[: len(cols)]] == 1
-        total = np.concatenate([[0], np.cumsum(alone)])
-        ends = np.cumsum(sizes.astype(np.int64))
-        alone = total[ends] - total[ends - sizes]
-        some = np.flatnonzero(alone)
-        often = np.flatnonzero(in_docs >= least)
-        few, many = len(some), len(often)
-        return pa.Table.from_arrays(
-            [
-                pa.array(np.concatenate([docs[some], np.zeros(many, np.int64)]), mask=np.arange(few + many) >= few),
-                pa.array(np.zeros(few + many, np.int64)),
-                pa.array(np.concatenate([alone[some], np.zeros(many, np.int64)])),
-                pa.nulls(few + many, pa.binary()),
-                pa.array(np.concatenate([np.zeros(few, np.int64), known[often].astype(np.int64) | block << 32]), mask=np.arange(few + many) < few),
-                pa.array(np.concatenate([np.zeros(few, np.int64), in_docs[often]])),
-            ],
-            schema=_COUNTED_ARROW,
-        )
+        total = np.concatenate([[0], np.cumsum(in_docs[inverse[: len(cols)]] == 1)])
+        ends = np.cumsum(sizes)
+        alone = (total[ends] - total[ends - sizes]).astype(np.uint32)
+        edges = np.concatenate([[0], np.cumsum([len(x.as_buffer()) // 4 for x in table["sizes"]])])
+        rows = [(part, docs, alone[a:b].tobytes(), None, None, None) for part, docs, a, b in zip(table["part"].to_pylist(), table["docs"].to_pylist(), edges, edges[1:])]
+        often = in_docs >= least
+        rows.append((None, None, None, None, (known[often].astype(np.int64) | block << 32).tobytes(), in_docs[often].tobytes()))
+        return pa.Table.from_batches([_batch(rows, _COUNTED[0])])
 
     return count
 
 
+_PROFILE = _schema(doc_id=_LONG, n=_LONG, alone=_LONG, digest=_BINARY)
+
+
+def _profile(table: pa.Table) -> pa.Table:
+    """One part's documents: set size, columns that no other document has, and digest."""
+    whole = table.filter(pc.is_valid(table["digests"]))
+    docs, n, digests = _joined(whole["docs"], np.int64), _joined(whole["sizes"], np.uint32), _joined(whole["digests"], np.uint8).tobytes()
+    blocks = table.filter(pc.is_null(table["digests"]))
+    alone = np.bincount(_joined(blocks["docs"], np.uint32), _joined(blocks["sizes"], np.uint32), len(docs)).astype(np.int64)
+    digests = pa.array([digests[i : i + 16] for i in range(0, len(digests), 16)], _BINARY)
+    return pa.Table.from_arrays([pa.array(docs), pa.array(n.astype(np.int64)), pa.array(alone), digests], schema=_PROFILE[0])
+
+
 def _sets(size: int) -> Callable:
     schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("shingles", pa.binary())])
 
@@ -177,80 +186,82 @@ def _sets(size: int) -> Callable:
     return sets
 
 
-_SPREAD_ARROW = pa.schema([("block", pa.int32()), ("docs", pa.binary()), ("sizes", pa.binary()), ("cols", pa.binary())])
+_SPREAD = _schema(block=_LONG, part=_LONG, docs=_BINARY, sizes=_BINARY, cols=_BINARY)
 
 
-def _spread(blocks: int, frequent: np.ndarray) -> Callable:
-    """Sets to the blocks' shares of their columns. Frequent columns stay with their documents, in blocks below 0."""
+def _spread(blocks: int, groups: int, frequent: np.ndarray) -> Callable:
+    """Sets to the shares that `groups` of blocks have of their columns. Frequent columns stay with their part, below 0."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             docs = batch.column("doc_id").to_numpy()
             for at in range(0, len(docs), 2000):
                 sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("shingles")[at : at + 2000]]
                 owner = np.repeat(np.arange(at, at + len(sets)), [len(x) for x in sets])
                 cols = _columns(np.concatenate(sets), blocks)
-                block = (cols >> np.uint64(32)).astype(np.int64)
+                group = (cols >> np.uint64(32)).astype(np.int64) * groups // blocks
                 if len(frequent):
                     often = frequent[np.minimum(np.searchsorted(frequent, cols), len(frequent) - 1)] == cols
-                    block[often] = -1 - block[often]
-                order = np.argsort(block, kind="stable")
-                cols, owner, block = cols[order], owner[order], block[order]
-                there, first = np.unique(block, return_index=True)
+                    group[often] = -1 - number % groups
+                order = np.argsort(group, kind="stable")
+                cols, owner, group = cols[order], owner[order], group[order]
+                there, first = np.unique(group, return_index=True)
                 rows = []
-                for b, i, j in zip(there, first, [*first[1:], len(block)]):
+                for g, i, j in zip(there.tolist(), first, [*first[1:], len(group)]):
                     who, count = np.unique(owner[i:j], return_counts=True)
-                    rows.append((int(b), docs[who].tobytes(), count.astype(np.uint32).tobytes(), cols[i:j].astype(np.uint32).tobytes()))
-                if rows:
-                    yield _rows(rows, _SPREAD_ARROW)
+                    rows.append((g, number, docs[who].tobytes(), count.tobytes(), cols[i:j].tobytes()))
+                yield _batch(rows, _SPREAD[0])
+                number += 1
 
     return spread
 
 
-_RARE_ARROW = pa.schema([("doc_id", pa.int64()), ("alone", pa.int64()), ("cols", pa.binary())])
+_RARE = _schema(part=_LONG, docs=_BINARY, sizes=_BINARY, shared=_BINARY, cols=_BINARY)
 
 
 def _rare(frequent: np.ndarray, times: np.ndarray) -> Callable:
-    """One block's columns to each document's: those that others have too, with the number of documents."""
+    """One group of blocks: of each document's columns, those that others have too, with the number of documents."""
 
     def rare(table: pa.Table) -> pa.Table:
-        docs, sizes = _joined(table["docs"], np.int64), _joined(table["sizes"], np.uint32).astype(np.int64)
-        block = table["block"][0].as_py()
-        cols = _joined(table["cols"], np.uint32).astype(np.int64) | (block if block >= 0 else -1 - block) << 32
-        if block >= 0:
+        cols = _joined(table["cols"], np.int64)
+        if table["block"][0].as_py() >= 0:
             _, inverse, seen = np.unique(cols, return_inverse=True, return_counts=True)
             in_docs = seen[inverse]
         else:
-            in_docs = times[np.searchsorted(frequent, cols.astype(np.uint64))] + (1 << 40)
-        pairs = np.stack([in_docs, cols], axis=1)
-        ends = np.cumsum(sizes)
-        alone, data = [], []
-        for a, b in zip(ends - sizes, ends):
-            own = pairs[a:b]
-            own = own[own[:, 0] > 1]
-            alone.append(b - a - len(own))
-            data.append(own.tobytes())
-        return pa.Table.from_arrays([pa.array(docs), pa.array(alone, pa.int64()), pa.array(data, pa.binary())], schema=_RARE_ARROW)
+            in_docs = times[np.searchsorted(frequent, cols.astype(np.uint64))]
+        rows, at = [], 0
+        for row in table.select(["part", "docs", "sizes"]).to_pylist():
+            sizes = np.frombuffer(row["sizes"], np.int64)
+            here = slice(at, at := at + int(sizes.sum()))
+            shared = in_docs[here] > 1
+            total = np.concatenate([[0], np.cumsum(shared)])
+            ends = np.cumsum(sizes)
+            pairs = np.stack([in_docs[here][shared], cols[here][shared]], axis=1)
+            rows.append((row["part"], row["docs"], row["sizes"], (total[ends] - total[ends - sizes]).tobytes(), pairs.tobytes()))
+        return pa.Table.from_batches([_batch(rows, _RARE[0])])
 
     return rare
 
 
 def _first(threshold: float) -> Callable:
-    """Of each document, its rarest columns: as many as it may lack, less those it has alone, plus one."""
+    """Of each document in a part, its rarest columns: as many as it may lack, less those it has alone, plus one."""
     schema = pa.schema([("col", pa.int64()), ("doc_id", pa.int64()), ("weight", pa.float64())])
     share = (1 - threshold) / (1 + threshold)
 
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for doc, n, alone, parts in zip(*(batch.column(x).to_pylist() for x in ("doc_id", "n", "alone", "parts"))):
-                most = n - ceil(threshold * n - 1e-9) - alone + 1
-                own = np.frombuffer(b"".join(parts), np.int64).reshape(-1, 2)
-                if most > 0 and len(own):
-                    own = own[np.lexsort((own[:, 1], own[:, 0]))[:most], 1]
-                    found.append((own, np.full(len(own), doc), np.full(len(own), alone - share * n)))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], schema=schema)
+    def first(table: pa.Table) -> pa.Table:
+        docs, sizes, shared = (_joined(table[x], np.int64) for x in ("docs", "sizes", "shared"))
+        pairs = _joined(table["cols"], np.int64).reshape(-1, 2)
+        ids, where = np.unique(docs, return_inverse=True)
+        n = np.bincount(where, sizes).astype(np.int64)
+        alone = n - np.bincount(where, shared).astype(np.int64)
+        most = n - np.ceil(threshold * n - 1e-9).astype(np.int64) - alone + 1
+        owner = np.repeat(where, shared)
+        order = np.lexsort((pairs[:, 1], pairs[:, 0], owner))
+        owner, cols = owner[order], pairs[order, 1]
+        kept = np.arange(len(owner)) - np.searchsorted(owner, owner) < most[owner]
+        owner = owner[kept]
+        return pa.Table.from_arrays([pa.array(cols[kept]), pa.array(ids[owner]), pa.array((alone - share * n)[owner])], schema=schema)
 
     return first
 
@@ -306,24 +317,24 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.75) ->
     total, rows = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*")).first()
     blocks = total // BLOCK_BYTES + 1
 
-    dealt = docs.mapInArrow(_deal(size, blocks), _PART_SCHEMA)
-    counted = keep(dealt.groupBy("block").applyInArrow(_count(max(100, rows // FREQUENT)), _COUNTED))
-    often = counted.where("frequent is not null").select("frequent", "times").toPandas().sort_values("frequent")
-    frequent, times = often["frequent"].to_numpy(np.uint64), often["times"].to_numpy(np.int64)
-    profile = keep(
-        counted.where("doc_id is not null")
-        .groupBy("doc_id")
-        .agg(F.max("n").alias("n"), F.sum("alone").alias("alone"), F.max("digest").alias("digest"))
-    )
+    dealt = docs.mapInArrow(_deal(size, blocks), _DEALT[1])
+    counted = keep(dealt.groupBy("block").applyInArrow(_count(max(100, rows // FREQUENT)), _COUNTED[1]))
+    often = counted.where("frequent is not null").select("frequent", "times").collect()
+    frequent, times = (np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(row[k], np.int64) for row in often)]) for k in (0, 1))
+    order = np.argsort(frequent)
+    frequent, times = frequent[order].astype(np.uint64), times[order]
+    profile = counted.where("part is not null").select("part", "docs", "sizes", "digests").groupBy("part").applyInArrow(_profile, _PROFILE[1])
+    profile = keep(profile.groupBy("doc_id").agg(F.max(F.struct("n", "digest", "alone")).alias("p")).select("doc_id", "p.*"))
 
     able = profile.where((F.col("n") > 0) & (F.col("alone") <= (1 - threshold) * F.col("n") + 1e-9))
     classes = keep(able.groupBy("digest", "n").agg(F.min("doc_id").alias("rep")))
-    sets = keep(docs.join(classes.select(F.col("rep").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_sets(size), "doc_id long, n long, shingles binary"))
+    chosen = docs.join(classes.select(F.col("rep").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
+    sets = keep(chosen.mapInArrow(_sets(size), "doc_id long, n long, shingles binary"))
 
-    spread = sets.mapInArrow(_spread(blocks, frequent), "block int, docs binary, sizes binary, cols binary")
-    shared = spread.groupBy("block").applyInArrow(_rare(frequent, times), "doc_id long, alone long, cols binary")
-    shared = shared.groupBy("doc_id").agg(F.sum("alone").alias("alone"), F.collect_list("cols").alias("parts"))
-    columns = keep(shared.join(sets.select("doc_id", "n"), "doc_id").mapInArrow(_first(threshold), "col long, doc_id long, weight double"))
+    groups = (classes.agg(F.sum("n")).first()[0] or 0) // COLUMNS + 1
+    spread = sets.mapInArrow(_spread(blocks, min(groups, blocks), frequent), _SPREAD[1])
+    shared = spread.groupBy("block").applyInArrow(_rare(frequent, times), _RARE[1])
+    columns = keep(shared.groupBy("part").applyInArrow(_first(threshold), "col long, doc_id long, weight double"))
 
     hubs = columns.groupBy("col").agg(F.min(F.struct("weight", "doc_id")).alias("hub"), F.count("*").alias("docs")).where("docs > 1")
     # The weights of two similar documents add up to 0 at most, and the hub's is the least.
@@ -332,7 +343,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.75) ->
 
     ids = F.col("doc_id")
     sizes = groups.groupBy("hub").agg(F.count("*").alias("docs")).where("docs > 1")
-    right = (8 * COMPARED, F.xxhash64("doc_id"))
+    right = (4 * COMPARED, F.xxhash64("doc_id"))
     dealt = groups.join(sizes, "hub").withColumn("parts", F.ceil(F.col("docs") / right[0]).cast("int"))
     dealt = dealt.withColumn("j", F.pmod(right[1], F.col("parts")).cast("int"))
     every = F.sequence(F.lit(0), F.col("parts") - 1)
