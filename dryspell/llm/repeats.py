@@ -174,7 +174,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     entries = keep(docs.mapInArrow(_entries, "seed long, doc_id long, word int"))
-    shared = entries.groupBy("seed").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    # Written first, so that the join can split a seed that very many documents share.
+    shared = keep(entries.groupBy("seed").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most"))
     chosen = entries.join(shared, "seed").select("doc_id", F.struct("seed", "word", (F.col("doc_id") == F.col("least")).alias("first")).alias("entry"))
     chosen = chosen.groupBy("doc_id").agg(F.collect_list("entry").alias("entries"))
     texts = docs.dropDuplicates(["doc_id"]).join(chosen, "doc_id")
