@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dryspell.llm.words import Words, rolling, word_slices
+from dryspell.llm.words import BASE, Words, mix, powers, rolling, word_slices
 from dryspell.plans.context import keep
 
 SEED = 25
@@ -33,6 +33,9 @@ SHORTEST = 50
 NEAREST = 4
 """Other documents, on either side in the sorted order, that an entry is compared with."""
 
+HELD = 50_000
+"""Entries with the same seed that a task compares as a whole. A longer run of them is compared piece by piece."""
+
 
 def _seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, document (in the slice) and first word of each minimiser."""
@@ -102,7 +105,7 @@ def _spans(rows: pa.Table, begin: int, end: int) -> pa.Table:
     after, before = _matrix(rows["after"]), _matrix(rows["before"])
     run = np.concatenate([[0], np.cumsum((seed[1:] != seed[:-1]) | (doc[1:] != doc[:-1]))])
     edge = np.searchsorted(run, np.arange(run[-1] + 2))
-    found = []
+    found, settled = [], np.zeros(len(seed), bool)
     for step in (*range(-NEAREST, 0), *range(1, NEAREST + 1)):
         far = run + step
         i = begin + np.flatnonzero((far[begin:end] >= 0) & (far[begin:end] <= run[-1]))
@@ -110,13 +113,47 @@ def _spans(rows: pa.Table, begin: int, end: int) -> pa.Table:
         other[i] = edge[far[i]] if step > 0 else edge[far[i] + 1] - 1
         i = i[(seed[other[i]] == seed[i]) & (doc[other[i]] != doc[i])]
         right, left = _common(after[i], after[other[i]]), _common(before[i], before[other[i]])
+        settled[i[left + right == 2 * SEED]] = True
         long = left + SEED + right >= SHORTEST
         i, right, left = i[long], right[long], left[long]
         found.append((doc[i], word[i] - left, word[i] + SEED + right, first[i]))
+
+    # With more documents than were compared, one farther off may share a passage that
+    # begins earlier and ends sooner. All windows around such entries are looked up.
+    group = np.concatenate([[0], np.cumsum(seed[1:] != seed[:-1])])
+    docs = np.diff(np.searchsorted(group[edge[:-1]], np.arange(group[-1] + 2)))
+    unsettled = np.zeros(group[-1] + 1, bool)
+    unsettled[group[begin:end][~settled[begin:end]]] = True
+    among = np.flatnonzero((unsettled & (docs > NEAREST + 1))[group])
+    if len(among):
+        found += _windows(group[among], doc[among], word[among], first[among], after[among], before[among], (among >= begin) & (among < end))
     columns = [np.concatenate(x) for x in zip(*found)]
     return pa.table([pa.array(x, t) for x, t in zip(columns, _SPAN_KINDS)], names=["doc_id", "begin", "end", "first"])
 
 
+def _windows(group: np.ndarray, doc: np.ndarray, word: np.ndarray, first: np.ndarray, after: np.ndarray, before: np.ndarray, asked: np.ndarray) -> list[tuple]:
+    """For each place of an entry in a window of the shortest length, the windows that two documents have."""
+
+    def starts(side: np.ndarray, salt: int) -> tuple[np.ndarray, np.ndarray]:
+        total = np.zeros((len(side), SEED + 1), np.uint64)
+        np.cumsum(mix(side.astype(np.uint64) + np.uint64(salt)) * powers(BASE, SEED), axis=1, out=total[:, 1:])
+        return total, np.where((side == 0).any(axis=1), (side == 0).argmax(axis=1), SEED)
+
+    (right, most_right), (left, most_left) = starts(after, 1 << 32), starts(before, 1 << 33)
+    found = []
+    for n in range(SEED + 1):
+        m = SHORTEST - SEED - n
+        i = np.flatnonzero((n <= most_left) & (m <= most_right))
+        keys = mix(mix(left[i, n]) + right[i, m]) + group[i].astype(np.uint64)
+        order = np.lexsort((doc[i], keys))
+        i, keys = i[order], keys[order]
+        edge = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]])) if len(i) else np.zeros(1, np.int64)
+        several = np.repeat(doc[i[edge[:-1]]] != doc[i[edge[1:] - 1]], np.diff(edge))
+        i = i[several & asked[i]]
+        found.append((doc[i], word[i] - n, word[i] + SEED + m, first[i]))
+    return found
+
+
 _SPAN_KINDS = (pa.int64(), pa.int32(), pa.int32(), pa.bool_())
 
 
@@ -135,9 +172,17 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = (pa.concat_tables([last, rows]) if last else rows)
         last = last.slice(max(0, len(last) - NEAREST))
         rows = pa.concat_tables([held, rows]) if held else rows
-        # The last few documents' entries wait for what follows them. As many before
-        # them, already compared, stay as their neighbours.
         seed, doc = rows["seed"].to_numpy(), rows["doc_id"].to_numpy()
+        same = int(np.argmax(seed == seed[-1]))
+        if len(rows) - same < HELD:
+            # The last seed's entries wait for what follows them.
+            if same > known:
+                yield from out(rows, known, same)
+                rows, known = rows.slice(same), 0
+            held = rows
+            continue
+        # Of a very long run, only the last few documents' entries wait. As many
+        # before them, already compared, stay as their neighbours.
         change = np.flatnonzero((seed[1:] != seed[:-1]) | (doc[1:] != doc[:-1])) + 1
         if len(change) >= 2 * NEAREST and change[-NEAREST] > known:
             done, start = int(change[-NEAREST]), int(change[-2 * NEAREST])
