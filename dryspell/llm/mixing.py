@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dryspell.plans.context import keep
 
-STRETCH = 20_000
+STRETCH = 2_000
 """Documents in one stretch of a queue, about; a task sorts one stretch at a time."""
 
 
