@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 # The reference period's first hindcast year; its calendar gives every day count.
 DAY_BASIS_YEAR = 1991
-SECONDS_PER_DAY_FACTORS = (24, 60, 60)
-MM_PER_M = 1000
 
 
 def days_in_month(date: Column) -> Column:
@@ -25,11 +23,8 @@ def basis_days(init_date: Column, forecast_month: Column) -> Column:
 
 
 def rate_to_mm(tprate: Column, days: Column) -> Column:
-    """m/s to mm over ``days`` days: tprate * days * 24 * 60 * 60 * 1000, in that order."""
-    out = tprate * days
-    for f in SECONDS_PER_DAY_FACTORS:
-        out = out * F.lit(f)
-    return out * F.lit(MM_PER_M)
+    """Metres per second to millimetres over ``days`` days."""
+    return tprate * days * 24 * 60 * 60 * 1000
 
 
 def valid_date(init_date: Column, lead_time: Column) -> Column:

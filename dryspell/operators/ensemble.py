@@ -42,7 +42,7 @@ def rolling_3m(mm_cells: DataFrame, value: str = "mm", window: str = "shifted")
 def with_country(df: DataFrame, settings: DataFrame, grids: DataFrame) -> DataFrame:
     """Attach the country and its settings to grid-keyed rows (both tables are per country)."""
     g = grids.select("grid_id", "country")
-    return df.join(F.broadcast(g), "grid_id").join(F.broadcast(settings), "country")
+    return df.join(g, "grid_id").join(settings, "country")
 
 
 def model_rainfall(cells: DataFrame, settings: DataFrame, grids: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def tercile_probability(model: DataFrame, terciles: DataFrame, members: DataFram
     # Grouping also by init_month (a function of init_date) keeps the join's
     # partitioning, so the count needs no second exchange.
     agg = j.groupBy(*key, "init_date").agg(F.count_if(F.col("value") <= F.col("tercile")).alias("n_below"))
-    return agg.join(F.broadcast(members), ["grid_id", "init_date"]).select(
+    return agg.join(members, ["grid_id", "init_date"]).select(
         "grid_id",
         "init_date",
         "forecast_month",
@@ -195,7 +195,7 @@ def negative_anomaly_flag(anom: DataFrame, members: DataFrame, t: float | None =
     agg = anom.groupBy("grid_id", "init_date", "forecast_month", "x", "y").agg(
         F.count_if(F.col("anomaly") < 0).alias("n_neg"), thr.alias("t")
     )
-    out = agg.join(F.broadcast(members), ["grid_id", "init_date"])
+    out = agg.join(members, ["grid_id", "init_date"])
     share = F.col("n_neg") / F.col("n_members")
     return out.select(
         "grid_id", "init_date", "forecast_month", "x", "y",

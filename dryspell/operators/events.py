@@ -40,7 +40,7 @@ def expected_events(calendar: DataFrame, runs: DataFrame, max_lead: int = 3) ->
     is the lead of the month's last entry of the region.
     """
     r = runs.select("country", "run_month", F.month("run_month").alias("month"))
-    j = r.join(F.broadcast(calendar), ["country", "month"])
+    j = r.join(calendar, ["country", "month"])
     last = j.groupBy(*REGION, "run_month").agg(F.max_by("lead_time", "position").alias("last_entry_lead"))
     ev = (
         j.where(F.col("lead_time").between(0, max_lead))
@@ -57,7 +57,7 @@ def preseason_months(events: DataFrame, calendar: DataFrame) -> DataFrame:
         .groupBy(*REGION, "season")
         .agg(F.max("month").alias("pm"))
     )
-    j = events.join(F.broadcast(pre), [*REGION, "season"])
+    j = events.join(pre, [*REGION, "season"])
     year = F.year("run_month") - F.when(F.col("pm") > F.month("run_month"), 1).otherwise(0)
     return j.select(*RUN_EVENT, F.make_date(year, F.col("pm"), F.lit(1)).alias("preseason"))
 
@@ -86,14 +86,14 @@ def active_events(fallback: DataFrame, status: DataFrame, names: DataFrame) -> D
     j = fallback.join(status, RUN_EVENT, "left")
     keep = F.coalesce(F.col("preseason_triggered"), F.col("status").isNotNull())
     n = names.groupBy(*REGION, "season").agg(F.max("event_name").alias("event_name"))
-    return j.where(keep).join(F.broadcast(n), [*REGION, "season"], "left").select(
+    return j.where(keep).join(n, [*REGION, "season"], "left").select(
         *RUN_EVENT, "season", "event_name", "last_entry_lead"
     )
 
 
 def portal_trigger(admin: DataFrame, settings: DataFrame) -> DataFrame:
     s = settings.select("country", "portal_on")
-    return admin.join(F.broadcast(s), "country").withColumn(
+    return admin.join(s, "country").withColumn(
         "forecast_trigger", F.when((F.col("triggered") > 0) & F.col("portal_on"), 1).otherwise(0)
     )
 
@@ -104,7 +104,7 @@ def exposure_rows(active: DataFrame, members: DataFrame, admin: DataFrame, level
     Amounts are read at the region's last calendar entry lead of the month.
     ``admin`` needs ``run_month`` (its init), ``forecast_trigger``.
     """
-    m = members.join(F.broadcast(levels), ["country", "adm_level"])
+    m = members.join(levels, ["country", "adm_level"])
     ev = active.join(m, REGION)
     a = admin.select(
         "country", "adm_level", "pcode", F.col("init_date").alias("run_month"),
@@ -129,11 +129,11 @@ def empty_exposure(send_runs: DataFrame, active: DataFrame, members: DataFrame,
     )
     leads = (
         quiet.withColumn("month", F.month("run_month"))
-        .join(F.broadcast(calendar.select("country", "month", "lead_time")), ["country", "month"])
+        .join(calendar.select("country", "month", "lead_time"), ["country", "month"])
         .select("country", "run_month", "lead_time")
         .distinct()
     )
-    places = members.join(F.broadcast(levels), ["country", "adm_level"]).select("country", "adm_level", "pcode").distinct()
+    places = members.join(levels, ["country", "adm_level"]).select("country", "adm_level", "pcode").distinct()
     ind = F.explode(F.array(*[F.lit(i) for i in INDICATORS])).alias("indicator")
     return leads.join(places, "country").select(
         "country", "run_month", "lead_time", "adm_level", "pcode", ind,

@@ -39,11 +39,11 @@ def window_axes(fine: DataFrame, outline_box: DataFrame) -> tuple[DataFrame, Dat
     """Fine columns and rows whose cell interval meets the outline's bounding box."""
     xs, ys = axis_tables(fine)
     b = outline_box.select("country", "west", "south", "east", "north")
-    xw = xs.join(F.broadcast(b.select("country", F.col("west").alias("bw"), F.col("east").alias("be"))), "country").where(
+    xw = xs.join(b.select("country", F.col("west").alias("bw"), F.col("east").alias("be")), "country").where(
         (F.col("west") + F.col("xf") * F.col("fdx") <= F.col("be"))
         & (F.col("west") + (F.col("xf") + 1) * F.col("fdx") > F.col("bw"))
     ).select("country", "grid_id", "xf", "cx")
-    yw = ys.join(F.broadcast(b.select("country", F.col("south").alias("bs"), F.col("north").alias("bn"))), "country").where(
+    yw = ys.join(b.select("country", F.col("south").alias("bs"), F.col("north").alias("bn")), "country").where(
         (F.col("south") + F.col("yf") * F.col("fdy") <= F.col("bn"))
         & (F.col("south") + (F.col("yf") + 1) * F.col("fdy") > F.col("bs"))
     ).select("country", "grid_id", "yf", "cy")
@@ -111,7 +111,7 @@ def probability_layers(cells: DataFrame, cv: DataFrame, thresholds: DataFrame) -
     of static fine cells to per-lead coarse values is on (grid, coarse cell).
     """
     j = cells.join(cv.drop("country"), ["grid_id", "cx", "cy"])
-    j = j.join(F.broadcast(thresholds.select("country", "init_date", "p_grid")), ["country", "init_date"])
+    j = j.join(thresholds.select("country", "init_date", "p_grid"), ["country", "init_date"])
     p = F.when(F.col("inside"), F.col("probability")).otherwise(F.lit(0.0))
     return j.select(
         "country", "init_date", (F.col("forecast_month") - 1).alias("lead_time"), "xf", "yf",
@@ -126,7 +126,7 @@ def coarse_cumulative_extent(cv: DataFrame, thresholds: DataFrame) -> DataFrame:
     Fine cells outside the outline hold 0, so their extent is ``0 > p_grid``.
     """
     thr = thresholds.select("country", "init_date", "scenario", "p_grid")
-    j = cv.join(F.broadcast(thr), ["country", "init_date"])
+    j = cv.join(thr, ["country", "init_date"])
     flag = F.coalesce((F.col("probability") > F.col("p_grid")).cast("int"), F.lit(0))
     w = Window.partitionBy("grid_id", "init_date", "scenario", "cx", "cy").orderBy("forecast_month").rowsBetween(
         Window.unboundedPreceding, 0
@@ -197,7 +197,7 @@ def raster_tiles(layers: DataFrame, fine: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("yf", "xf", "v"))).alias("lst"),
     )
     g = fine.select("country", "west", "south", "fdx", "fdy")
-    out = agg.join(F.broadcast(g), "country")
+    out = agg.join(g, "country")
     width = F.col("x1") - F.col("x0") + 1
     height = F.col("y1") - F.col("y0") + 1
     # A complete window is already row-major once sorted; a sparse one is placed by index.

@@ -67,4 +67,4 @@ def latest_snapshot(records: DataFrame) -> DataFrame:
     records are gathered into one window partition.
     """
     last = records.groupBy("country").agg(F.max("run_ts").alias("run_ts"))
-    return records.join(F.broadcast(last), ["country", "run_ts"], "left_semi")
+    return records.join(last, ["country", "run_ts"], "left_semi")

@@ -81,7 +81,7 @@ def _edges(zones: DataFrame, grids: DataFrame, key: list[str]) -> DataFrame:
         ).alias("e"),
     )
     g = grids.select("country", *GRID_COLS)
-    return edges.join(F.broadcast(g), "country").select(
+    return edges.join(g, "country").select(
         "country", *key, "ncols", "nrows",
         ((F.col("e.x1") - F.col("west")) / F.col("sx")).alias("u1"),
         ((F.col("e.y1") - F.col("south")) / F.col("sy")).alias("v1"),
@@ -169,7 +169,7 @@ def cells_in_box(cells: DataFrame, boxes: DataFrame, on: list[str], wrap: bool =
     join is an equi-join on ``on`` (country) plus a range condition, so each
     country's cells only meet that country's boxes.
     """
-    j = cells.join(F.broadcast(boxes), on)
+    j = cells.join(boxes, on)
     lat_ok = (F.col("lat") >= F.col("south")) & (F.col("lat") <= F.col("north"))
     if not wrap:
         lon_ok = (F.col("lon") >= F.col("west")) & (F.col("lon") <= F.col("east"))

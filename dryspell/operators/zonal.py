@@ -88,7 +88,7 @@ def zonal_stats(values: DataFrame, windows: DataFrame, thresholds: DataFrame, ke
     """
     group = ["country", *key, "init_date", "forecast_month"]
     thr = thresholds.select("country", "init_date", "scenario", "p_admin", "area_min")
-    agg = values.join(F.broadcast(thr), ["country", "init_date"]).groupBy(*group, "scenario").agg(
+    agg = values.join(thr, ["country", "init_date"]).groupBy(*group, "scenario").agg(
         F.sum(F.when(F.col("val") > F.col("p_admin"), F.col("w")).otherwise(0)).alias("n_above"),
         F.first("area_min").alias("area_min"),
         F.array_sort(F.collect_list(F.when(F.col("val").isNotNull(), F.struct("val", F.col("w").cast("bigint").alias("w"))))).alias("arr"),
@@ -97,7 +97,7 @@ def zonal_stats(values: DataFrame, windows: DataFrame, thresholds: DataFrame, ke
     med = F.expr(
         f"({_value_at('arr', '(n - 1) div 2')} + {_value_at('arr', 'n div 2')}) / 2"
     )
-    out = agg.join(F.broadcast(windows), ["country", *key])
+    out = agg.join(windows, ["country", *key])
     share = F.col("n_above") / F.col("window_cells")
     return out.select(
         *group,

@@ -103,7 +103,7 @@ class Forecasts:
     @cached_property
     def forecast_inits(self) -> DataFrame:
         g = self.domains.select("grid_id", "country")
-        return self.members.join(F.broadcast(g), "grid_id").select("country", "grid_id", "init_date")
+        return self.members.join(g, "grid_id").select("country", "grid_id", "init_date")
 
     def thresholds(self, overrides: DataFrame | None = None) -> DataFrame:
         """``country, init_date, scenario, p_grid, p_admin, area_min`` per forecast init.
@@ -113,7 +113,7 @@ class Forecasts:
         configured thresholds under the scenario name 'baseline'.
         """
         s = self.settings.select("country", "p_min", "area_min")
-        base = self.forecast_inits.join(F.broadcast(s), "country")
+        base = self.forecast_inits.join(s, "country")
         if overrides is None:
             return base.select(
                 "country", "init_date", F.lit(BASELINE).alias("scenario"),

@@ -28,7 +28,7 @@ def region_forecast(f: Forecasts, thresholds: DataFrame | None = None) -> DataFr
     th = f.regional_thresholds.select(*REGION, "init_month", "lead_time", "tercile_lower", "tercile_upper")
     ma = f.member_anomalies.select(*REGION, "init_date", "lead_time", "forecast")
     out = (
-        st.join(F.broadcast(s), "country")
+        st.join(s, "country")
         .withColumn("init_month", F.month("init_date"))
         .join(th, [*REGION, "init_month", "lead_time"], "left")
         .join(ma, [*REGION, "init_date", "lead_time"], "left")
@@ -45,14 +45,13 @@ def fan_out_admin(f: Forecasts, rf: DataFrame) -> DataFrame:
     """One admin stub per configured level, member pcode and lead; a pcode in several
     regions keeps the greatest region code."""
     levels = f.settings.select("country", F.explode("admin_levels").alias("adm_level"))
-    members = C.region_members(f.regions).join(F.broadcast(levels), ["country", "adm_level"])
-    owner = members.groupBy("country", "adm_level", "pcode").agg(
-        F.max("climate_region_code").alias("climate_region_code")
-    )
+    members = C.region_members(f.regions).join(levels, ["country", "adm_level"])
     r = rf.select(*REGION, "init_date", "lead_time", "forecast", "scenario")
-    return owner.join(r, REGION).select(
-        "country", "adm_level", "pcode", "init_date", "lead_time", "climate_region_code", "forecast", "scenario"
-    )
+    stubs = members.select("country", "adm_level", "pcode", "climate_region_code").join(r, REGION)
+    # Only regions with a forecast can own an area's stub.
+    return stubs.groupBy("country", "adm_level", "pcode", "init_date", "lead_time", "scenario").agg(
+        F.max_by("forecast", "climate_region_code").alias("forecast"), F.max("climate_region_code").alias("climate_region_code")
+    ).select("country", "adm_level", "pcode", "init_date", "lead_time", "climate_region_code", "forecast", "scenario")
 
 
 def population_tables(f: Forecasts):
@@ -68,7 +67,7 @@ def _population_tables(f: Forecasts):
     pgrid = S.pixel_grids(f.domains)
     touched = S.cover_touched(f.admin_zones.select("country", "pcode", "geometry"), pgrid, ["pcode"])
     pg = pgrid.select("country", F.col("grid_id").alias("pgrid"))
-    pix = pix.join(F.broadcast(pg), F.col("grid_id") == F.col("pgrid")).drop("pgrid")
+    pix = pix.join(pg, F.col("grid_id") == F.col("pgrid")).drop("pgrid")
     zp = touched.select("country", "pcode", F.col("i").alias("x"), F.col("j").alias("y")).join(
         pix.select("country", "x", "y", "lon", "lat", "people"), ["country", "x", "y"]
     )
@@ -84,7 +83,7 @@ def _population_tables(f: Forecasts):
 def locate_pixels(f: Forecasts, pix: DataFrame) -> DataFrame:
     """Each clean pixel with the fine raster cell holding its centre (absent if outside)."""
     g = f.fine.select("country", F.col("west").alias("fw"), F.col("south").alias("fs"), "fdx", "fdy")
-    p = pix.join(F.broadcast(g), "country").select(
+    p = pix.join(g, "country").select(
         "country", "x", "y", "people",
         F.floor((F.col("lon") - F.col("fw")) / F.col("fdx")).cast("int").alias("xf"),
         F.floor((F.col("lat") - F.col("fs")) / F.col("fdy")).cast("int").alias("yf"),
@@ -103,7 +102,7 @@ def zonal_sum(f: Forecasts, thresholds: DataFrame | None = None) -> DataFrame:
         "country", "init_date", (F.col("forecast_month") - 1).alias("lead_time")
     ).distinct()
     base = zones.join(leads, "country").join(
-        F.broadcast(thr.select("country", "init_date", "scenario")), ["country", "init_date"]
+        thr.select("country", "init_date", "scenario"), ["country", "init_date"]
     )
     k = ["country", "pcode", "init_date", "lead_time", "scenario"]
     out = base.join(sums, k, "left").join(total.withColumnRenamed("total", "t0"), ["country", "pcode"], "left")
@@ -118,7 +117,7 @@ def affected_population_cells(f: Forecasts, thresholds: DataFrame | None = None)
     """Clean pixels whose centre's fine cell has cumulative extent 1 at the lead."""
     pix = P.clean_population(P.population_pixels(f.inputs.population_tiles, f.domains))
     pg = S.pixel_grids(f.domains).select("country", F.col("grid_id").alias("pgrid"))
-    pix = pix.join(F.broadcast(pg), F.col("grid_id") == F.col("pgrid")).drop("pgrid")
+    pix = pix.join(pg, F.col("grid_id") == F.col("pgrid")).drop("pgrid")
     located = locate_pixels(f, pix)
     cum = G.coarse_cumulative_extent(f.coarse_values, thresholds if thresholds is not None else f.baseline)
     j = located.join(cum.drop("country"), ["grid_id", "cx", "cy"])
@@ -154,7 +153,7 @@ def admin_forecast(f: Forecasts, thresholds: DataFrame | None = None, with_popul
     fan = fan_out_admin(f, rf)
     st = f.admin_stats(thr).select("pcode", "adm_level", "init_date", "lead_time", "scenario", "likelihood", "triggered")
     s = f.settings.select("country", "alert_by", "config_levels")
-    j = fan.join(st, ["pcode", "adm_level", "init_date", "lead_time", "scenario"]).join(F.broadcast(s), "country")
+    j = fan.join(st, ["pcode", "adm_level", "init_date", "lead_time", "scenario"]).join(s, "country")
     j = j.withColumn(
         "alert_class", A.classify(F.col("alert_by"), F.col("triggered"), F.col("likelihood"), F.col("config_levels"))
     )

@@ -156,7 +156,7 @@ def drought_extent(spark: SparkSession, root: str) -> DataFrame:
     f = _f(spark, root)
     s = f.settings.select("country", "p_min")
     g = f.domains.select("grid_id", "country")
-    p = f.probability.join(F.broadcast(g), "grid_id").join(F.broadcast(s), "country")
+    p = f.probability.join(g, "grid_id").join(s, "country")
     return p.select(
         "grid_id", "init_date", "forecast_month", "x", "y",
         F.when(F.col("probability") > F.col("p_min"), 1).otherwise(0).alias("extent"),
@@ -226,9 +226,9 @@ def select_ensemble(spark: SparkSession, root: str) -> DataFrame:
     area = request_area(spark, root)
     runs = f.runs.select("country", "run_month")
     g = f.domains.select("grid_id", "country")
-    c = f.cells.join(F.broadcast(g), "grid_id").where(F.col("grid_id") == F.concat(F.lit("E-"), F.col("country")))
+    c = f.cells.join(g, "grid_id").where(F.col("grid_id") == F.concat(F.lit("E-"), F.col("country")))
     c = c.where(F.col("forecast_month").between(1, 6))
-    j = c.join(F.broadcast(runs), "country").join(F.broadcast(area), "country")
+    j = c.join(runs, "country").join(area, "country")
     in_time = ((F.col("stream") == "forecast") & (F.col("init_date") == F.col("run_month"))) | (
         (F.col("stream") == "hindcast")
         & (F.month("init_date") == F.month("run_month"))
@@ -258,7 +258,7 @@ def member_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def _anoms_with_thresholds(f: Forecasts) -> DataFrame:
     j = R.with_thresholds(f.member_anomalies, f.regional_thresholds)
-    return j.join(F.broadcast(f.settings.select("country", "p_min")), "country")
+    return j.join(f.settings.select("country", "p_min"), "country")
 
 
 def regional_member_trigger(spark: SparkSession, root: str) -> DataFrame:
@@ -336,7 +336,7 @@ def zonal_trigger(spark: SparkSession, root: str) -> DataFrame:
 
 def _admin_stats_levels(f: Forecasts) -> DataFrame:
     s = f.settings.select("country", "alert_by", "config_levels")
-    return f.admin_stats().join(F.broadcast(s), "country")
+    return f.admin_stats().join(s, "country")
 
 
 def alert_by_probability(spark: SparkSession, root: str) -> DataFrame:
@@ -358,7 +358,7 @@ def alert_by_trigger(spark: SparkSession, root: str) -> DataFrame:
 def any_triggered(spark: SparkSession, root: str) -> DataFrame:
     f = _f(spark, root)
     levels = f.settings.select("country", F.explode("admin_levels").alias("adm_level"))
-    st = f.admin_stats().join(F.broadcast(levels), ["country", "adm_level"])
+    st = f.admin_stats().join(levels, ["country", "adm_level"])
     return st.groupBy("country", "init_date").agg(
         F.bool_or(F.col("triggered") == 1).alias("any_triggered"),
         F.count_if(F.col("triggered") == 1).alias("n_triggered"),
@@ -401,31 +401,16 @@ def admin_forecast(spark: SparkSession, root: str) -> DataFrame:
     return FP.admin_forecast(_f(spark, root)).drop("scenario")
 
 
-# Largest what-if table the sweep attaches to every forecast init.
-MAX_SCENARIOS = 256
-
-
 def scenario_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Admin triggers under the configured and every what-if scenario's thresholds."""
     f = _f(spark, root)
-    # The what-if table is a fixed handful of rows (it does not grow with the
-    # data), so it is read once and attached to every init as a literal list.
-    # Its size is checked before anything reaches the driver.
-    sc = [
-        tuple(r)
-        for r in f.inputs.scenario_thresholds.select("scenario", "p_min_grid", "p_min_admin")
-        .limit(MAX_SCENARIOS + 1)
-        .collect()
-    ]
-    if len(sc) > MAX_SCENARIOS:
-        raise ValueError(f"scenario_thresholds holds more than {MAX_SCENARIOS} scenarios")
     inits = f.forecast_inits.select("country", "init_date")
-    # The configured thresholds run as scenario 'baseline' (no overrides).
-    runs = [(BASELINE, None, None), *sc]
-    lits = F.array(*[F.struct(F.lit(a).alias("scenario"), F.lit(b).cast("double").alias("p_min_grid"),
-                              F.lit(c).cast("double").alias("p_min_admin")) for a, b, c in runs])
-    over = inits.select("country", "init_date", F.explode(lits).alias("s")).select(
-        "country", "init_date", "s.scenario", "s.p_min_grid", "s.p_min_admin"
+    # Every init is judged under every scenario: their product is what is asked for.
+    over = inits.crossJoin(f.inputs.scenario_thresholds.select("scenario", "p_min_grid", "p_min_admin"))
+    # Without overrides, the configured thresholds apply.
+    none = F.lit(None).cast("double")
+    over = over.unionByName(
+        inits.select("*", F.lit(BASELINE).alias("scenario"), none.alias("p_min_grid"), none.alias("p_min_admin"))
     )
     thr = f.thresholds(over)
     keys = FP.admin_forecast(f, with_population=False).select("adm_level", "pcode", "init_date", "lead_time").distinct()
@@ -501,7 +486,7 @@ def upsert_units(spark: SparkSession, root: str) -> DataFrame:
     req = req.withColumn("run_month", T.parse_month(F.col("run_month")))
     sc = f.inputs.scenario_thresholds
     o = req.select("country", F.col("run_month").alias("init_date"), "scenario").distinct().join(
-        F.broadcast(sc), "scenario", "left"
+        sc, "scenario", "left"
     ).select(
         "country", "init_date", F.coalesce("scenario", F.lit(BASELINE)).alias("scenario"), "p_min_grid", "p_min_admin"
     )
@@ -616,9 +601,9 @@ def write_raster_layers(spark: SparkSession, root: str) -> DataFrame:
 
 def _run_tiles(f: Forecasts) -> DataFrame:
     runs = f.runs.select("country", F.col("run_month").alias("init_date"), "run_month")
-    layers = f.layers().join(F.broadcast(runs), ["country", "init_date"])
+    layers = f.layers().join(runs, ["country", "init_date"])
     t = G.raster_tiles(layers.drop("run_month"), f.fine)
-    return t.join(F.broadcast(runs), ["country", "init_date"]).drop("init_date")
+    return t.join(runs, ["country", "init_date"]).drop("init_date")
 
 
 def publish_probability(spark: SparkSession, root: str) -> DataFrame:
@@ -747,9 +732,8 @@ def stream_ensemble_fields(spark: SparkSession, root: str) -> DataFrame:
     base = store_root(spark, root)
     msgs = (
         spark.readStream.schema(INPUTS["ensemble_fields"])
-        .option("pathGlobFilter", "ensemble_fields.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(root)
+        # A pattern matches a table of many files and a single file alike.
+        .parquet(f"{root.rstrip('/')}/[e]nsemble_fields.parquet")
     )
     q = SF.start(msgs, f"{base}/stream/changes", f"{base}/stream/checkpoint")
     q.awaitTermination()
@@ -769,20 +753,22 @@ def season_replay(spark: SparkSession, root: str) -> DataFrame:
     base = f"{store_root(spark, root)}/replay"
     r = Runs(f)
     regions_path, admin_path = f"{base}/region_rows", f"{base}/admin_rows"
-    if not sinks.exists(spark, f"{regions_path}/_SUCCESS"):
-        sinks.write_partitions(r.region_rows, regions_path, ["country", "run_month"])
-    if not sinks.exists(spark, f"{admin_path}/_SUCCESS"):
-        sinks.write_partitions(r.admin_portal, admin_path, ["country", "init_date"])
-    region_rows = spark.read.parquet(regions_path)
-    admin = spark.read.parquet(admin_path)
     store, report, done_path = f"{base}/snapshots/region", f"{base}/report", f"{base}/done"
+    requests = F.xxhash64(F.sort_array(F.collect_list(F.struct("country", "request_id"))))
+    asked = r.runs.groupBy("run_month").agg(requests.alias("requests")).orderBy("run_month").collect()
     done = set()
     if sinks.exists(spark, done_path):
-        done = {row.run_month for row in spark.read.parquet(done_path).select("run_month").distinct().collect()}
-    months = [row.run_month for row in r.runs.select("run_month").distinct().orderBy("run_month").collect()]
-    for m in months:
-        if m in done:
-            continue
+        done = {tuple(row) for row in spark.read.parquet(done_path).select("run_month", "requests").distinct().collect()}
+    # A month is open until it is finished for its present requests. Later months look
+    # back at its snapshots, so they are replayed as well.
+    first = next((i for i, row in enumerate(asked) if tuple(row) not in done), len(asked))
+    if first < len(asked):
+        start = F.lit(asked[first].run_month)
+        sinks.write_partitions(r.region_rows.where(F.col("run_month") >= start), regions_path, ["country", "run_month"])
+        sinks.write_partitions(r.admin_portal.where(F.col("init_date") >= start), admin_path, ["country", "init_date"])
+        region_rows = spark.read.parquet(regions_path)
+        admin = spark.read.parquet(admin_path)
+    for m, signature in asked[first:]:
         runs_m = r.runs.where(F.col("run_month") == F.lit(m))
         if sinks.exists(spark, store):
             stored = spark.read.parquet(store).where(F.col("run_month") < F.lit(m))
@@ -792,7 +778,7 @@ def season_replay(spark: SparkSession, root: str) -> DataFrame:
         sinks.write_partitions(msgs.withColumn("month", F.lit(m)), report, ["month"])
         snap = region_rows.where((F.col("run_month") == F.lit(m)) & C.has_stage(F.col("stages"), "forecast"))
         sinks.write_partitions(snap, store, ["country", "run_month"])
-        spark.createDataFrame([(m,)], "run_month date").write.mode("append").parquet(done_path)
+        spark.createDataFrame([(m, signature)], "run_month date, requests long").write.mode("append").parquet(done_path)
     return spark.read.parquet(report).select(
         "countryCodeISO3", "run_month", "leadTime", "dynamicIndicator", "adminLevel", "exposurePlaceCodes", "eventName"
     )

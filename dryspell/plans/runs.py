@@ -43,7 +43,7 @@ class Runs:
             return f.baseline
         sc = f.inputs.scenario_thresholds
         o = self.runs.select("country", F.col("run_month").alias("init_date"), "scenario").join(
-            F.broadcast(sc), "scenario", "left"
+            sc, "scenario", "left"
         )
         o = o.select(
             "country", "init_date", F.coalesce("scenario", F.lit(BASELINE)).alias("scenario"),

@@ -24,16 +24,15 @@ def shared_dir(spark: SparkSession) -> str:
     machine-local folder would not survive a lost executor.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            sc.setCheckpointDir(path)
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.getCheckpointDir():
+        # Spark works in a folder of its own for each session, below the one it was
+        # given. Stores belong in the latter, where the next session finds them.
+        path = sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         # A single-machine session has no shared folder: give it a fresh scratch one.
         path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         sc.setCheckpointDir(path)
-        path = sc.getCheckpointDir() or path
     return path.rstrip("/")

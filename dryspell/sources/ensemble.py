@@ -108,7 +108,7 @@ def explode_cells(accepted: DataFrame, domains: DataFrame) -> DataFrame:
         F.posexplode("vals").alias("pos", "v"),
     )
     return (
-        cells.join(F.broadcast(grids), "grid_id", "inner")
+        cells.join(grids, "grid_id", "inner")
         .select(
             "grid_id",
             "stream",
@@ -157,7 +157,7 @@ def mosaic(fields: DataFrame, domains: DataFrame) -> DataFrame:
     cells = acc.select(
         *key, "field_id", "received_ts", "x_off", "y_off", "width",
         F.posexplode("vals").alias("pos", "v"),
-    ).join(F.broadcast(grids), "grid_id")
+    ).join(grids, "grid_id")
     cells = cells.select(
         *key, "field_id", "received_ts", "nx", "ny",
         (F.col("x_off") + F.col("pos") % F.col("width")).alias("x"),
@@ -177,7 +177,7 @@ def mosaic(fields: DataFrame, domains: DataFrame) -> DataFrame:
         ).alias("m"),
         F.count_distinct("w.field_id").cast("int").alias("n_tiles"),
     )
-    keys = acc.select(*key).distinct().join(F.broadcast(grids), "grid_id")
+    keys = acc.select(*key).distinct().join(grids, "grid_id")
     out = keys.join(per_field, key, "left")
     return out.select(
         *key,

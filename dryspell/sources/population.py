@@ -10,7 +10,7 @@ def population_pixels(tiles: DataFrame, domains: DataFrame) -> DataFrame:
     """One row per tile element; NULL where it equals the grid's no-data value or is NaN."""
     g = domains.select("grid_id", "lon0", "lat0", "dx", "dy", "nodata")
     t = tiles.select("grid_id", "x_off", "y_off", "width", F.posexplode("vals").alias("pos", "v"))
-    j = t.join(F.broadcast(g), "grid_id")
+    j = t.join(g, "grid_id")
     x = F.col("x_off") + F.col("pos") % F.col("width")
     y = F.col("y_off") + F.expr("pos div width")
     bad = F.isnan("v") | (F.col("nodata").isNotNull() & (F.col("v") == F.col("nodata")))
