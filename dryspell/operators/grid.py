@@ -179,8 +179,9 @@ def stack_layers(layers: DataFrame) -> DataFrame:
 def raster_tiles(layers: DataFrame, fine: DataFrame) -> DataFrame:
     """One row-major array per country, init, layer and lead over the layer's window.
 
-    Cells are placed by index into a dense array; the group is one raster,
-    bounded by the country's fine grid.
+    ``layers`` hold every cell of the window, so the cells sorted by row and
+    column are the array. The group is one raster, bounded by the country's fine
+    grid.
     """
     key = ["country", "init_date", "lead_time"]
     long = layers.select(
@@ -194,19 +195,12 @@ def raster_tiles(layers: DataFrame, fine: DataFrame) -> DataFrame:
     ).select(*key, "xf", "yf", "l.layer", "l.v")
     agg = long.groupBy(*key, "layer").agg(
         F.min("xf").alias("x0"), F.max("xf").alias("x1"), F.min("yf").alias("y0"), F.max("yf").alias("y1"),
-        F.array_sort(F.collect_list(F.struct("yf", "xf", "v"))).alias("lst"),
+        F.sort_array(F.collect_list(F.struct("yf", "xf", "v"))).alias("lst"),
     )
     g = fine.select("country", "west", "south", "fdx", "fdy")
     out = agg.join(g, "country")
     width = F.col("x1") - F.col("x0") + 1
     height = F.col("y1") - F.col("y0") + 1
-    # A complete window is already row-major once sorted; a sparse one is placed by index.
-    dense = F.expr(
-        "CASE WHEN size(lst) = (x1 - x0 + 1) * (y1 - y0 + 1) THEN transform(lst, s -> s.v) ELSE "
-        "transform(sequence(0, (x1 - x0 + 1) * (y1 - y0 + 1) - 1), k -> try_element_at("
-        "map_from_entries(transform(lst, s -> struct(s.yf * (x1 - x0 + 1) + s.xf, s.v))), "
-        "(y0 + k div (x1 - x0 + 1)) * (x1 - x0 + 1) + x0 + k % (x1 - x0 + 1))) END"
-    )
     return out.select(
         *key, "layer",
         (F.col("west") + F.col("x0") * F.col("fdx")).alias("west"),
@@ -214,5 +208,5 @@ def raster_tiles(layers: DataFrame, fine: DataFrame) -> DataFrame:
         "fdx", "fdy",
         width.cast("int").alias("width"),
         height.cast("int").alias("height"),
-        dense.alias("vals"),
+        F.transform("lst", lambda cell: cell["v"]).alias("vals"),
     )

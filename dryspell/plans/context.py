@@ -1,18 +1,21 @@
-"""One forecast job's shared intermediate tables, built lazily from the inputs.
+"""The intermediate tables that forecast jobs share, built when first asked for.
 
-Every attribute is a DataFrame (a plan, not data); products reuse them so a
-job's plan is one graph in which Spark reuses identical exchanges.
+Tables that several products read are written once for a given state of the
+input tables. Later jobs over the same inputs read them; changed inputs get
+tables of their own.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dryspell import session
+from dryspell import __version__, session
 from dryspell.operators import ensemble as E
 from dryspell.operators import grid as G
 from dryspell.operators import regional as R
@@ -21,10 +24,16 @@ from dryspell.operators import zonal as Z
 from dryspell.sources import boundaries as B
 from dryspell.sources import config as C
 from dryspell.sources import ensemble as I
-from dryspell.sources.tables import Inputs
+from dryspell.sources import sinks
+from dryspell.sources.tables import Inputs, state
 
 BASELINE = "baseline"
 
+# Input tables that the shared tables are made from.
+RAIN = ("ensemble_fields", "domains", "country_config")
+AREAS = ("domains", "boundaries")
+FORECAST = (*RAIN, "boundaries", "region_mapping")
+
 
 def keep(df: DataFrame) -> DataFrame:
     """Materialise a table that several products of one job read, cutting its lineage.
@@ -48,6 +57,25 @@ class Forecasts:
         self.spark = spark
         self.inputs = Inputs(spark, root)
         self.factor = factor
+        self._states: dict[str, str] = {}
+
+    def shared(self, name: str, tables: tuple[str, ...], build: Callable[[], DataFrame]) -> DataFrame:
+        """The table `name` made from the input `tables` as they are now, built unless it exists.
+
+        Each attempt writes a folder of its own and only finished ones are read,
+        so jobs that run at the same time don't disturb each other.
+        """
+        for table in tables:
+            if table not in self._states:
+                self._states[table] = state(self.spark, self.inputs.root, table)
+        made_from = [__version__, str(self.factor), *(self._states[table] for table in tables)]
+        tag = hashlib.sha256("\n".join(made_from).encode()).hexdigest()[:16]
+        folder = f"{session.shared_dir(self.spark)}/dryspell-shared/{name}-{tag}"
+        path = sinks.finished(self.spark, folder)
+        if path is None:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            build().write.parquet(path)
+        return self.spark.read.parquet(path)
 
     # configuration -----------------------------------------------------
     @cached_property
@@ -86,19 +114,19 @@ class Forecasts:
 
     @cached_property
     def model(self) -> DataFrame:
-        return keep(self.model_plan)
+        return self.shared("model", RAIN, lambda: self.model_plan)
 
     @cached_property
     def terciles(self) -> DataFrame:
-        return E.cell_tercile(self.model)
+        return self.shared("terciles", RAIN, lambda: E.cell_tercile(self.model))
 
     @cached_property
     def members(self) -> DataFrame:
-        return keep(E.forecast_members(self.accepted))
+        return self.shared("members", ("ensemble_fields",), lambda: E.forecast_members(self.accepted))
 
     @cached_property
     def probability(self) -> DataFrame:
-        return keep(E.tercile_probability(self.model, self.terciles, self.members))
+        return self.shared("probability", RAIN, lambda: E.tercile_probability(self.model, self.terciles, self.members))
 
     @cached_property
     def forecast_inits(self) -> DataFrame:
@@ -156,11 +184,11 @@ class Forecasts:
 
     @cached_property
     def window_cells(self) -> DataFrame:
-        return keep(G.window_cells(self.fine, self.outline_boxes, self.outline_centre))
+        return self.shared("window_cells", AREAS, lambda: G.window_cells(self.fine, self.outline_boxes, self.outline_centre))
 
     @cached_property
     def coarse_values(self) -> DataFrame:
-        return keep(G.coarse_values(self.probability, self.domains))
+        return self.shared("coarse_values", RAIN, lambda: G.coarse_values(self.probability, self.domains))
 
     def layers(self, thresholds: DataFrame | None = None) -> DataFrame:
         return G.probability_layers(self.window_cells, self.coarse_values, thresholds or self.baseline)
@@ -172,7 +200,7 @@ class Forecasts:
     @cached_property
     def zone_touched(self) -> DataFrame:
         z = self.zones.select("country", "pcode", "geometry")
-        return keep(S.cover_touched(z, self.fine_cover_grid, ["pcode"]))
+        return self.shared("zone_touched", AREAS, lambda: S.cover_touched(z, self.fine_cover_grid, ["pcode"]))
 
     @cached_property
     def admin_touched(self) -> DataFrame:
@@ -181,11 +209,11 @@ class Forecasts:
 
     @cached_property
     def admin_weights(self) -> DataFrame:
-        return keep(Z.zone_weights(self.admin_touched, self.window_cells, ["pcode"]))
+        return self.shared("admin_weights", AREAS, lambda: Z.zone_weights(self.admin_touched, self.window_cells, ["pcode"]))
 
     @cached_property
     def admin_windows(self) -> DataFrame:
-        return keep(Z.zone_windows(self.admin_touched, self.window_cells, ["pcode"]))
+        return self.shared("admin_windows", AREAS, lambda: Z.zone_windows(self.admin_touched, self.window_cells, ["pcode"]))
 
     @cached_property
     def admin_values(self) -> DataFrame:
@@ -201,7 +229,7 @@ class Forecasts:
     @cached_property
     def admin_stats_baseline(self) -> DataFrame:
         st = Z.zonal_stats(self.admin_values, self.admin_windows, self.baseline, ["pcode"])
-        return keep(st.join(self.zones.select("pcode", "adm_level"), "pcode"))
+        return self.shared("admin_stats_baseline", FORECAST, lambda: st.join(self.zones.select("pcode", "adm_level"), "pcode"))
 
     # regions -------------------------------------------------------------
     @cached_property
@@ -219,11 +247,11 @@ class Forecasts:
 
     @cached_property
     def region_weights(self) -> DataFrame:
-        return keep(Z.zone_weights(self.region_touched, self.window_cells, ["climate_region_code"]))
+        return self.shared("region_weights", FORECAST, lambda: Z.zone_weights(self.region_touched, self.window_cells, ["climate_region_code"]))
 
     @cached_property
     def region_windows(self) -> DataFrame:
-        return keep(Z.zone_windows(self.region_touched, self.window_cells, ["climate_region_code"]))
+        return self.shared("region_windows", FORECAST, lambda: Z.zone_windows(self.region_touched, self.window_cells, ["climate_region_code"]))
 
     @cached_property
     def region_values(self) -> DataFrame:
@@ -239,7 +267,7 @@ class Forecasts:
     @cached_property
     def region_stats_baseline(self) -> DataFrame:
         thr = self.baseline.withColumn("p_admin", F.col("p_grid"))
-        return keep(Z.zonal_stats(self.region_values, self.region_windows, thr, ["climate_region_code"]))
+        return self.shared("region_stats_baseline", FORECAST, lambda: Z.zonal_stats(self.region_values, self.region_windows, thr, ["climate_region_code"]))
 
     @cached_property
     def region_boxes(self) -> DataFrame:
@@ -270,12 +298,12 @@ class Forecasts:
 
     @cached_property
     def regional_series(self) -> DataFrame:
-        return keep(R.regional_mean(self.model, self.region_cells))
+        return self.shared("regional_series", FORECAST, lambda: R.regional_mean(self.model, self.region_cells))
 
     @cached_property
     def regional_thresholds(self) -> DataFrame:
-        return keep(R.regional_thresholds(R.centre_hindcast(self.regional_series)))
+        return self.shared("regional_thresholds", FORECAST, lambda: R.regional_thresholds(R.centre_hindcast(self.regional_series)))
 
     @cached_property
     def member_anomalies(self) -> DataFrame:
-        return keep(R.member_anomalies(self.regional_series))
+        return self.shared("member_anomalies", FORECAST, lambda: R.member_anomalies(self.regional_series))

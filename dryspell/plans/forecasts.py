@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dryspell.functions import alerts as A
 from dryspell.operators import grid as G
 from dryspell.operators import spatial as S
-from dryspell.plans.context import Forecasts, keep
+from dryspell.plans.context import AREAS, FORECAST, Forecasts
 from dryspell.sources import config as C
 from dryspell.sources import population as P
 
@@ -20,7 +20,14 @@ def region_forecast(f: Forecasts, thresholds: DataFrame | None = None) -> DataFr
 
     Cells are the union of the region's level-2 zones' touched cells, counted
     once. The region's adm_level is the country's largest configured level.
+    Without `thresholds`, the configured ones apply.
     """
+    if thresholds is None:
+        return f.shared("region_forecast", FORECAST, lambda: _region_forecast(f, None))
+    return _region_forecast(f, thresholds)
+
+
+def _region_forecast(f: Forecasts, thresholds: DataFrame | None) -> DataFrame:
     st = f.region_stats(thresholds)
     s = f.settings.select(
         "country", F.array_max("admin_levels").alias("adm_level"), "alert_by", "config_levels"
@@ -71,12 +78,12 @@ def _population_tables(f: Forecasts):
     zp = touched.select("country", "pcode", F.col("i").alias("x"), F.col("j").alias("y")).join(
         pix.select("country", "x", "y", "lon", "lat", "people"), ["country", "x", "y"]
     )
-    total = keep(zp.groupBy("country", "pcode").agg(F.sum("people").alias("total")))
+    made_from = (*AREAS, "population_tiles")
+    total = f.shared("zone_people", made_from, lambda: zp.groupBy("country", "pcode").agg(F.sum("people").alias("total")))
     located = locate_pixels(f, pix)
     zcell = zp.join(located.select("country", "x", "y", "grid_id", "cx", "cy", "inside"), ["country", "x", "y"])
-    by_cell = keep(
-        zcell.groupBy("country", "pcode", "grid_id", "cx", "cy", "inside").agg(F.sum("people").alias("people"))
-    )
+    cell = ["country", "pcode", "grid_id", "cx", "cy", "inside"]
+    by_cell = f.shared("zone_people_by_cell", made_from, lambda: zcell.groupBy(*cell).agg(F.sum("people").alias("people")))
     return pix, total, by_cell, located
 
 
@@ -146,12 +153,18 @@ def admin_forecast(f: Forecasts, thresholds: DataFrame | None = None, with_popul
     """Per admin area, init and lead: own likelihood, trigger, class and people exposed.
 
     Population work is joined only for (country, init) pairs with a trigger,
-    via a semi-join, so quiet months skip it.
+    via a semi-join, so quiet months skip it. Without `thresholds`, the
+    configured ones apply.
     """
-    thr = thresholds if thresholds is not None else f.baseline
-    rf = region_forecast(f, thr)
+    if thresholds is None and with_population:
+        return f.shared("admin_forecast", (*FORECAST, "population_tiles"), lambda: _admin_forecast(f, None, True))
+    return _admin_forecast(f, thresholds, with_population)
+
+
+def _admin_forecast(f: Forecasts, thresholds: DataFrame | None, with_population: bool) -> DataFrame:
+    rf = region_forecast(f, thresholds)
     fan = fan_out_admin(f, rf)
-    st = f.admin_stats(thr).select("pcode", "adm_level", "init_date", "lead_time", "scenario", "likelihood", "triggered")
+    st = f.admin_stats(thresholds).select("pcode", "adm_level", "init_date", "lead_time", "scenario", "likelihood", "triggered")
     s = f.settings.select("country", "alert_by", "config_levels")
     j = fan.join(st, ["pcode", "adm_level", "init_date", "lead_time", "scenario"]).join(s, "country")
     j = j.withColumn(
@@ -164,6 +177,7 @@ def admin_forecast(f: Forecasts, thresholds: DataFrame | None = None, with_popul
     if not with_population:
         return j.select(*cols, "scenario")
     active = j.where(F.col("triggered") == 1).select("country", "init_date", "scenario").distinct()
+    thr = thresholds if thresholds is not None else f.baseline
     busy = thr.join(active, ["country", "init_date", "scenario"], "left_semi")
     _, total, by_cell, _ = population_tables(f)
     sums = _sums(by_cell, total, G.coarse_cumulative_extent(f.coarse_values, busy))

@@ -1,19 +1,19 @@
 """Job entry points: each takes (spark, input folder) and returns a DataFrame.
 
-Each function reads the input tables under the folder, builds one lazy plan
-and returns it; the caller decides when to run it. Jobs that persist (stores,
+Each function reads the input tables under the folder. It builds the shared
+tables that don't exist yet for these inputs, and returns a plan on top of them;
+the caller decides when to run that. Jobs that persist (stores,
 layers, outboxes) write under the cluster's shared folder, one area per input
 folder, and return what they wrote.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dryspell import session
+from dryspell.session import store_root
 from dryspell.operators import ensemble as E
 from dryspell.operators import events as EV
 from dryspell.operators import grid as G
@@ -22,7 +22,7 @@ from dryspell.operators import regional as R
 from dryspell.operators import spatial as S
 from dryspell.operators import zonal as Z
 from dryspell.plans import forecasts as FP
-from dryspell.plans.context import BASELINE, Forecasts
+from dryspell.plans.context import BASELINE, Forecasts, keep
 from dryspell.plans.runs import Runs
 from dryspell.sources import boundaries as B
 from dryspell.sources import config as C
@@ -40,12 +40,6 @@ def _f(spark: SparkSession, root: str) -> Forecasts:
     return Forecasts(spark, root)
 
 
-def store_root(spark: SparkSession, root: str) -> str:
-    """Store area of one input folder under the shared folder."""
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{session.shared_dir(spark)}/dryspell/{tag}"
-
-
 # ingest ------------------------------------------------------------------
 
 def ingest_ensemble_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -436,46 +430,24 @@ def record_id(spark: SparkSession, root: str) -> DataFrame:
     return a.unionByName(g)
 
 
-SNAPSHOT_COLUMNS = ["kind", "record_id", "country", "run_month", "run_ts", "request_id"]
-
-
-def snapshot_tables(r: Runs) -> tuple[DataFrame, DataFrame]:
-    """Stored region and admin records of every effective run with a forecast stage."""
-    reg = r.stored_regions.select(
-        *SNAPSHOT_COLUMNS, "climate_region_code", "adm_level", "lead_time", "tercile_lower", "tercile_upper",
-        "likelihood", "triggered", "alert_class",
-    )
-    adm = r.stored_admin.select(
-        *SNAPSHOT_COLUMNS, "climate_region_code", "adm_level", "pcode", "lead_time", "likelihood", "triggered",
-        "alert_class", "pop_affected", "pop_affected_perc",
-    )
-    return reg, adm
-
-
 def save_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Write region and admin snapshots partitioned by country and run month; return the store."""
     r = Runs(_f(spark, root))
-    reg, adm = snapshot_tables(r)
-    base = store_root(spark, root)
-    sinks.write_partitions(reg, f"{base}/snapshots/region", ["country", "run_month"])
-    sinks.write_partitions(adm, f"{base}/snapshots/admin", ["country", "run_month"])
-    out = [spark.read.parquet(f"{base}/snapshots/{k}").select(*SNAPSHOT_COLUMNS) for k in ("region", "admin")]
-    return out[0].unionByName(out[1])
+    r.save_snapshots(r.forecast_runs)
+    columns = ["kind", "record_id", "country", "run_month", "run_ts", "request_id"]
+    return r.stored("region").select(*columns).unionByName(r.stored("admin").select(*columns))
 
 
-def _history(r: Runs) -> DataFrame:
-    return r.stored_admin.select(
+def read_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored admin record; ``history.filter_history`` narrows them."""
+    return H.filter_history(Runs(_f(spark, root)).snapshots["admin"]).select(
         "record_id", "country", "run_ts", "adm_level", "pcode", "lead_time", "climate_region_code", "triggered",
         "alert_class",
     )
 
 
-def read_history(spark: SparkSession, root: str) -> DataFrame:
-    return H.filter_history(_history(Runs(_f(spark, root))))
-
-
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    h = H.latest_snapshot(_history(Runs(_f(spark, root))))
+    h = H.latest_snapshot(read_history(spark, root))
     return h.select("record_id", "country", "run_ts", "pcode", "lead_time", "triggered")
 
 
@@ -510,7 +482,7 @@ def filter_units(spark: SparkSession, root: str) -> DataFrame:
     runs = f.runs.select("country", "run_month")
     pc = f.inputs.region_mapping.select("country", F.trim("adm2_pcode").alias("pcode")).distinct()
     req = runs.join(pc, "country").withColumn("lead_time", F.explode(F.sequence(F.lit(0), F.lit(5))))
-    a = FP.admin_forecast(f).where(F.col("adm_level") == 2).select(
+    a = FP.admin_forecast(f, with_population=False).where(F.col("adm_level") == 2).select(
         "country", F.col("init_date").alias("run_month"), "pcode", "lead_time", "triggered", "alert_class",
         F.lit(True).alias("found"),
     )
@@ -548,13 +520,13 @@ def preseason_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preseason_fallback(spark: SparkSession, root: str) -> DataFrame:
-    return Runs(_f(spark, root)).fallback().select(
+    return Runs(_f(spark, root)).fallback.select(
         "country", "climate_region_code", "run_month", "lead_time", "preseason_triggered"
     )
 
 
 def active_events(spark: SparkSession, root: str) -> DataFrame:
-    return Runs(_f(spark, root)).active().select(
+    return Runs(_f(spark, root)).active.select(
         "country", "climate_region_code", "run_month", "lead_time", "season", "event_name"
     )
 
@@ -564,44 +536,43 @@ def portal_trigger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exposure_rows(spark: SparkSession, root: str) -> DataFrame:
-    return Runs(_f(spark, root)).exposure_rows()
+    return Runs(_f(spark, root)).exposure_rows
 
 
 def empty_exposure(spark: SparkSession, root: str) -> DataFrame:
-    return Runs(_f(spark, root)).empty_exposure()
+    return Runs(_f(spark, root)).empty_exposure
 
 
 def exposure_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return Runs(_f(spark, root)).payloads()
+    return Runs(_f(spark, root)).payloads
 
 
 def write_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Write the outbox partitioned by country and run month; return what was written."""
     r = Runs(_f(spark, root))
-    out = EV.outbox_rows(r.payloads(), r.send_runs, r.runs)
+    out = EV.outbox_rows(r.payloads, r.send_runs, r.runs)
     path = f"{store_root(spark, root)}/outbox"
     sinks.write_partitions(out, path, ["country", "run_month"])
     return spark.read.parquet(path).select("country", "run_month", "endpoint", "body")
 
 
 def exposure_report(spark: SparkSession, root: str) -> DataFrame:
-    return Runs(_f(spark, root)).report().drop("disasterType", "date")
+    return Runs(_f(spark, root)).report.drop("disasterType", "date")
 
 
 def write_raster_layers(spark: SparkSession, root: str) -> DataFrame:
     """Write each run's layers as raster tiles partitioned by country, month, layer and lead."""
     f = _f(spark, root)
-    tiles = _run_tiles(f)
     path = f"{store_root(spark, root)}/layers"
-    sinks.write_partitions(tiles, path, ["country", "run_month", "layer", "lead_time"])
+    sinks.write_partitions(_run_tiles(f, f.runs), path, ["country", "run_month", "layer", "lead_time"])
     return spark.read.parquet(path).select(
         "country", "run_month", "layer", "lead_time", "west", "south", "fdx", "fdy", "width", "height", "vals"
     )
 
 
-def _run_tiles(f: Forecasts) -> DataFrame:
-    runs = f.runs.select("country", F.col("run_month").alias("init_date"), "run_month")
-    layers = f.layers().join(runs, ["country", "init_date"])
+def _run_tiles(f: Forecasts, runs: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:
+    runs = runs.select("country", F.col("run_month").alias("init_date"), "run_month")
+    layers = f.layers(thresholds).join(runs, ["country", "init_date"])
     t = G.raster_tiles(layers.drop("run_month"), f.fine)
     return t.join(runs, ["country", "init_date"]).drop("init_date")
 
@@ -609,8 +580,7 @@ def _run_tiles(f: Forecasts) -> DataFrame:
 def publish_probability(spark: SparkSession, root: str) -> DataFrame:
     f = _f(spark, root)
     r = Runs(f)
-    t = _run_tiles(f).where((F.col("layer") == "probability") & F.col("lead_time").between(0, 3))
-    t = t.join(r.send_runs.select("country", "run_month"), ["country", "run_month"], "left_semi")
+    t = _run_tiles(f, r.send_runs).where((F.col("layer") == "probability") & F.col("lead_time").between(0, 3))
     return t.select("country", "run_month", F.lit("rain_rp").alias("layer"), "lead_time", "width", "height", "vals")
 
 
@@ -674,50 +644,35 @@ def monthly_run(spark: SparkSession, root: str) -> DataFrame:
     """The whole monthly job for every effective run, scenario thresholds applied.
 
     Validates inputs, writes layers, snapshots and the outbox under the store,
-    and records each finished run; a restart skips runs already finished with
-    the same request.
+    and records each finished run. Runs already finished with the same request
+    are left out before any forecast is made; look-backs read their snapshots.
     """
     f = _f(spark, root)
     base = store_root(spark, root)
-    r = Runs(f, scenario_runs=True)
-    sinks.write_partitions(validate_inputs(spark, root).withColumn("part", F.lit("all")), f"{base}/violations", ["part"])
-    done_path = f"{base}/runs_done"
-    todo = r.runs.select("country", "run_month", "request_id", "stages")
+    sinks.write_partitions(validate_inputs(spark, root), f"{base}/violations", ["kind"])
+    key, done_path = ["country", "run_month"], f"{base}/runs_done"
+    todo = f.runs
     if sinks.exists(spark, done_path):
-        done = spark.read.parquet(done_path).select("country", "run_month", "request_id")
-        todo = todo.join(done, ["country", "run_month", "request_id"], "left_anti")
-    reg, adm = snapshot_tables(r)
-    reg = reg.join(todo.select("country", "run_month"), ["country", "run_month"], "left_semi")
-    adm = adm.join(todo.select("country", "run_month"), ["country", "run_month"], "left_semi")
-    sinks.write_partitions(reg, f"{base}/monthly/snapshots/region", ["country", "run_month"])
-    sinks.write_partitions(adm, f"{base}/monthly/snapshots/admin", ["country", "run_month"])
-    payloads = r.report().join(
-        todo.select(F.col("country").alias("countryCodeISO3"), "run_month"), ["countryCodeISO3", "run_month"], "left_semi"
-    )
-    outbox = EV.outbox_rows(payloads, r.send_runs.join(todo, ["country", "run_month"], "left_semi"), r.runs)
-    sinks.write_partitions(outbox, f"{base}/monthly/outbox", ["country", "run_month"])
-    n_reg = reg.groupBy("country", "run_month").agg(F.count(F.lit(1)).alias("n_regions"))
-    n_adm = adm.groupBy("country", "run_month").agg(
-        F.count(F.lit(1)).alias("n_admin"), F.count_if(F.col("triggered") == 1).alias("n_triggered")
-    )
-    n_msg = payloads.groupBy(F.col("countryCodeISO3").alias("country"), "run_month").agg(
-        F.count(F.lit(1)).alias("n_messages")
-    )
-    counts = (
-        todo.join(n_reg, ["country", "run_month"], "left")
-        .join(n_adm, ["country", "run_month"], "left")
-        .join(n_msg, ["country", "run_month"], "left")
-        .select(
-            "country", "run_month", "request_id",
-            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_regions", "n_admin", "n_triggered", "n_messages")],
-        )
-    )
-    counts.write.mode("append").parquet(done_path)
-    done = spark.read.parquet(done_path)
-    latest = r.runs.select("country", "run_month", "request_id")
-    return done.join(latest, ["country", "run_month", "request_id"], "left_semi").dropDuplicates(
-        ["country", "run_month"]
-    ).select("country", "run_month", "n_regions", "n_admin", "n_triggered", "n_messages")
+        todo = todo.join(spark.read.parquet(done_path), [*key, "request_id"], "left_anti")
+    todo = keep(todo)
+    if not todo.isEmpty():
+        r = Runs(f, scenario_runs=True, runs=todo)
+        regions, admin = (r.snapshots[kind].join(r.forecast_runs.select(*key, "request_id"), [*key, "request_id"], "left_semi") for kind in ("region", "admin"))
+        sinks.write_partitions(_run_tiles(f, r.forecast_runs, r.thresholds), f"{base}/monthly/layers", [*key, "layer", "lead_time"])
+        payloads = keep(r.report)
+        sinks.write_partitions(EV.outbox_rows(payloads, r.send_runs, r.runs), f"{base}/monthly/outbox", key)
+        counts = [
+            regions.groupBy(*key).agg(F.count("*").alias("n_regions")),
+            admin.groupBy(*key).agg(F.count("*").alias("n_admin"), F.count_if(F.col("triggered") == 1).alias("n_triggered")),
+            payloads.groupBy(F.col("countryCodeISO3").alias("country"), "run_month").agg(F.count("*").alias("n_messages")),
+        ]
+        finished = todo.select(*key, "request_id")
+        for count in counts:
+            finished = finished.join(count, key, "left")
+        finished.fillna(0).write.mode("append").parquet(done_path)
+    latest = f.runs.select(*key, "request_id")
+    done = spark.read.parquet(done_path).join(latest, [*key, "request_id"], "left_semi").dropDuplicates(key)
+    return done.select(*key, "n_regions", "n_admin", "n_triggered", "n_messages")
 
 
 def stream_ensemble_fields(spark: SparkSession, root: str) -> DataFrame:

@@ -7,25 +7,35 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dryspell import session
 from dryspell.functions.time import move_to_month
 from dryspell.operators import events as EV
 from dryspell.operators import history as H
 from dryspell.plans import forecasts as FP
 from dryspell.plans.context import BASELINE, Forecasts, keep
+from dryspell.schemas import SNAPSHOTS
 from dryspell.sources import config as C
+from dryspell.sources import sinks
+
+MONTH = ["country", "run_month"]
 
 
 class Runs:
-    """Per-run tables on top of a ``Forecasts`` job (baseline thresholds by default)."""
+    """Per-run tables on top of a ``Forecasts`` job.
+
+    Forecasts use the configured thresholds, or with `scenario_runs` those of
+    each run's scenario; the two kinds have a snapshot store each. `runs`
+    narrows the job to some of the effective runs.
+    """
 
-    def __init__(self, f: Forecasts, scenario_runs: bool = False):
+    def __init__(self, f: Forecasts, scenario_runs: bool = False, runs: DataFrame | None = None):
         self.f = f
         self.scenario_runs = scenario_runs
+        self.chosen = f.runs if runs is None else runs
 
     @cached_property
     def runs(self) -> DataFrame:
-        r = self.f.runs
-        return r.withColumn("run_ts", move_to_month(F.col("requested_ts"), F.col("run_month")))
+        return self.chosen.withColumn("run_ts", move_to_month(F.col("requested_ts"), F.col("run_month")))
 
     @cached_property
     def send_runs(self) -> DataFrame:
@@ -36,11 +46,11 @@ class Runs:
         return self.runs.where(C.has_stage(F.col("stages"), "forecast"))
 
     @cached_property
-    def thresholds(self) -> DataFrame:
-        """Thresholds per run: the run's scenario overrides when enabled, else baseline."""
+    def thresholds(self) -> DataFrame | None:
+        """Thresholds of each run's scenario; None stands for the configured ones."""
         f = self.f
         if not self.scenario_runs:
-            return f.baseline
+            return None
         sc = f.inputs.scenario_thresholds
         o = self.runs.select("country", F.col("run_month").alias("init_date"), "scenario").join(
             sc, "scenario", "left"
@@ -51,35 +61,57 @@ class Runs:
         )
         return f.thresholds(o)
 
+    def _stamped(self, forecasts: DataFrame) -> DataFrame:
+        r = self.runs.select("country", F.col("run_month").alias("init_date"), "run_month", "run_ts", "request_id", "stages")
+        return forecasts.join(r, ["country", "init_date"])
+
     @cached_property
     def region_rows(self) -> DataFrame:
         """Region forecasts of effective runs (init = run month), with run stamps."""
-        rf = FP.region_forecast(self.f, self.thresholds)
-        r = self.runs.select("country", F.col("run_month").alias("init_date"), "run_month", "run_ts", "request_id", "stages")
-        return keep(rf.join(r, ["country", "init_date"]))
+        rows = self._stamped(FP.region_forecast(self.f, self.thresholds))
+        return keep(rows) if self.scenario_runs else rows
 
     @cached_property
     def admin_all(self) -> DataFrame:
-        return keep(FP.admin_forecast(self.f, self.thresholds))
+        rows = FP.admin_forecast(self.f, self.thresholds)
+        return keep(rows) if self.scenario_runs else rows
 
     @cached_property
     def admin_rows(self) -> DataFrame:
-        r = self.runs.select("country", F.col("run_month").alias("init_date"), "run_month", "run_ts", "request_id", "stages")
-        return self.admin_all.join(r, ["country", "init_date"])
-
-    @cached_property
-    def stored_regions(self) -> DataFrame:
-        rr = self.region_rows.where(C.has_stage(F.col("stages"), "forecast"))
-        return rr.withColumn(
-            "record_id", H.record_id(F.col("climate_region_code").cast("string"), F.col("run_ts"), F.col("lead_time"))
-        ).withColumn("kind", F.lit("region"))
-
-    @cached_property
-    def stored_admin(self) -> DataFrame:
-        ar = self.admin_rows.where(C.has_stage(F.col("stages"), "forecast"))
-        return ar.withColumn("record_id", H.record_id(F.col("pcode"), F.col("run_ts"), F.col("lead_time"))).withColumn(
-            "kind", F.lit("admin")
-        )
+        return self._stamped(self.admin_all)
+
+    # snapshots -----------------------------------------------------------
+    @cached_property
+    def store(self) -> str:
+        area = "monthly/snapshots" if self.scenario_runs else "snapshots"
+        return f"{session.store_root(self.f.spark, self.f.inputs.root)}/{area}"
+
+    def save_snapshots(self, runs: DataFrame) -> None:
+        """Write the region and admin records of `runs`; other months stay as they are."""
+        region = self.region_rows.withColumn("code", F.col("climate_region_code").cast("string"))
+        admin = self.admin_rows.withColumn("code", F.col("pcode"))
+        for kind, rows in (("region", region), ("admin", admin)):
+            rows = rows.join(runs.select(*MONTH), MONTH, "left_semi").withColumns(
+                {"kind": F.lit(kind), "record_id": H.record_id(F.col("code"), F.col("run_ts"), F.col("lead_time"))}
+            )
+            columns = [field.split()[0] for field in SNAPSHOTS[kind].split(", ")]
+            sinks.write_partitions(rows.select(*columns), f"{self.store}/{kind}", MONTH)
+
+    def stored(self, kind: str) -> DataFrame:
+        return self.f.spark.read.schema(SNAPSHOTS[kind]).parquet(f"{self.store}/{kind}")
+
+    @cached_property
+    def snapshots(self) -> dict[str, DataFrame]:
+        """Region and admin records of the store, after saving the runs that it lacks."""
+        inits = self.f.forecast_inits.select("country", F.col("init_date").alias("run_month"))
+        missing = self.forecast_runs.select(*MONTH, "request_id").join(inits, MONTH, "left_semi")
+        # Admin records are written last: a run that has them is complete.
+        new = not sinks.exists(self.f.spark, f"{self.store}/admin")
+        if not new:
+            missing = missing.join(self.stored("admin"), [*MONTH, "request_id"], "left_anti")
+        if new or not missing.isEmpty():
+            self.save_snapshots(keep(missing))
+        return {kind: self.stored(kind) for kind in SNAPSHOTS}
 
     # events --------------------------------------------------------------
     @cached_property
@@ -90,9 +122,9 @@ class Runs:
     def preseason(self) -> DataFrame:
         return EV.preseason_months(self.expected, self.f.calendar)
 
-    def fallback(self, stored_regions: DataFrame | None = None) -> DataFrame:
-        st = stored_regions if stored_regions is not None else self.stored_regions
-        return EV.preseason_fallback(self.expected, self.preseason, st)
+    @cached_property
+    def fallback(self) -> DataFrame:
+        return EV.preseason_fallback(self.expected, self.preseason, self.snapshots["region"])
 
     @cached_property
     def status(self) -> DataFrame:
@@ -102,14 +134,9 @@ class Runs:
     def names(self) -> DataFrame:
         return EV.event_names(self.f.calendar)
 
-    def active(self, stored_regions: DataFrame | None = None) -> DataFrame:
-        if stored_regions is None:
-            return self.active_default
-        return EV.active_events(self.fallback(stored_regions), self.status, self.names)
-
     @cached_property
-    def active_default(self) -> DataFrame:
-        return keep(EV.active_events(self.fallback(), self.status, self.names))
+    def active(self) -> DataFrame:
+        return keep(EV.active_events(self.fallback, self.status, self.names))
 
     @cached_property
     def members(self) -> DataFrame:
@@ -123,17 +150,19 @@ class Runs:
     def admin_portal(self) -> DataFrame:
         return EV.portal_trigger(self.admin_all, self.f.settings)
 
-    def exposure_rows(self, stored_regions: DataFrame | None = None) -> DataFrame:
-        return EV.exposure_rows(self.active(stored_regions), self.members, self.admin_portal, self.levels)
+    @cached_property
+    def exposure_rows(self) -> DataFrame:
+        return EV.exposure_rows(self.active, self.members, self.admin_portal, self.levels)
 
-    def empty_exposure(self, stored_regions: DataFrame | None = None) -> DataFrame:
-        return EV.empty_exposure(self.send_runs, self.active(stored_regions), self.members, self.levels, self.f.calendar)
+    @cached_property
+    def empty_exposure(self) -> DataFrame:
+        return EV.empty_exposure(self.send_runs, self.active, self.members, self.levels, self.f.calendar)
 
-    def payloads(self, stored_regions: DataFrame | None = None) -> DataFrame:
-        rows = self.exposure_rows(stored_regions).unionByName(self.empty_exposure(stored_regions))
-        return EV.exposure_payloads(rows, self.runs)
+    @cached_property
+    def payloads(self) -> DataFrame:
+        return EV.exposure_payloads(self.exposure_rows.unionByName(self.empty_exposure), self.runs)
 
-    def report(self, stored_regions: DataFrame | None = None) -> DataFrame:
-        p = self.payloads(stored_regions)
+    @cached_property
+    def report(self) -> DataFrame:
         s = self.send_runs.select(F.col("country").alias("countryCodeISO3"), "run_month")
-        return p.join(s, ["countryCodeISO3", "run_month"], "left_semi")
+        return self.payloads.join(s, ["countryCodeISO3", "run_month"], "left_semi")

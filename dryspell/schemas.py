@@ -36,3 +36,12 @@ INPUTS = {
     ),
     "scenario_thresholds": "scenario string, p_min_grid double, p_min_admin double",
 }
+
+_RECORD = "kind string, record_id string, country string, run_month date, run_ts timestamp, request_id long"
+_FORECAST = "climate_region_code int, adm_level int, lead_time int, likelihood double, triggered int, alert_class string"
+
+# Stored forecasts, partitioned by country and run month.
+SNAPSHOTS = {
+    "region": f"{_RECORD}, {_FORECAST}, tercile_lower double, tercile_upper double",
+    "admin": f"{_RECORD}, {_FORECAST}, pcode string, pop_affected long, pop_affected_perc double",
+}

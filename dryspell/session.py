@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -36,3 +37,9 @@ def shared_dir(spark: SparkSession) -> str:
         path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         sc.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def store_root(spark: SparkSession, root: str) -> str:
+    """Store area of one input folder under the shared folder."""
+    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/dryspell/{tag}"

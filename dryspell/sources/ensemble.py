@@ -26,11 +26,15 @@ def tile_lengths(fields: DataFrame) -> DataFrame:
 
 
 def mark_complete(fields: DataFrame) -> DataFrame:
-    """Add ``complete``: the message's array is as long as its tile's longest."""
-    lens = tile_lengths(fields)
-    return fields.join(lens, TILE_KEY, "inner").withColumn(
-        "complete", F.size("vals") == F.col("tile_len")
-    )
+    """Messages without their values, and whether they are as long as their tile's longest (``complete``)."""
+    sizes = fields.withColumn("n_vals", F.size("vals")).drop("vals")
+    return sizes.join(tile_lengths(fields), TILE_KEY, "inner").withColumn("complete", F.col("n_vals") == F.col("tile_len"))
+
+
+def truncated_keys(fields: DataFrame) -> DataFrame:
+    """Field keys of which no complete message arrived."""
+    longest = fields.groupBy(*FIELD_KEY).agg(F.max(F.size("vals")).alias("n_vals"))
+    return longest.join(tile_lengths(fields), TILE_KEY).where("n_vals < tile_len").select(*FIELD_KEY)
 
 
 def accepted_fields(fields: DataFrame) -> DataFrame:
@@ -39,15 +43,20 @@ def accepted_fields(fields: DataFrame) -> DataFrame:
     Truncated messages never win. Exact repeats collapse because they carry the
     same ordering key.
     """
-    # One exchange by series (grid, stream, init, member) serves both this
-    # de-duplication and the per-series month windows downstream.
-    complete = mark_complete(fields).where("complete").repartition(*SERIES_KEY)
-    best = complete.groupBy(*FIELD_KEY).agg(
+    fields = fields.where("vals is not null").dropna(subset=TILE_KEY)
+    # The values move once, by series (grid, stream, init, member). This exchange serves
+    # the choice of messages, and the per-series month windows downstream. Keys to leave
+    # out come along as rows without values.
+    rows = fields.withColumn("truncated", F.lit(False)).unionByName(
+        truncated_keys(fields).withColumn("truncated", F.lit(True)), allowMissingColumns=True
+    )
+    best = rows.repartition(*SERIES_KEY).groupBy(*FIELD_KEY).agg(
         F.max_by(
             F.struct("field_id", "received_ts", "width", "vals"),
-            F.struct("received_ts", "field_id"),
-        ).alias("f")
-    )
+            F.struct(F.size("vals"), "received_ts", "field_id"),
+        ).alias("f"),
+        F.bool_or("truncated").alias("truncated"),
+    ).where("not truncated")
     return best.select(
         *FIELD_KEY,
         F.col("f.field_id").alias("field_id"),
@@ -140,49 +149,30 @@ def explode_cells(accepted: DataFrame, domains: DataFrame) -> DataFrame:
     )
 
 
-def ingest_cells(fields: DataFrame, domains: DataFrame) -> DataFrame:
-    """Raw messages to clean cell rows: quarantine, de-duplicate, explode."""
-    return explode_cells(accepted_fields(fields), domains)
-
-
 def mosaic(fields: DataFrame, domains: DataFrame) -> DataFrame:
     """Assemble each field's tiles into one full-grid array, first valid value winning.
 
     Tiles are ordered by ``received_ts`` then ``field_id``; each grid cell takes
-    the first non-NULL value. The per-field group is bounded by the grid size.
+    the first non-NULL value, and is NULL without one. ``n_tiles`` counts the
+    tiles that gave a value. The per-field group is bounded by the grid size.
     """
-    grids = domains.select("grid_id", "nx", "ny")
     key = ["grid_id", "stream", "init_date", "member", "forecast_month"]
-    acc = accepted_fields(fields)
-    cells = acc.select(
-        *key, "field_id", "received_ts", "x_off", "y_off", "width",
-        F.posexplode("vals").alias("pos", "v"),
-    ).join(grids, "grid_id")
-    cells = cells.select(
-        *key, "field_id", "received_ts", "nx", "ny",
-        (F.col("x_off") + F.col("pos") % F.col("width")).alias("x"),
-        (F.col("y_off") + F.expr("pos div width")).alias("y"),
-        F.when(F.isnan("v"), F.lit(None).cast("double")).otherwise(F.col("v")).alias("v"),
-    ).where((F.col("x") < F.col("nx")) & (F.col("y") < F.col("ny")))
-    first = (
-        cells.where(F.col("v").isNotNull())
-        .groupBy(*key, "x", "y", "nx")
-        .agg(F.min_by(F.struct("v", "field_id"), F.struct("received_ts", "field_id")).alias("w"))
+    acc = accepted_fields(fields).join(domains.select("grid_id", "nx", "ny"), "grid_id")
+    tiles = acc.select(*key, "nx", "ny", "field_id", "received_ts", "x_off", "y_off", "width", F.posexplode("vals").alias("pos", "v"))
+    x, y = F.col("x_off") + F.col("pos") % F.col("width"), F.col("y_off") + F.expr("pos div width")
+    given = tiles.where((x < F.col("nx")) & (y < F.col("ny")) & F.col("v").isNotNull() & ~F.isnan("v"))
+    first = given.groupBy(*key, (y * F.col("nx") + x).cast("int").alias("cell")).agg(
+        F.min_by(F.struct("v", "field_id"), F.struct("received_ts", "field_id")).alias("first")
     )
-    per_field = first.groupBy(*key).agg(
-        F.map_from_entries(
-            F.collect_list(
-                F.struct((F.col("y") * F.col("nx") + F.col("x")).cast("int"), F.col("w.v"))
-            )
-        ).alias("m"),
-        F.count_distinct("w.field_id").cast("int").alias("n_tiles"),
+    found = first.groupBy(*key).agg(
+        F.sort_array(F.collect_list(F.struct("cell", "first.v"))).alias("found"),
+        F.count_distinct("first.field_id").cast("int").alias("n_tiles"),
     )
-    keys = acc.select(*key).distinct().join(grids, "grid_id")
-    out = keys.join(per_field, key, "left")
-    return out.select(
-        *key,
-        F.expr(
-            "transform(sequence(0, nx * ny - 1), i -> try_element_at(m, i))"
-        ).alias("vals"),
-        F.coalesce("n_tiles", F.lit(0)).alias("n_tiles"),
+    fields = acc.select(*key, "nx", "ny").distinct().join(found, key, "left").withColumn(
+        "found", F.coalesce("found", F.array().cast("array<struct<cell:int,v:double>>"))
     )
+    # Each value follows as many NULLs as there are cells without one before it.
+    filled = """flatten(transform(found, (c, i) -> concat(
+        array_repeat(double(NULL), c.cell - if(i = 0, -1, found[i - 1].cell) - 1), array(c.v))))"""
+    rest = "array_repeat(double(NULL), nx * ny - 1 - coalesce(try_element_at(found, -1).cell, -1))"
+    return fields.select(*key, F.expr(f"concat({filled}, {rest})").alias("vals"), F.coalesce("n_tiles", F.lit(0)).alias("n_tiles"))

@@ -7,12 +7,17 @@ restart and leave other months alone. Paths always come from the caller.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite just the partitions present in ``df`` (dynamic mode)."""
+    """Overwrite just the partitions present in ``df`` (dynamic mode).
+
+    Rows are brought together by partition to write few files; adaptive execution
+    splits a large partition over several tasks.
+    """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *map(F.col, partition_by))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -20,15 +25,16 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
-def read_store(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    r = spark.read
-    if schema:
-        r = r.schema(schema)
-    return r.parquet(path)
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+def finished(spark: SparkSession, folder: str) -> str | None:
+    """A table directly below `folder` whose write was completed, if there is one."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return found[0].getPath().getParent().toString() if found else None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dryspell.schemas import INPUTS
 
@@ -12,6 +13,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def state(spark: SparkSession, root: str, name: str) -> str:
+    """A digest that changes when a file of the table is added, removed or rewritten.
+
+    Only the list of files is read, not what they hold.
+    """
+    files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{name}.parquet")
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return ":".join(map(str, files.agg(F.count("*"), digest).first()))
+
+
 class Inputs:
     """Lazy handles on every input table under one folder."""
 
