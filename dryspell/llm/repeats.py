@@ -37,6 +37,10 @@ HELD = 50_000
 """Entries with the same seed that a task compares as a whole. A longer run of them is compared piece by piece."""
 
 
+PIECE = 10_000
+"""Rows whose surrounding words are unfolded at once."""
+
+
 def _seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, document (in the slice) and first word of each minimiser."""
     hashes, owner = words.hashes(), words.document()
@@ -47,7 +51,8 @@ def _seeds(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     runs = rolling(hashes, first, first + SEED)
     views = np.lib.stride_tricks.sliding_window_view(runs, window)
     whole = np.flatnonzero(owner[: len(views)] == owner[np.arange(len(views)) + SHORTEST - 1])
-    place = np.unique(whole + views[whole].argmin(axis=1))
+    # A few windows at a time: each is copied for the comparison.
+    place = np.unique(np.concatenate([part + views[part].argmin(axis=1) for part in np.array_split(whole, len(whole) // PIECE + 1)]))
     return runs[place], owner[place], place
 
 
@@ -88,11 +93,15 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, schema=_SUFFIX_ARROW)
 
 
-def _common(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Length of the common start of each pair of rows."""
-    differ = np.ones((len(x), SEED + 1), bool)
-    differ[:, :-1] = (x != y) | (x == 0)
-    return differ.argmax(axis=1)
+def _common(rows: np.ndarray, i: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Length of the common start of `rows` i and other, pair by pair."""
+    length = np.empty(len(i), np.int64)
+    for at in range(0, len(i), PIECE):
+        x, y = rows[i[at : at + PIECE]], rows[other[at : at + PIECE]]
+        differ = np.ones((len(x), SEED + 1), bool)
+        differ[:, :-1] = (x != y) | (x == 0)
+        length[at : at + PIECE] = differ.argmax(axis=1)
+    return length
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -112,7 +121,7 @@ def _spans(rows: pa.Table, begin: int, end: int) -> pa.Table:
         other = np.zeros(len(seed), np.int64)
         other[i] = edge[far[i]] if step > 0 else edge[far[i] + 1] - 1
         i = i[(seed[other[i]] == seed[i]) & (doc[other[i]] != doc[i])]
-        right, left = _common(after[i], after[other[i]]), _common(before[i], before[other[i]])
+        right, left = _common(after, i, other[i]), _common(before, i, other[i])
         settled[i[left + right == 2 * SEED]] = True
         long = left + SEED + right >= SHORTEST
         i, right, left = i[long], right[long], left[long]
@@ -136,7 +145,8 @@ def _windows(group: np.ndarray, doc: np.ndarray, word: np.ndarray, first: np.nda
 
     def starts(side: np.ndarray, salt: int) -> tuple[np.ndarray, np.ndarray]:
         total = np.zeros((len(side), SEED + 1), np.uint64)
-        np.cumsum(mix(side.astype(np.uint64) + np.uint64(salt)) * powers(BASE, SEED), axis=1, out=total[:, 1:])
+        for k, power in enumerate(powers(BASE, SEED)):
+            total[:, k + 1] = total[:, k] + mix(side[:, k].astype(np.uint64) + np.uint64(salt)) * power
         return total, np.where((side == 0).any(axis=1), (side == 0).argmax(axis=1), SEED)
 
     (right, most_right), (left, most_left) = starts(after, 1 << 32), starts(before, 1 << 33)
