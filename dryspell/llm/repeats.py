@@ -104,6 +104,20 @@ def _common(rows: np.ndarray, i: np.ndarray, other: np.ndarray) -> np.ndarray:
     return length
 
 
+def _union(doc: np.ndarray, begin: np.ndarray, end: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Overlapping and touching matches of each document as one; `first` if all of them are."""
+    if not len(doc):
+        return doc, begin, end, first
+    order = np.lexsort((begin, doc))
+    doc, begin, end, first = doc[order], begin[order], end[order], first[order]
+    other = np.concatenate([[True], doc[1:] != doc[:-1]])
+    # How far the matches so far reach; each document starts beyond all before it.
+    beyond = np.cumsum(other).astype(np.int64) << 32
+    reached = np.maximum.accumulate(beyond + end)
+    new = np.flatnonzero(np.concatenate([[True], (beyond + begin)[1:] > reached[:-1]]))
+    return doc[new], begin[new], np.maximum.reduceat(end, new), np.logical_and.reduceat(first, new)
+
+
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(x.as_buffer() for x in column), np.uint32).reshape(-1, SEED)
 
@@ -136,7 +150,7 @@ def _spans(rows: pa.Table, begin: int, end: int) -> pa.Table:
     among = np.flatnonzero((unsettled & (docs > NEAREST + 1))[group])
     if len(among):
         found += _windows(group[among], doc[among], word[among], first[among], after[among], before[among], (among >= begin) & (among < end))
-    columns = [np.concatenate(x) for x in zip(*found)]
+    columns = _union(*(np.concatenate(x) for x in zip(*found)))
     return pa.table([pa.array(x, t) for x, t in zip(columns, _SPAN_KINDS)], names=["doc_id", "begin", "end", "first"])
 
 
@@ -242,23 +256,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     spans = found.where("part is null").select("doc_id", "begin", "end", "first")
     spans = spans.unionAll(docs.sparkSession.createDataFrame(more, spans.schema))
 
-    spans = spans.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("begin", "end", "first"))).alias("spans"))
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end", "first")).alias("spans"))
     return spans.mapInArrow(_merged, "doc_id long, begin int, end int, n_words int, original boolean")
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join overlapping and touching matches of each document."""
     for batch in batches:
-        rows = []
-        for doc, spans in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            begin, end, first = spans[0].values()
-            for span in spans[1:]:
-                if span["begin"] > end:
-                    rows.append((doc, begin, end, end - begin, first))
-                    begin, end, first = span.values()
-                else:
-                    end, first = max(end, span["end"]), first and span["first"]
-            rows.append((doc, begin, end, end - begin, first))
-        if rows:
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_())
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), kinds)], names=["doc_id", "begin", "end", "n_words", "original"])
+        spans = batch.column(1)
+        docs = np.repeat(batch.column(0).to_numpy(), np.diff(spans.offsets.to_numpy()))
+        doc, begin, end, first = _union(docs, *(x.to_numpy(zero_copy_only=False) for x in spans.flatten().flatten()))
+        columns = [doc, begin, end, end - begin, first]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["doc_id", "begin", "end", "n_words", "original"])
