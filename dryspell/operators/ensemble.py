@@ -18,9 +18,13 @@ CELL = ["grid_id", "x", "y"]
 SERIES = ["grid_id", "stream", "init_date", "member", "x", "y"]
 
 
-def to_mm(cells: DataFrame) -> DataFrame:
-    """Add ``mm``: the rain rate over the month's days on the 1991 day basis."""
-    days = T.basis_days(F.col("init_date"), F.col("forecast_month"))
+def to_mm(cells: DataFrame, day_month: int | None = None) -> DataFrame:
+    """Add ``mm``: the rain rate over the month's days on the 1991 day basis.
+
+    Days are counted as if every init were in calendar month `day_month`, if given.
+    """
+    init = F.col("init_date") if day_month is None else F.make_date(F.lit(T.DAY_BASIS_YEAR), F.lit(day_month), F.lit(1))
+    days = T.basis_days(init, F.col("forecast_month"))
     return cells.withColumn("mm", T.rate_to_mm(F.col("tprate"), days))
 
 
@@ -45,13 +49,13 @@ def with_country(df: DataFrame, settings: DataFrame, grids: DataFrame) -> DataFr
     return df.join(g, "grid_id").join(settings, "country")
 
 
-def model_rainfall(cells: DataFrame, settings: DataFrame, grids: DataFrame) -> DataFrame:
+def model_rainfall(cells: DataFrame, settings: DataFrame, grids: DataFrame, day_month: int | None = None) -> DataFrame:
     """``value``: monthly mm, or the shifted 3-month sum where the country's model uses 3 months.
 
     Keeps ``country`` and the settings columns the statistics need (``p_min``,
-    ``tercile_q``).
+    ``tercile_q``). `day_month` is that of ``to_mm``.
     """
-    mm = to_mm(cells)
+    mm = to_mm(cells, day_month)
     s = settings.select("country", "window_months", "p_min", "tercile_q")
     joined = with_country(mm, s, grids).where(F.col("window_months").isNotNull())
     w = Window.partitionBy(*SERIES).orderBy("forecast_month").rangeBetween(0, 2)

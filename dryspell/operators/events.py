@@ -98,6 +98,13 @@ def portal_trigger(admin: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
+def amounts(admin: DataFrame) -> DataFrame:
+    """One row per admin forecast and indicator, with the amount that messages carry."""
+    values = dict(zip(INDICATORS, ("pop_affected", "triggered", "forecast_trigger"), strict=True))
+    each = F.array(*(F.struct(F.lit(i).alias("indicator"), F.col(c).cast("double").alias("amount")) for i, c in values.items()))
+    return admin.select("country", "adm_level", "pcode", "init_date", "lead_time", F.inline(each))
+
+
 def exposure_rows(active: DataFrame, members: DataFrame, admin: DataFrame, levels: DataFrame) -> DataFrame:
     """One amount per active event, configured level, member pcode and indicator.
 
@@ -106,21 +113,40 @@ def exposure_rows(active: DataFrame, members: DataFrame, admin: DataFrame, level
     """
     m = members.join(levels, ["country", "adm_level"])
     ev = active.join(m, REGION)
-    a = admin.select(
-        "country", "adm_level", "pcode", F.col("init_date").alias("run_month"),
-        F.col("lead_time").alias("last_entry_lead"),
-        F.explode(
-            F.array(
-                F.struct(F.lit(INDICATORS[0]).alias("indicator"), F.col("pop_affected").cast("double").alias("amount")),
-                F.struct(F.lit(INDICATORS[1]).alias("indicator"), F.col("triggered").cast("double").alias("amount")),
-                F.struct(F.lit(INDICATORS[2]).alias("indicator"), F.col("forecast_trigger").cast("double").alias("amount")),
-            )
-        ).alias("e"),
-    ).select("*", "e.indicator", "e.amount").drop("e")
+    a = amounts(admin).withColumnsRenamed({"init_date": "run_month", "lead_time": "last_entry_lead"})
     j = ev.join(a, ["country", "adm_level", "pcode", "run_month", "last_entry_lead"])
     return j.select("country", "run_month", "event_name", "lead_time", "adm_level", "pcode", "indicator", "amount")
 
 
+def in_season_exposure(active: DataFrame, preseason: DataFrame, members: DataFrame, admin: DataFrame, levels: DataFrame) -> DataFrame:
+    """Amounts of events under way, from the admin forecasts of the month before their season (``source_month``)."""
+    places = members.join(levels, ["country", "adm_level"])
+    events = active.join(preseason, RUN_EVENT).drop("lead_time").join(places, REGION)
+    stored = amounts(admin).withColumnsRenamed({"init_date": "preseason", "lead_time": "last_entry_lead"})
+    return events.join(stored, ["country", "adm_level", "pcode", "preseason", "last_entry_lead"]).select(
+        "country", "run_month", "climate_region_code", "event_name", F.col("preseason").alias("source_month"),
+        "adm_level", "pcode", "indicator", "amount",
+    )
+
+
+def season_warnings(expected: DataFrame, status: DataFrame) -> DataFrame:
+    """Per coming season of a region: the runs that expected it, and those that warned or triggered.
+
+    A season counts as coming one to three months ahead. Leads are the greatest at
+    which a run warned; ``last_status`` is that of the last run before the season.
+    """
+    coming = expected.where(F.col("lead_time").between(1, 3)).join(status, RUN_EVENT, "left")
+    lead, triggered = F.col("lead_time"), F.col("status") == "trigger"
+    return coming.groupBy(*REGION, "season", F.add_months("run_month", lead).alias("season_start")).agg(
+        F.count("*").alias("n_runs"),
+        F.count("status").alias("n_warned"),
+        F.count_if(triggered).alias("n_triggered"),
+        F.max(F.when(F.col("status").isNotNull(), lead)).alias("first_warned_lead"),
+        F.max(F.when(triggered, lead)).alias("first_triggered_lead"),
+        F.min_by(F.coalesce("status", F.lit("no")), lead).alias("last_status"),
+    )
+
+
 def empty_exposure(send_runs: DataFrame, active: DataFrame, members: DataFrame, levels: DataFrame, calendar: DataFrame) -> DataFrame:
     """Zero amounts for send runs without any active event, over every member pcode,
     indicator and calendar lead of the run month (all regions, any lead)."""

@@ -60,6 +60,29 @@ def filter_history(
     return records.where(cond)
 
 
+def snapshot_changes(records: DataFrame) -> DataFrame:
+    """Areas whose trigger or alert class differs between a country's consecutive snapshots.
+
+    Forecasts are compared for the same target month (``valid_month``); one that
+    only a single snapshot covers gives no row. Two NULLs are equal.
+    """
+    earlier = Window.partitionBy("country").orderBy("run_month")
+    # One row per country and month.
+    months = records.select("country", "run_month").distinct().withColumn("previous_month", F.lag("run_month").over(earlier))
+    target = ["country", "adm_level", "pcode", "valid_month"]
+    rows = records.withColumn("valid_month", F.add_months("run_month", F.col("lead_time")))
+    before = rows.select(
+        *target, F.col("run_month").alias("previous_month"), F.col("triggered").alias("triggered_before"),
+        F.col("alert_class").alias("alert_class_before"),
+    )
+    both = rows.join(months, ["country", "run_month"]).join(before, [*target, "previous_month"])
+    same = F.col("triggered").eqNullSafe(F.col("triggered_before")) & F.col("alert_class").eqNullSafe(F.col("alert_class_before"))
+    return both.where(~same).select(
+        "country", "run_month", "previous_month", "adm_level", "pcode", "valid_month", "lead_time",
+        "triggered_before", "triggered", "alert_class_before", "alert_class",
+    )
+
+
 def latest_snapshot(records: DataFrame) -> DataFrame:
     """All records sharing the greatest ``run_ts`` of their country.
 

@@ -61,6 +61,12 @@ def fan_out_admin(f: Forecasts, rf: DataFrame) -> DataFrame:
     ).select("country", "adm_level", "pcode", "init_date", "lead_time", "climate_region_code", "forecast", "scenario")
 
 
+def country_pixels(f: Forecasts) -> DataFrame:
+    """Clean population pixels with their country."""
+    pixels = P.clean_population(P.population_pixels(f.inputs.population_tiles, f.domains))
+    return pixels.join(S.pixel_grids(f.domains).select("country", "grid_id"), "grid_id")
+
+
 def population_tables(f: Forecasts):
     """Static population inputs: per admin zone total people over touched pixels, and
     people of touched pixels grouped by the coarse cell of their fine cell."""
@@ -70,11 +76,8 @@ def population_tables(f: Forecasts):
 
 
 def _population_tables(f: Forecasts):
-    pix = P.clean_population(P.population_pixels(f.inputs.population_tiles, f.domains))
-    pgrid = S.pixel_grids(f.domains)
+    pix, pgrid = country_pixels(f), S.pixel_grids(f.domains)
     touched = S.cover_touched(f.admin_zones.select("country", "pcode", "geometry"), pgrid, ["pcode"])
-    pg = pgrid.select("country", F.col("grid_id").alias("pgrid"))
-    pix = pix.join(pg, F.col("grid_id") == F.col("pgrid")).drop("pgrid")
     zp = touched.select("country", "pcode", F.col("i").alias("x"), F.col("j").alias("y")).join(
         pix.select("country", "x", "y", "lon", "lat", "people"), ["country", "x", "y"]
     )
@@ -103,7 +106,7 @@ def zonal_sum(f: Forecasts, thresholds: DataFrame | None = None) -> DataFrame:
     thr = thresholds if thresholds is not None else f.baseline
     _, total, by_cell, _ = population_tables(f)
     cum = G.coarse_cumulative_extent(f.coarse_values, thr)
-    sums = _sums(by_cell, total, cum)
+    sums = affected_people(by_cell, total, cum)
     zones = f.admin_zones.select("country", "pcode")
     leads = f.coarse_values.select(
         "country", "init_date", (F.col("forecast_month") - 1).alias("lead_time")
@@ -122,10 +125,7 @@ def zonal_sum(f: Forecasts, thresholds: DataFrame | None = None) -> DataFrame:
 
 def affected_population_cells(f: Forecasts, thresholds: DataFrame | None = None) -> DataFrame:
     """Clean pixels whose centre's fine cell has cumulative extent 1 at the lead."""
-    pix = P.clean_population(P.population_pixels(f.inputs.population_tiles, f.domains))
-    pg = S.pixel_grids(f.domains).select("country", F.col("grid_id").alias("pgrid"))
-    pix = pix.join(pg, F.col("grid_id") == F.col("pgrid")).drop("pgrid")
-    located = locate_pixels(f, pix)
+    located = locate_pixels(f, country_pixels(f))
     cum = G.coarse_cumulative_extent(f.coarse_values, thresholds if thresholds is not None else f.baseline)
     j = located.join(cum.drop("country"), ["grid_id", "cx", "cy"])
     flag = F.when(F.col("inside"), F.col("cum_in")).otherwise(F.col("flag_out"))
@@ -180,12 +180,12 @@ def _admin_forecast(f: Forecasts, thresholds: DataFrame | None, with_population:
     thr = thresholds if thresholds is not None else f.baseline
     busy = thr.join(active, ["country", "init_date", "scenario"], "left_semi")
     _, total, by_cell, _ = population_tables(f)
-    sums = _sums(by_cell, total, G.coarse_cumulative_extent(f.coarse_values, busy))
+    sums = affected_people(by_cell, total, G.coarse_cumulative_extent(f.coarse_values, busy))
     withpop = attach_population(j, sums)
     return withpop.select(*cols, "pop_affected", "pop_affected_perc", "scenario")
 
 
-def _sums(by_cell: DataFrame, total: DataFrame, cum: DataFrame) -> DataFrame:
+def affected_people(by_cell: DataFrame, total: DataFrame, cum: DataFrame) -> DataFrame:
     """Affected people per zone, lead and scenario from coarse cumulative extents."""
     j = by_cell.join(cum.drop("country"), ["grid_id", "cx", "cy"])
     flag = F.when(F.col("inside"), F.col("cum_in")).otherwise(F.col("flag_out"))

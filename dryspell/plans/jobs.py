@@ -40,21 +40,28 @@ def _f(spark: SparkSession, root: str) -> Forecasts:
     return Forecasts(spark, root)
 
 
+def _written(f: Forecasts, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Write `rows` as the table `name` of the folder's store, and read them from there."""
+    return sinks.write_table(rows, f"{store_root(f.spark, f.inputs.root)}/tables/{name}", list(partition_by))
+
+
 # ingest ------------------------------------------------------------------
 
 def ingest_ensemble_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Write clean cells by grid and calendar month of their init."""
     f = _f(spark, root)
-    return f.cells
+    cells = f.cells.withColumn("init_month", F.month("init_date"))
+    return _written(f, "cells", cells, "grid_id", "init_month").drop("init_month")
 
 
 def quarantine_ensemble_fields(spark: SparkSession, root: str) -> DataFrame:
     f = _f(spark, root)
-    return I.rejected_fields(f.inputs.ensemble_fields)
+    return _written(f, "quarantine", I.rejected_fields(f.inputs.ensemble_fields), "reason")
 
 
 def ingest_population(spark: SparkSession, root: str) -> DataFrame:
     f = _f(spark, root)
-    return P.population_pixels(f.inputs.population_tiles, f.domains)
+    return _written(f, "pixels", P.population_pixels(f.inputs.population_tiles, f.domains), "grid_id")
 
 
 def clean_population(spark: SparkSession, root: str) -> DataFrame:
@@ -63,10 +70,13 @@ def clean_population(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_boundaries(spark: SparkSession, root: str) -> DataFrame:
+    """Write clean zones, and a report of the features whose rings had to be closed."""
     f = _f(spark, root)
-    return f.zones.select(
+    _written(f, "unclosed_features", B.unclosed_features(f.inputs.boundaries), "country")
+    zones = f.zones.select(
         "pcode", "country", "adm_level", "name", "parent_pcode", "geometry", "n_polygons", "n_vertices"
     )
+    return _written(f, "zones", zones, "country")
 
 
 def mosaic_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +96,8 @@ def season_calendar_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_climate_regions(spark: SparkSession, root: str) -> DataFrame:
-    return _f(spark, root).regions
+    f = _f(spark, root)
+    return _written(f, "regions", f.regions, "country")
 
 
 def effective_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -383,7 +394,10 @@ def region_zones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def region_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return FP.region_forecast(_f(spark, root)).drop("scenario")
+    """Region forecasts of all inits; those of effective runs are saved as monthly snapshots."""
+    r = Runs(_f(spark, root))
+    r.save_snapshots(r.forecast_runs, ("region",))
+    return FP.region_forecast(r.f).drop("scenario")
 
 
 def fan_out_admin(spark: SparkSession, root: str) -> DataFrame:
@@ -392,7 +406,10 @@ def fan_out_admin(spark: SparkSession, root: str) -> DataFrame:
 
 
 def admin_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return FP.admin_forecast(_f(spark, root)).drop("scenario")
+    """Admin forecasts of all inits; those of effective runs are saved as monthly snapshots."""
+    r = Runs(_f(spark, root))
+    r.save_snapshots(r.forecast_runs)
+    return FP.admin_forecast(r.f).drop("scenario")
 
 
 def scenario_sweep(spark: SparkSession, root: str) -> DataFrame:
@@ -557,7 +574,12 @@ def write_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exposure_report(spark: SparkSession, root: str) -> DataFrame:
-    return Runs(_f(spark, root)).report.drop("disasterType", "date")
+    """Messages of every run that sends, written to the outbox along with its probability layers."""
+    r = Runs(_f(spark, root))
+    report = keep(r.report)
+    sinks.write_partitions(EV.outbox_rows(report, r.send_runs, r.runs), f"{store_root(spark, root)}/outbox", ["country", "run_month"])
+    _rain_layers(r)
+    return report.drop("disasterType", "date")
 
 
 def write_raster_layers(spark: SparkSession, root: str) -> DataFrame:
@@ -578,16 +600,20 @@ def _run_tiles(f: Forecasts, runs: DataFrame, thresholds: DataFrame | None = Non
 
 
 def publish_probability(spark: SparkSession, root: str) -> DataFrame:
-    f = _f(spark, root)
-    r = Runs(f)
-    t = _run_tiles(f, r.send_runs).where((F.col("layer") == "probability") & F.col("lead_time").between(0, 3))
-    return t.select("country", "run_month", F.lit("rain_rp").alias("layer"), "lead_time", "width", "height", "vals")
+    """Write the probability layers of leads 0 to 3 to the outbox as the portal's rainfall product."""
+    return _rain_layers(Runs(_f(spark, root)))
+
+
+def _rain_layers(r: Runs) -> DataFrame:
+    t = _run_tiles(r.f, r.send_runs).where((F.col("layer") == "probability") & F.col("lead_time").between(0, 3))
+    t = t.select("country", "run_month", F.lit("rain_rp").alias("layer"), "lead_time", "width", "height", "vals")
+    return _written(r.f, "outbox_layers", t, "country", "run_month")
 
 
 # validation and whole-month jobs -------------------------------------------------
 
 def validate_inputs(spark: SparkSession, root: str) -> DataFrame:
-    """Every input problem that would stop a country's run, as (country, kind, detail)."""
+    """Write a report of every input problem that would stop a country's run: ``country, kind, detail``."""
     f = _f(spark, root)
     cfg = f.inputs.country_config
     out = [
@@ -637,7 +663,7 @@ def validate_inputs(spark: SparkSession, root: str) -> DataFrame:
     res = out[0]
     for o in out[1:]:
         res = res.unionByName(o)
-    return res.distinct()
+    return _written(f, "violations", res.distinct(), "kind")
 
 
 def monthly_run(spark: SparkSession, root: str) -> DataFrame:
@@ -649,7 +675,7 @@ def monthly_run(spark: SparkSession, root: str) -> DataFrame:
     """
     f = _f(spark, root)
     base = store_root(spark, root)
-    sinks.write_partitions(validate_inputs(spark, root), f"{base}/violations", ["kind"])
+    validate_inputs(spark, root)
     key, done_path = ["country", "run_month"], f"{base}/runs_done"
     todo = f.runs
     if sinks.exists(spark, done_path):
@@ -676,23 +702,23 @@ def monthly_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ensemble_fields(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest field messages as a stream to the end of what has arrived; return the state.
+    """Ingest field messages as a stream to the end of what has arrived; write the accepted fields.
 
-    The checkpoint and the change table live in the store area, so a rerun
-    resumes after the last committed batch.
+    The checkpoint and the arrivals live in the store area, so a rerun resumes
+    after the last committed batch.
     """
     from dryspell.streaming import fields as SF
 
-    session.configure(spark)
+    f = _f(spark, root)
     base = store_root(spark, root)
     msgs = (
         spark.readStream.schema(INPUTS["ensemble_fields"])
         # A pattern matches a table of many files and a single file alike.
         .parquet(f"{root.rstrip('/')}/[e]nsemble_fields.parquet")
     )
-    q = SF.start(msgs, f"{base}/stream/changes", f"{base}/stream/checkpoint")
+    q = SF.start(msgs, f"{base}/stream/arrivals", f"{base}/stream/checkpoint")
     q.awaitTermination()
-    return SF.resolve(spark.read.parquet(f"{base}/stream/changes"))
+    return _written(f, "accepted_fields", SF.resolve(spark.read.parquet(f"{base}/stream/arrivals")), "grid_id")
 
 
 def season_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -743,6 +769,8 @@ def _month_messages(r: Runs, runs_m: DataFrame, region_rows: DataFrame, admin: D
     cal = r.f.calendar
     expected = EV.expected_events(cal, runs_m)
     fb = EV.preseason_fallback(expected, EV.preseason_months(expected, cal), stored)
+    used = f"{store_root(r.f.spark, r.f.inputs.root)}/replay/preseason"
+    sinks.write_partitions(fb.select(*EV.RUN_EVENT, "preseason_triggered"), used, ["country", "run_month"])
     active = EV.active_events(fb, EV.event_status(region_rows), r.names)
     send = runs_m.where(C.has_stage(F.col("stages"), "send"))
     rows = EV.exposure_rows(active, r.members, admin, r.levels).unionByName(

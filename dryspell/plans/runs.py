@@ -86,11 +86,11 @@ class Runs:
         area = "monthly/snapshots" if self.scenario_runs else "snapshots"
         return f"{session.store_root(self.f.spark, self.f.inputs.root)}/{area}"
 
-    def save_snapshots(self, runs: DataFrame) -> None:
+    def save_snapshots(self, runs: DataFrame, kinds: tuple[str, ...] = ("region", "admin")) -> None:
         """Write the region and admin records of `runs`; other months stay as they are."""
-        region = self.region_rows.withColumn("code", F.col("climate_region_code").cast("string"))
-        admin = self.admin_rows.withColumn("code", F.col("pcode"))
-        for kind, rows in (("region", region), ("admin", admin)):
+        for kind in kinds:
+            rows = self.region_rows if kind == "region" else self.admin_rows
+            rows = rows.withColumn("code", F.col("climate_region_code" if kind == "region" else "pcode").cast("string"))
             rows = rows.join(runs.select(*MONTH), MONTH, "left_semi").withColumns(
                 {"kind": F.lit(kind), "record_id": H.record_id(F.col("code"), F.col("run_ts"), F.col("lead_time"))}
             )

@@ -25,6 +25,13 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
+def write_table(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    """Replace the whole table at `path` by ``df`` and return it as written."""
+    rows = df.hint("rebalance", *map(F.col, partition_by))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -1,83 +1,43 @@
-"""Streaming ingest of ensemble field messages: latest message per field key.
+"""Streaming ingest of ensemble field messages: the latest complete message per field key.
 
-The stream keeps, per field key and value-array length, the number of
-distinct messages and the latest (received_ts, field_id). Which length is
-complete is only known once the tile's longest message has arrived, so the
-accepted field is resolved when the state is read, not when a message
-arrives. Late and repeated messages need no watermark: repeats collapse on
-``field_id`` and a late message simply updates its key's state.
-
-Each micro-batch's updated keys are appended to a change table under the
-batch id (a replayed batch overwrites its own partition), so a restart from
-the checkpoint neither loses nor double-counts anything.
+The stream itself keeps no state. Each micro-batch adds its messages, without their
+values, to a table of arrivals under the batch id. A batch that is replayed after a
+restart overwrites its own partition, so nothing is lost or counted twice. Which length
+is complete is known only once a tile's longest message has arrived, and late messages
+may replace older ones at any time, so the accepted fields are chosen from all arrivals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from dryspell.schemas import INPUTS
 from dryspell.sources.ensemble import FIELD_KEY, TILE_KEY
 
 
-def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Field messages as a file stream of Parquet with the fixed schema."""
-    return (
-        spark.readStream.schema(INPUTS["ensemble_fields"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(path)
-    )
-
-
-def field_state(messages: DataFrame) -> DataFrame:
-    """Streaming aggregate per field key and array length (state kept by Spark)."""
-    distinct = messages.dropDuplicates(["field_id"])
-    return distinct.groupBy(*FIELD_KEY, F.size("vals").alias("n_vals")).agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.max(F.struct("received_ts", "field_id")).alias("latest"),
-    )
-
-
-def start(messages: DataFrame, changes_path: str, checkpoint: str, available_now: bool = True):
-    """Run the stream, appending each batch's updated state rows under its batch id."""
+def start(messages: DataFrame, arrivals: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Run the stream, writing each batch's messages to the table `arrivals`."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(changes_path)
-        )
+        rows = batch.withColumn("batch_id", F.lit(batch_id))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(arrivals)
 
-    w = (
-        field_state(messages)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-    )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    narrow = messages.select(*FIELD_KEY, F.size("vals").alias("n_vals"), "field_id", "received_ts")
+    writer = narrow.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
-def resolve(changes: DataFrame) -> DataFrame:
-    """Final accepted field per key from the change table.
+def resolve(arrivals: DataFrame) -> DataFrame:
+    """The accepted field per key, and the number of distinct messages that arrived for it (``n_messages``).
 
-    The latest batch's row per (key, length) is that state's current value; a
-    tile's longest length marks complete messages; the accepted field is the
-    latest complete one, and ``n_messages`` counts every distinct message.
+    Messages shorter than their tile's longest count, but are never accepted.
     """
-    cur = changes.groupBy(*FIELD_KEY, "n_vals").agg(F.max_by(F.struct("n_messages", "latest"), "batch_id").alias("s"))
-    tile = cur.groupBy(*TILE_KEY).agg(F.max("n_vals").alias("tile_len"))
-    j = cur.join(tile, TILE_KEY)
-    per_key = j.groupBy(*FIELD_KEY).agg(
-        F.sum("s.n_messages").alias("n_messages"),
-        F.max(F.when(F.col("n_vals") == F.col("tile_len"), F.col("s.latest"))).alias("best"),
-    )
-    return per_key.where(F.col("best").isNotNull()).select(
-        *FIELD_KEY,
-        F.col("best.field_id").alias("field_id"),
-        F.col("best.received_ts").alias("received_ts"),
-        F.col("n_messages").cast("bigint").alias("n_messages"),
-    )
+    # Repeats collapse first, so that one row per message remains.
+    seen = arrivals.groupBy(*FIELD_KEY, "field_id").agg(F.max(F.struct("n_vals", "received_ts")).alias("m")).select(*FIELD_KEY, "field_id", "m.*")
+    longest = arrivals.groupBy(*TILE_KEY).agg(F.max("n_vals").alias("tile_len"))
+    complete = F.col("n_vals") == F.col("tile_len")
+    best = F.max(F.when(complete, F.struct("received_ts", "field_id"))).alias("best")
+    per_key = seen.join(longest, TILE_KEY).groupBy(*FIELD_KEY).agg(best, F.count("*").alias("n_messages"))
+    return per_key.where("best is not null").select(*FIELD_KEY, "best.field_id", "best.received_ts", "n_messages")
