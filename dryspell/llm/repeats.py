@@ -7,7 +7,10 @@ run with the smallest hash. The choice depends on the words alone, so a passage
 that no other document shares are dropped before any text is moved. The rest is
 sorted by the text that follows. Neighbours from different documents share the
 longest passages; matches with the nearest few documents on either side are
-extended word by word to the right and the left.
+extended word by word to the right and the left. A document farther off may share a
+passage that begins earlier and ends sooner, so all windows of 50 words around an entry
+are looked up as well: within a task, or, for a seed with more entries than a task
+compares, by a grouping over all tasks.
 Passages longer than an entry's surroundings are the union of the matches in them.
 """
 
@@ -17,7 +20,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +36,7 @@ NEAREST = 4
 """Other documents, on either side in the sorted order, that an entry is compared with."""
 
 HELD = 50_000
-"""Entries with the same seed that a task compares as a whole. A longer run of them is compared piece by piece."""
-
+"""Entries with the same seed that one task compares as a whole. More of them are spread over tasks."""
 
 PIECE = 10_000
 """Rows whose surrounding words are unfolded at once."""
@@ -66,10 +67,11 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 _SUFFIX_ARROW = pa.schema(
-    [("seed", pa.int64()), ("after", pa.binary()), ("before", pa.binary()), ("doc_id", pa.int64()), ("word", pa.int32()), ("first", pa.bool_())]
+    [("seed", pa.int64()), ("after", pa.binary()), ("before", pa.binary()), ("doc_id", pa.int64()), ("word", pa.int32()), ("first", pa.bool_()), ("spread", pa.bool_())]
 )
-_SUFFIX = "seed long, after binary, before binary, doc_id long, word int, first boolean"
-_FOUND = f"doc_id long, begin int, end int, first boolean, edge struct<{_SUFFIX}>, part int"
+_SUFFIX = "seed long, after binary, before binary, doc_id long, word int, first boolean, spread boolean"
+_SPAN = "doc_id long, begin int, end int, first boolean"
+_FOUND = f"{_SPAN}, entry struct<{_SUFFIX}>"
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +91,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             after = np.where(after < end[:, None], short[np.minimum(after, len(short) - 1)], 0).astype(np.uint32)
             before = np.where(before >= begin[:, None], short[np.maximum(before, 0)], 0).astype(np.uint32)
             fixed = [pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * SEED), len(at), [None, pa.py_buffer(np.ascontiguousarray(x))]).cast(pa.binary()) for x in (after, before)]
-            columns = [flat.field("seed"), *fixed, pa.array(docs[words.rows.start + owner]), flat.field("word"), flat.field("first")]
+            columns = [flat.field("seed"), *fixed, pa.array(docs[words.rows.start + owner]), flat.field("word"), flat.field("first"), flat.field("spread")]
             yield pa.RecordBatch.from_arrays(columns, schema=_SUFFIX_ARROW)
 
 
@@ -141,21 +143,20 @@ def _spans(rows: pa.Table, begin: int, end: int) -> pa.Table:
         i, right, left = i[long], right[long], left[long]
         found.append((doc[i], word[i] - left, word[i] + SEED + right, first[i]))
 
-    # With more documents than were compared, one farther off may share a passage that
-    # begins earlier and ends sooner. All windows around such entries are looked up.
+    # With more documents than were compared, look up all windows around the entries.
     group = np.concatenate([[0], np.cumsum(seed[1:] != seed[:-1])])
     docs = np.diff(np.searchsorted(group[edge[:-1]], np.arange(group[-1] + 2)))
     unsettled = np.zeros(group[-1] + 1, bool)
     unsettled[group[begin:end][~settled[begin:end]]] = True
-    among = np.flatnonzero((unsettled & (docs > NEAREST + 1))[group])
+    among = np.flatnonzero((unsettled & (docs > NEAREST + 1))[group] & ~rows["spread"].to_numpy())
     if len(among):
-        found += _windows(group[among], doc[among], word[among], first[among], after[among], before[among], (among >= begin) & (among < end))
+        found += _windows(seed[among], doc[among], word[among], first[among], after[among], before[among], (among >= begin) & (among < end))
     columns = _union(*(np.concatenate(x) for x in zip(*found)))
     return pa.table([pa.array(x, t) for x, t in zip(columns, _SPAN_KINDS)], names=["doc_id", "begin", "end", "first"])
 
 
-def _windows(group: np.ndarray, doc: np.ndarray, word: np.ndarray, first: np.ndarray, after: np.ndarray, before: np.ndarray, asked: np.ndarray) -> list[tuple]:
-    """For each place of an entry in a window of the shortest length, the windows that two documents have."""
+def _window_keys(seed: np.ndarray, after: np.ndarray, before: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each place of an entry in a window of the shortest length: words before it, the entries with such a window, and its hash."""
 
     def starts(side: np.ndarray, salt: int) -> tuple[np.ndarray, np.ndarray]:
         total = np.zeros((len(side), SEED + 1), np.uint64)
@@ -164,37 +165,65 @@ def _windows(group: np.ndarray, doc: np.ndarray, word: np.ndarray, first: np.nda
         return total, np.where((side == 0).any(axis=1), (side == 0).argmax(axis=1), SEED)
 
     (right, most_right), (left, most_left) = starts(after, 1 << 32), starts(before, 1 << 33)
-    found = []
     for n in range(SEED + 1):
         m = SHORTEST - SEED - n
         i = np.flatnonzero((n <= most_left) & (m <= most_right))
-        keys = mix(mix(left[i, n]) + right[i, m]) + group[i].astype(np.uint64)
+        yield n, i, mix(mix(left[i, n]) + right[i, m]) + seed[i].view(np.uint64)
+
+
+def _windows(seed: np.ndarray, doc: np.ndarray, word: np.ndarray, first: np.ndarray, after: np.ndarray, before: np.ndarray, asked: np.ndarray) -> list[tuple]:
+    """The windows around the entries that two documents have."""
+    found = []
+    for n, i, keys in _window_keys(seed, after, before):
         order = np.lexsort((doc[i], keys))
         i, keys = i[order], keys[order]
         edge = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]])) if len(i) else np.zeros(1, np.int64)
         several = np.repeat(doc[i[edge[:-1]]] != doc[i[edge[1:] - 1]], np.diff(edge))
         i = i[several & asked[i]]
-        found.append((doc[i], word[i] - n, word[i] + SEED + m, first[i]))
+        found.append((doc[i], word[i] - n, word[i] - n + SHORTEST, first[i]))
     return found
 
 
+def _spread_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All windows around entries whose seed is spread over tasks."""
+    for batch in batches:
+        for at in range(0, len(batch), PIECE):
+            rows = pa.Table.from_batches([batch.slice(at, PIECE)])
+            seed, doc, word, first = (rows[x].to_numpy() for x in ("seed", "doc_id", "word", "first"))
+            for n, i, keys in _window_keys(seed, _matrix(rows["after"]), _matrix(rows["before"])):
+                columns = [keys.view(np.int64), doc[i], word[i] - n, word[i] - n + SHORTEST, first[i]]
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), *_SPAN_KINDS))], names=["window", "doc_id", "begin", "end", "first"])
+
+
 _SPAN_KINDS = (pa.int64(), pa.int32(), pa.int32(), pa.bool_())
 
 
+def _to_look_up(rows: pa.Table) -> pa.Table:
+    """Entries of spread seeds, but for those between two documents with the same words around: their neighbours stand for them."""
+    rows = rows.filter(rows["spread"])
+    if len(rows) < 3:
+        return rows
+    seed, doc, after, before = rows["seed"].to_numpy(), rows["doc_id"].to_numpy(), _matrix(rows["after"]), _matrix(rows["before"])
+    same = (seed[1:] == seed[:-1]) & (after[1:] == after[:-1]).all(axis=1) & (before[1:] == before[:-1]).all(axis=1)
+    needed = np.ones(len(rows), bool)
+    # Three entries of three documents: the middle one is compared with a neighbour in any case.
+    needed[1:-1] = ~(same[1:] & same[:-1] & (doc[2:] != doc[1:-1]) & (doc[1:-1] != doc[:-2]))
+    return rows.filter(pa.array(needed))
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches within a sorted partition, then its first and last entries for the comparison across partitions."""
-    held, known, first, last = None, 0, None, None
+    """Matches within a sorted partition, and the entries whose windows are to be looked up among all partitions."""
+    held, known = None, 0
 
     def out(rows: pa.Table, begin: int, end: int) -> Iterator[pa.RecordBatch]:
         spans = _spans(rows, begin, end)
-        spans = spans.append_column("edge", pa.nulls(len(spans), pa.struct(_SUFFIX_ARROW)))
-        yield from spans.append_column("part", pa.nulls(len(spans), pa.int32())).to_batches()
+        yield from spans.append_column("entry", pa.nulls(len(spans), pa.struct(_SUFFIX_ARROW))).to_batches()
 
     for batch in batches:
         rows = pa.Table.from_batches([batch], _SUFFIX_ARROW)
-        first = first or rows.slice(0, NEAREST)
-        last = (pa.concat_tables([last, rows]) if last else rows)
-        last = last.slice(max(0, len(last) - NEAREST))
+        for part in _to_look_up(rows).to_batches():
+            entry = pa.StructArray.from_arrays(part.columns, fields=list(_SUFFIX_ARROW))
+            yield pa.RecordBatch.from_arrays([*(pa.nulls(len(part), x) for x in _SPAN_KINDS), entry], names=["doc_id", "begin", "end", "first", "entry"])
         rows = pa.concat_tables([held, rows]) if held else rows
         seed, doc = rows["seed"].to_numpy(), rows["doc_id"].to_numpy()
         same = int(np.argmax(seed == seed[-1]))
@@ -215,21 +244,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = rows
     if held:
         yield from out(held, known, len(held))
-        edges = pa.concat_tables([first, last]).combine_chunks()
-        edge = pa.StructArray.from_arrays([edges[x].chunk(0) for x in _SUFFIX_ARROW.names], fields=list(_SUFFIX_ARROW))
-        part = pa.array([TaskContext.get().partitionId()] * len(edge), pa.int32())
-        yield pa.RecordBatch.from_arrays([*(pa.nulls(len(edge), x) for x in _SPAN_KINDS), edge, part], names=["doc_id", "begin", "end", "first", "edge", "part"])
 
 
-def _across(edges: list) -> list[tuple]:
-    """Matches between the last entries of a partition and the first of the next."""
-    rows = [x.edge.asDict() for x in sorted(edges, key=lambda x: (x.part, x.edge.seed, bytes(x.edge.after), bytes(x.edge.before), x.edge.doc_id))]
-    if len(rows) < 2:
-        return []
-    return [tuple(x.values()) for x in _spans(pa.Table.from_pylist(rows, schema=_SUFFIX_ARROW), 0, len(rows)).to_pylist()]
-
-
-def repeated_passages(docs: DataFrame) -> DataFrame:
+def repeated_passages(docs: DataFrame, held: int = HELD) -> DataFrame:
     """Passages of 50 words or more that occur in two documents or more.
 
     Reads ``doc_id`` and ``text``; other columns are ignored. Words are compared
@@ -239,22 +256,28 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``n_words``, and ``original``, true if no document with a smaller id has any of
     it, so that removing all other stretches leaves one copy. A document without
     such a passage has no row, and neither has a null text. Rows without a doc_id
-    are left out; rows that repeat a doc_id count as one document.
+    are left out; rows that repeat a doc_id count as one document. A seed with `held`
+    entries or more (at most ``HELD``) is spread over tasks; the result is the same.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     entries = keep(docs.mapInArrow(_entries, "seed long, doc_id long, word int"))
     # Written first, so that the join can split a seed that very many documents share.
-    shared = keep(entries.groupBy("seed").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most"))
-    chosen = entries.join(shared, "seed").select("doc_id", F.struct("seed", "word", (F.col("doc_id") == F.col("least")).alias("first")).alias("entry"))
+    shared = entries.groupBy("seed").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), (F.count("*") >= held).alias("spread"))
+    shared = keep(shared.where("least < most"))
+    entry = F.struct("seed", "word", (F.col("doc_id") == F.col("least")).alias("first"), "spread")
+    chosen = entries.join(shared, "seed").select("doc_id", entry.alias("entry"))
     chosen = chosen.groupBy("doc_id").agg(F.collect_list("entry").alias("entries"))
     texts = docs.dropDuplicates(["doc_id"]).join(chosen, "doc_id")
     order = ["seed", "after", "before", "doc_id"]
     suffixes = texts.select("doc_id", "text", "entries").mapInArrow(_suffixes, _SUFFIX)
-    ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Only the entries of a spread seed may lie in several partitions.
+    ordered = suffixes.repartitionByRange("seed", *(F.when(F.col("spread"), F.col(x)) for x in order[1:])).sortWithinPartitions(*order)
     found = keep(ordered.mapInArrow(_neighbours, _FOUND))
-    more = _across(found.where("part is not null").select("part", "edge").collect())
-    spans = found.where("part is null").select("doc_id", "begin", "end", "first")
-    spans = spans.unionAll(docs.sparkSession.createDataFrame(more, spans.schema))
+    spans = found.where("entry is null").drop("entry")
+
+    windows = found.where("entry is not null").select("entry.*").mapInArrow(_spread_windows, f"window long, {_SPAN}")
+    common = windows.groupBy("window").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    spans = spans.unionByName(windows.join(common, "window").select(*spans.columns))
 
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end", "first")).alias("spans"))
     return spans.mapInArrow(_merged, "doc_id long, begin int, end int, n_words int, original boolean")

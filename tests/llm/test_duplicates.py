@@ -57,7 +57,8 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
-def test_shared_passages_equal_all_windows(docs, texts):
+@pytest.mark.parametrize("held", [50_000, 6])
+def test_shared_passages_equal_all_windows(docs, texts, held):
     words, where = {i: WORD.findall(t or "") for i, t in texts.items()}, defaultdict(set)
     for i, w in words.items():
         for j in range(len(w) - 49):
@@ -67,7 +68,7 @@ def test_shared_passages_equal_all_windows(docs, texts):
         for j in range(len(w) - 49):
             if len(where[tuple(w[j : j + 50])]) > 1:
                 want[i] |= set(range(j, j + 50))
-    for r in repeated_passages(docs).collect():
+    for r in repeated_passages(docs, held).collect():
         assert r.n_words == r.end - r.begin >= 50
         found[r.doc_id] |= set(range(r.begin, r.end))
     assert found == want
