@@ -276,7 +276,9 @@ def repeated_passages(docs: DataFrame, held: int = HELD) -> DataFrame:
     spans = found.where("entry is null").drop("entry")
 
     windows = found.where("entry is not null").select("entry.*").mapInArrow(_spread_windows, f"window long, {_SPAN}")
-    common = windows.groupBy("window").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    common = windows.groupBy("window").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    # Written first as well: a window may be as frequent as its seed.
+    common = keep(common.where("least < most").select("window"))
     spans = spans.unionByName(windows.join(common, "window").select(*spans.columns))
 
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end", "first")).alias("spans"))
