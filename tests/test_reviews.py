@@ -151,3 +151,19 @@ def test_return_periods_of_all_areas(spark, root):
     for r in rows:
         assert 0 <= r.n_triggered <= r.n_years <= 30
         assert r.return_period == (r.n_years / r.n_triggered if r.n_triggered else None)
+
+
+def test_march_baseline_agrees_for_forecasts_of_march(spark, root, tmp_path):
+    """Over fields moved so that their first calendar month is March."""
+    for name in os.listdir(root):
+        if name != "ensemble_fields.parquet":
+            (tmp_path / name).symlink_to(os.path.join(root, name))
+    fields = spark.read.parquet(f"{root}/ensemble_fields.parquet")
+    first = fields.where("stream = 'forecast'").agg(F.min(F.month("init_date"))).first()[0]
+    fields.withColumn("init_date", F.add_months("init_date", 3 - first)).write.parquet(str(tmp_path / "ensemble_fields.parquet"))
+    rows = reviews.march_baseline_check(spark, str(tmp_path)).collect()
+    same = {r.init_date.month: 0 for r in rows}
+    for r in rows:
+        same[r.init_date.month] += (r.likelihood, r.triggered) != (r.likelihood_march, r.triggered_march)
+    assert same.pop(3) == 0
+    assert all(same.values())
