@@ -21,7 +21,7 @@ RANKS = 300
 """Trigrams in a profile, and those of a text that are compared."""
 
 SAMPLE = 6000
-"""Labelled documents that profiles are learned from, about. More don't change the first ranks."""
+"""Labelled documents that each language's profile is learned from, about. More don't change the first ranks."""
 
 SLICE = 2 << 20
 
@@ -86,11 +86,12 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_profiles(docs: DataFrame, sample: int = SAMPLE) -> dict[str, list[int]]:
     """The profile of every language in ``docs (doc_id, text, lang)``; rows without text or lang don't count.
 
-    About `sample` documents are read, chosen by a hash of their ids.
+    Of each language about `sample` documents are read, chosen by a hash of their
+    ids, or all if it has no more: a rare language is learned as well in a large table.
     """
     known = docs.where("text is not null and lang is not null")
-    rows = max(known.count(), 1)
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < min(1.0, sample / rows) * (1 << 30))
+    shares = known.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
+    chosen = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
     counts = chosen.select("lang", "text").mapInArrow(_counts, "lang string, gram long, n long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     top = counts.groupBy("lang").agg(F.slice(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "gram"))), 1, RANKS).alias("top"))

@@ -83,6 +83,14 @@ def test_language_of_short_and_odd_texts(spark):
     assert all(0 <= s <= 1 for _, s in found.values())
 
 
+def test_rare_language_is_learned_among_many_documents(spark):
+    # Plain sentences; one language has a hundredth of the other's documents.
+    known = [(i, "the house and the garden of the king", "en", "a") for i in range(2000)]
+    known += [(i, f"das Haus und der Garten des Königs {'x' * (i - 1999)}", "de", "a") for i in range(2000, 2020)]
+    few, every = (language.learn_profiles(table(spark, known), sample) for sample in (20, 5000))
+    assert set(few) == {"en", "de"} and few["de"] == every["de"]
+
+
 def test_quality_model_learns_from_document_labels(spark):
     draw = random.Random(4)
     word = lambda: "".join(draw.choice("abcdefgh") for _ in range(5))
