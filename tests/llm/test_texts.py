@@ -124,3 +124,15 @@ def test_licence_notices_are_told_from_talk_of_licences(spark):
     rows += [(3, None, None, None), (4, "Licensed under the Apache License, Version 2.0.", "en", "a"), (5, "", None, None)]
     found = sorted((r.doc_id, r.line, r.family) for r in licenses.find_licenses(table(spark, rows)).collect())
     assert found == [(1, 1, "mit"), (4, 0, "apache")]
+
+
+def test_wrapped_licence_notices_are_found_at_their_first_line(spark):
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:"""
+    lesser = "Licensed under\nthe GNU Lesser\nGeneral Public\nLicense, version 2.1."
+    talk = "The source of the river\nwas in the state park, and the general\npublic was free to use it under the terms\nof the treaty."
+    rows = [(1, f"# Some tool of the house.\n#\n{bsd}\n#\nimport it", "en", "a"), (2, f"{bsd}\n\n{bsd}", "en", "a"), (3, f"x\n{lesser}", "en", "a")]
+    rows += [(4, talk, "en", "a"), (5, "one\nReleased under the MIT License.\ntwo", "en", "a")]
+    found = sorted((r.doc_id, r.line, r.family) for r in licenses.find_licenses(table(spark, rows)).collect())
+    assert found == [(1, 2, "bsd"), (2, 0, "bsd"), (2, 4, "bsd"), (3, 1, "lgpl"), (5, 1, "mit")]
