@@ -143,12 +143,14 @@ def _spans(rows: pa.Table, begin: int, end: int) -> pa.Table:
         i, right, left = i[long], right[long], left[long]
         found.append((doc[i], word[i] - left, word[i] + SEED + right, first[i]))
 
-    # With more documents than were compared, look up all windows around the entries.
+    # With more documents than were compared, or several entries of one side by side, of
+    # which only the nearest was, look up all windows around the entries.
     group = np.concatenate([[0], np.cumsum(seed[1:] != seed[:-1])])
     docs = np.diff(np.searchsorted(group[edge[:-1]], np.arange(group[-1] + 2)))
     unsettled = np.zeros(group[-1] + 1, bool)
     unsettled[group[begin:end][~settled[begin:end]]] = True
-    among = np.flatnonzero((unsettled & (docs > NEAREST + 1))[group] & ~rows["spread"].to_numpy())
+    several = np.bincount(group) > docs
+    among = np.flatnonzero((unsettled & (several | (docs > NEAREST + 1)))[group] & ~rows["spread"].to_numpy())
     if len(among):
         found += _windows(seed[among], doc[among], word[among], first[among], after[among], before[among], (among >= begin) & (among < end))
     columns = _union(*(np.concatenate(x) for x in zip(*found)))

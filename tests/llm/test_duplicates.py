@@ -32,6 +32,10 @@ def texts():
             for _ in range(draw.randrange(1 + len(copy) // 25)):
                 copy[draw.randrange(len(copy))] = word()
             out.append(" ".join(copy))
+    for _ in range(30):
+        # Two documents share a passage, and one of them repeats a part of it.
+        passage, other = [word() for _ in range(50)], [word() for _ in range(9)]
+        out += [" ".join([*other[:3], *passage, *other[3:5]]), " ".join([*passage, *other[5:], *passage[5:], *other[:2]])]
     return {3 * i + 1: t for i, t in enumerate([*out, None, "", " \n", "A b C d E", "a B c d e", "x " * 5000])}
 
 
