@@ -6,7 +6,7 @@ it. A run that stops can go on from the last stage written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dryspell.llm.exact_duplicates import duplicate_groups
@@ -19,10 +19,21 @@ from dryspell.llm.tokens import encode_documents
 from dryspell.plans.context import keep
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """One row of `docs` for each of `ids`."""
-    ids = ids.select(F.col("doc_id").alias("wanted"))
-    return docs.join(ids, docs["doc_id"].cast("long") == ids["wanted"], "left_semi").dropDuplicates(["doc_id"])
+def _numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with a number of its own for each row, as a doc_id may be null or shared. Written, so that the numbers stay."""
+    return keep(docs.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _as_documents(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("row").alias("doc_id"), "text")
+
+
+def _chosen(rows: DataFrame, groups: DataFrame, group: str, best: Column) -> DataFrame:
+    """The row of each group for which `best`, a struct that ends with the row's number, was chosen."""
+    ids = rows.select(F.col("doc_id").cast("long"), "row")
+    members = groups.select(F.col("doc_id").alias("row"), F.col(group).alias("group")).join(ids, "row")
+    wanted = members.groupBy("group").agg(best.alias("best")).select(F.col("best.row").alias("wanted"))
+    return rows.join(wanted, F.col("row") == F.col("wanted"), "left_semi").drop("row")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,13 +42,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return _only(docs, duplicate_groups(docs).where("kept"))
+    """Keep one document of each group of equal texts, that with the largest doc_id."""
+    rows = _numbered(docs)
+    return _chosen(rows, duplicate_groups(_as_documents(rows)), "keep_id", F.max(F.struct("doc_id", "row")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _only(docs, near_duplicates(docs).where("doc_id = component_id"))
+    """Keep one document of each group of near duplicates, that with the smallest doc_id."""
+    rows = _numbered(docs)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    return _chosen(rows, near_duplicates(_as_documents(rows)), "component_id", first)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -112,7 +112,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: the documents that it takes, each as often as it takes them.
 
     Rows that share a doc_id are taken as often as the first of them in the queue.
+    One without a doc_id is queued by a hash of its text.
     """
-    plan = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    rows = docs.select(F.struct("*").alias("doc")).join(plan, F.col("doc.doc_id").cast("long") == F.col("doc_id"))
+    named = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    plan = mix_sources(docs.withColumn("doc_id", named)).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    rows = docs.select(F.struct("*").alias("doc"), named.alias("named")).join(plan, F.col("named") == F.col("doc_id"))
     return rows.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
