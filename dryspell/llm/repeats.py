@@ -258,10 +258,26 @@ def repeated_passages(docs: DataFrame, held: int = HELD) -> DataFrame:
     ``n_words``, and ``original``, true if no document with a smaller id has any of
     it, so that removing all other stretches leaves one copy. A document without
     such a passage has no row, and neither has a null text. Rows without a doc_id
-    are left out; rows that repeat a doc_id count as one document. A seed with `held`
+    are left out; rows that repeat a doc_id with the same text count once. Different
+    texts under one doc_id are documents of their own, each with its own rows; for
+    `original`, hashes take the place of their ids. A seed with `held`
     entries or more (at most ``HELD``) is spread over tasks; the result is the same.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    text = F.xxhash64("text")
+    clashes = keep(docs.groupBy("doc_id").agg(F.min(text).alias("least"), F.max(text).alias("most")).where("least < most").select(F.col("doc_id").alias("shared_id")))
+    if clashes.isEmpty():
+        return _passages(docs, held)
+    own = F.when(F.col("shared_id").isNull(), F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text"))
+    named = docs.join(clashes, F.col("doc_id") == F.col("shared_id"), "left").select(own.alias("doc_id"), "text", "shared_id")
+    names = keep(named.where("shared_id is not null").select(F.col("doc_id").alias("own_id"), "shared_id").distinct())
+    found = _passages(named.select("doc_id", "text"), held)
+    found = found.join(names, F.col("doc_id") == F.col("own_id"), "left")
+    return found.select(F.coalesce("shared_id", "doc_id").alias("doc_id"), "begin", "end", "n_words", "original")
+
+
+def _passages(docs: DataFrame, held: int) -> DataFrame:
+    """The passages of documents whose ids each stand for one text."""
     entries = keep(docs.mapInArrow(_entries, "seed long, doc_id long, word int"))
     # Written first, so that the join can split a seed that very many documents share.
     shared = entries.groupBy("seed").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), (F.count("*") >= held).alias("spread"))

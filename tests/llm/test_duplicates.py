@@ -78,6 +78,14 @@ def test_shared_passages_equal_all_windows(docs, texts, held):
     assert found == want
 
 
+def test_shared_passages_of_texts_under_one_id(spark):
+    first, second = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    rows = [(1, "x y " + first), (1, "z " + second), (1, "z " + second), (2, first), (3, second)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.begin, r.end) for r in found) == [(1, 1, 61), (1, 2, 62), (2, 0, 60), (3, 0, 60)]
+    assert sum(r.original for r in found) == 2
+
+
 def test_exact_duplicates_keep_the_largest_id(docs, texts):
     groups = defaultdict(list)
     for i, text in texts.items():
