@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dryspell.llm.exact_duplicates import duplicate_groups
+from dryspell.llm.importance import resample
 from dryspell.llm.language import held_out, learn_profiles, predict_language
 from dryspell.llm.licenses import find_licenses
 from dryspell.llm.mixing import mix_sources
@@ -13,7 +14,9 @@ from dryspell.llm.near_duplicates import near_duplicates
 from dryspell.llm.quality_model import learn_quality, score_quality
 from dryspell.llm.quality_rules import apply_rules
 from dryspell.llm.repeats import repeated_passages
+from dryspell.llm.token_counts import count_tokens
 from dryspell.llm.tokens import encode_documents
+from dryspell.llm.whitening import whiten
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +70,18 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of `documents` and whether the quality rules keep them."""
     return apply_rules(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of `documents` under a vocabulary with word ends."""
+    return count_tokens(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened components of all `embeddings`."""
+    return whiten(table(spark, folder, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of `documents`, drawn for their likeness to the texts of `benchmark`."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -96,6 +96,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), spans
 
 
+def row_groups(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose texts have at most `limit` bytes together, or one row."""
+    at = 0
+    while at < len(offsets) - 1:
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1)
+        yield at, to
+        at = to
+
+
 def word_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Words]:
     """Split a column of texts into slices of at most `limit` bytes, or one document."""
     data, offsets = text_bytes(column)
