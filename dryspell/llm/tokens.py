@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -33,8 +34,11 @@ END_OF_TEXT = "<|endoftext|>"
 CHUNK = 1024
 """Bytes between two cuts, on average."""
 
-CACHED = 32 << 20
-"""Bytes of encoded chunks that a task keeps. When they are more, it starts afresh."""
+CACHED = 24 << 20
+"""Bytes that a task's encoded chunks may take. When they take more, it starts afresh."""
+
+ENTRY = 256
+"""Bytes that a kept chunk takes besides its text and ids, about."""
 
 SLICE = 1 << 20
 
@@ -86,7 +90,7 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.bpe = encoding(ranks)
-        self.known: dict[bytes, list[int]] = {}
+        self.known: dict[bytes, array] = {}
         self.held = 0
 
     def encode(self, data: bytes) -> list[int]:
@@ -100,11 +104,11 @@ class Encoder:
                 continue
             found = self.known.get(piece)
             if found is None:
-                found = self.bpe.encode(piece.decode(), allowed_special="all")
+                found = array("i", self.bpe.encode(piece.decode(), allowed_special="all"))
                 if self.held > CACHED:
                     self.known, self.held = {}, 0
                 self.known[piece] = found
-                self.held += len(piece) + 8 * len(found)
+                self.held += len(piece) + found.itemsize * len(found) + ENTRY
             ids += found
         return ids
 
