@@ -83,7 +83,7 @@ def zonal_stats(values: DataFrame, windows: DataFrame, thresholds: DataFrame, ke
 
     One grouped aggregate: the count above the threshold, and the zone's
     distinct values with their cell counts, from which the weighted median is
-    read. A group holds at most one entry per distinct value of the zone.
+    read. A part of `key` that ``windows`` lack tells versions of the values apart. A group holds at most one entry per distinct value of the zone.
     ``thresholds``: ``country, init_date, scenario, p_admin, area_min``.
     """
     group = ["country", *key, "init_date", "forecast_month"]
@@ -97,7 +97,7 @@ def zonal_stats(values: DataFrame, windows: DataFrame, thresholds: DataFrame, ke
     med = F.expr(
         f"({_value_at('arr', '(n - 1) div 2')} + {_value_at('arr', 'n div 2')}) / 2"
     )
-    out = agg.join(windows, ["country", *key])
+    out = agg.join(windows, [column for column in ["country", *key] if column in windows.columns])
     share = F.col("n_above") / F.col("window_cells")
     return out.select(
         *group,

@@ -16,15 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dryspell import __version__, session
+from dryspell.operators import deliveries as D
 from dryspell.operators import ensemble as E
 from dryspell.operators import grid as G
 from dryspell.operators import regional as R
 from dryspell.operators import spatial as S
 from dryspell.operators import zonal as Z
+from dryspell.plans.upkeep import maintained
 from dryspell.sources import boundaries as B
 from dryspell.sources import config as C
 from dryspell.sources import ensemble as I
 from dryspell.sources import sinks
+from dryspell.sources.sinks import keep
 from dryspell.sources.tables import Inputs, state
 
 BASELINE = "baseline"
@@ -33,21 +36,7 @@ BASELINE = "baseline"
 RAIN = ("ensemble_fields", "domains", "country_config")
 AREAS = ("domains", "boundaries")
 FORECAST = (*RAIN, "boundaries", "region_mapping")
-
-
-def keep(df: DataFrame) -> DataFrame:
-    """Materialise a table that several products of one job read, cutting its lineage.
-
-    The rows are written once as Parquet under the shared folder
-    (``spark.checkpoint.dir``) and read back. A lost executor then costs a
-    re-read rather than a recompute of the upstream job, later plans start
-    from a small scan with real file sizes (so join planning sees the true
-    size), and no plan has to re-optimise the whole upstream graph.
-    """
-    spark = df.sparkSession
-    path = f"{session.shared_dir(spark)}/dryspell-stage/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+PRODUCTS = (*FORECAST, "population_tiles")
 
 
 class Forecasts:
@@ -58,6 +47,7 @@ class Forecasts:
         self.inputs = Inputs(spark, root)
         self.factor = factor
         self._states: dict[str, str] = {}
+        self._parts: dict[tuple, Forecasts] = {}
 
     def shared(self, name: str, tables: tuple[str, ...], build: Callable[[], DataFrame]) -> DataFrame:
         """The table `name` made from the input `tables` as they are now, built unless it exists.
@@ -65,18 +55,37 @@ class Forecasts:
         Each attempt writes a folder of its own and only finished ones are read,
         so jobs that run at the same time don't disturb each other.
         """
-        for table in tables:
-            if table not in self._states:
-                self._states[table] = state(self.spark, self.inputs.root, table)
-        made_from = [__version__, str(self.factor), *(self._states[table] for table in tables)]
-        tag = hashlib.sha256("\n".join(made_from).encode()).hexdigest()[:16]
-        folder = f"{session.shared_dir(self.spark)}/dryspell-shared/{name}-{tag}"
+        folder = self.folder(name, tables)
         path = sinks.finished(self.spark, folder)
         if path is None:
             path = f"{folder}/{uuid.uuid4().hex}"
             build().write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def folder(self, name: str, tables: tuple[str, ...]) -> str:
+        """Where the table `name` is, for the input `tables` as they are now."""
+        for table in tables:
+            if table not in self._states:
+                self._states[table] = state(self.spark, self.inputs.root, table)
+        made_from = [__version__, str(self.factor), *(self._states[table] for table in tables)]
+        tag = hashlib.sha256("\n".join(made_from).encode()).hexdigest()[:16]
+        return f"{session.shared_dir(self.spark)}/dryspell-shared/{name}-{tag}"
+
+    def monthly(self, name: str, build: Callable[[Forecasts], DataFrame]) -> DataFrame:
+        """The table `name` of every country and forecast month, of which only outdated months are built anew.
+
+        ``build`` makes it from a job over those months. Other inputs than fields
+        concern every month.
+        """
+        return maintained(self, self.folder(name, tuple(table for table in PRODUCTS if table != "ensemble_fields")), build)
+
+    def some_months(self, months: list[tuple]) -> Forecasts:
+        """The same job over the given countries' months."""
+        key = tuple(sorted(months))
+        if key not in self._parts:
+            self._parts[key] = SomeMonths(self, self.spark.createDataFrame(months, "country string, init_date date"))
+        return self._parts[key]
+
     # configuration -----------------------------------------------------
     @cached_property
     def settings(self) -> DataFrame:
@@ -99,9 +108,19 @@ class Forecasts:
         return C.climate_regions(self.inputs.region_mapping)
 
     # ensemble ------------------------------------------------------------
+    @cached_property
+    def messages(self) -> DataFrame:
+        """All field messages without their values: read once to tell which of them count."""
+        return self.shared("messages", ("ensemble_fields",), lambda: I.messages(self.inputs.ensemble_fields))
+
+    @cached_property
+    def marks(self) -> DataFrame:
+        grids = self.domains.where("kind = 'ensemble'")
+        return self.shared("marks", ("ensemble_fields", "domains"), lambda: D.forecast_marks(self.messages, grids))
+
     @cached_property
     def accepted(self) -> DataFrame:
-        return I.accepted_fields(self.inputs.ensemble_fields)
+        return I.accepted_fields(self.inputs.ensemble_fields, I.truncated_keys(self.messages))
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -188,7 +207,7 @@ class Forecasts:
 
     @cached_property
     def coarse_values(self) -> DataFrame:
-        return self.shared("coarse_values", RAIN, lambda: G.coarse_values(self.probability, self.domains))
+        return self.monthly("coarse_values", lambda job: G.coarse_values(job.probability, job.domains))
 
     def layers(self, thresholds: DataFrame | None = None) -> DataFrame:
         return G.probability_layers(self.window_cells, self.coarse_values, thresholds or self.baseline)
@@ -307,3 +326,29 @@ class Forecasts:
     @cached_property
     def member_anomalies(self) -> DataFrame:
         return self.shared("member_anomalies", FORECAST, lambda: R.member_anomalies(self.regional_series))
+
+
+class SomeMonths(Forecasts):
+    """The job over some months' forecasts, and the hindcasts of their calendar months."""
+
+    def __init__(self, whole: Forecasts, months: DataFrame):
+        super().__init__(whole.spark, whole.inputs.root, whole.factor)
+        self.whole, self.months = whole, months
+
+    def shared(self, name: str, tables: tuple[str, ...], build: Callable[[], DataFrame]) -> DataFrame:
+        """Tables of areas and people are those of the whole job; what depends on fields is built for these months."""
+        return keep(build()) if "ensemble_fields" in tables else self.whole.shared(name, tables, build)
+
+    def monthly(self, name: str, build: Callable[[Forecasts], DataFrame]) -> DataFrame:
+        return build(self)
+
+    @cached_property
+    def accepted(self) -> DataFrame:
+        return I.accepted_fields(self._own(self.inputs.ensemble_fields), self._own(I.truncated_keys(self.whole.messages)))
+
+    def _own(self, rows: DataFrame) -> DataFrame:
+        grids = self.domains.select(F.col("grid_id").alias("grid"), "country")
+        months = self.months.withColumnRenamed("init_date", "month").join(grids, "country")
+        same_month = (F.month("init_date") == F.month("month")) & ((F.col("stream") == "hindcast") | (F.col("init_date") == F.col("month")))
+        # A row per grid and month: few enough to send to the fields, which then stay where they are.
+        return rows.join(F.broadcast(months), (F.col("grid_id") == F.col("grid")) & same_month, "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dryspell.functions import alerts as A
 from dryspell.operators import grid as G
 from dryspell.operators import spatial as S
-from dryspell.plans.context import AREAS, FORECAST, Forecasts
+from dryspell.plans.context import AREAS, Forecasts
 from dryspell.sources import config as C
 from dryspell.sources import population as P
 
@@ -23,7 +23,7 @@ def region_forecast(f: Forecasts, thresholds: DataFrame | None = None) -> DataFr
     Without `thresholds`, the configured ones apply.
     """
     if thresholds is None:
-        return f.shared("region_forecast", FORECAST, lambda: _region_forecast(f, None))
+        return f.monthly("region_forecast", lambda job: _region_forecast(job, None))
     return _region_forecast(f, thresholds)
 
 
@@ -157,7 +157,7 @@ def admin_forecast(f: Forecasts, thresholds: DataFrame | None = None, with_popul
     configured ones apply.
     """
     if thresholds is None and with_population:
-        return f.shared("admin_forecast", (*FORECAST, "population_tiles"), lambda: _admin_forecast(f, None, True))
+        return f.monthly("admin_forecast", lambda job: _admin_forecast(job, None, True))
     return _admin_forecast(f, thresholds, with_population)
 
 

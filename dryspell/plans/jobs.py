@@ -23,7 +23,7 @@ from dryspell.operators import spatial as S
 from dryspell.operators import zonal as Z
 from dryspell.plans import forecasts as FP
 from dryspell.plans.context import BASELINE, Forecasts, keep
-from dryspell.plans.runs import Runs
+from dryspell.plans.runs import MONTH, Runs
 from dryspell.sources import boundaries as B
 from dryspell.sources import config as C
 from dryspell.sources import ensemble as I
@@ -48,10 +48,18 @@ def _written(f: Forecasts, name: str, rows: DataFrame, *partition_by: str) -> Da
 # ingest ------------------------------------------------------------------
 
 def ingest_ensemble_fields(spark: SparkSession, root: str) -> DataFrame:
-    """Write clean cells by grid and calendar month of their init."""
+    """Write clean cells by grid and init month, along with the messages left out.
+
+    Only months that the input holds are replaced, and only they are returned.
+    """
     f = _f(spark, root)
-    cells = f.cells.withColumn("init_month", F.month("init_date"))
-    return _written(f, "cells", cells, "grid_id", "init_month").drop("init_month")
+    base, key = f"{store_root(spark, root)}/tables", ["grid_id", "init_date"]
+    _written(f, "quarantine", I.rejected_fields(f.inputs.ensemble_fields), "reason")
+    months = f.messages.select(*key).distinct()
+    sinks.write_partitions(f.cells, f"{base}/cells", key, months)
+    rows = sinks.read_partitions(spark, f"{base}/cells", key, f.cells.schema)
+    # A row per grid and month.
+    return rows.join(F.broadcast(months), key, "left_semi").select(*f.cells.columns)
 
 
 def quarantine_ensemble_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -396,7 +404,7 @@ def region_zones(spark: SparkSession, root: str) -> DataFrame:
 def region_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Region forecasts of all inits; those of effective runs are saved as monthly snapshots."""
     r = Runs(_f(spark, root))
-    r.save_snapshots(r.forecast_runs, ("region",))
+    r.save_snapshots(r.runs, ("region",))
     return FP.region_forecast(r.f).drop("scenario")
 
 
@@ -408,7 +416,7 @@ def fan_out_admin(spark: SparkSession, root: str) -> DataFrame:
 def admin_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Admin forecasts of all inits; those of effective runs are saved as monthly snapshots."""
     r = Runs(_f(spark, root))
-    r.save_snapshots(r.forecast_runs)
+    r.save_snapshots(r.runs)
     return FP.admin_forecast(r.f).drop("scenario")
 
 
@@ -450,7 +458,7 @@ def record_id(spark: SparkSession, root: str) -> DataFrame:
 def save_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Write region and admin snapshots partitioned by country and run month; return the store."""
     r = Runs(_f(spark, root))
-    r.save_snapshots(r.forecast_runs)
+    r.save_snapshots(r.runs)
     columns = ["kind", "record_id", "country", "run_month", "run_ts", "request_id"]
     return r.stored("region").select(*columns).unionByName(r.stored("admin").select(*columns))
 
@@ -569,25 +577,25 @@ def write_payloads(spark: SparkSession, root: str) -> DataFrame:
     r = Runs(_f(spark, root))
     out = EV.outbox_rows(r.payloads, r.send_runs, r.runs)
     path = f"{store_root(spark, root)}/outbox"
-    sinks.write_partitions(out, path, ["country", "run_month"])
-    return spark.read.parquet(path).select("country", "run_month", "endpoint", "body")
+    sinks.write_partitions(out, path, MONTH, r.runs)
+    return sinks.read_partitions(spark, path, MONTH).select("country", "run_month", "endpoint", "body")
 
 
 def exposure_report(spark: SparkSession, root: str) -> DataFrame:
     """Messages of every run that sends, written to the outbox along with its probability layers."""
     r = Runs(_f(spark, root))
     report = keep(r.report)
-    sinks.write_partitions(EV.outbox_rows(report, r.send_runs, r.runs), f"{store_root(spark, root)}/outbox", ["country", "run_month"])
+    sinks.write_partitions(EV.outbox_rows(report, r.send_runs, r.runs), f"{store_root(spark, root)}/outbox", MONTH, r.runs)
     _rain_layers(r)
     return report.drop("disasterType", "date")
 
 
 def write_raster_layers(spark: SparkSession, root: str) -> DataFrame:
-    """Write each run's layers as raster tiles partitioned by country, month, layer and lead."""
+    """Write each run's layers as raster tiles partitioned by country and month."""
     f = _f(spark, root)
     path = f"{store_root(spark, root)}/layers"
-    sinks.write_partitions(_run_tiles(f, f.runs), path, ["country", "run_month", "layer", "lead_time"])
-    return spark.read.parquet(path).select(
+    sinks.write_partitions(_run_tiles(f, f.runs), path, MONTH, f.runs)
+    return sinks.read_partitions(spark, path, MONTH).select(
         "country", "run_month", "layer", "lead_time", "west", "south", "fdx", "fdy", "width", "height", "vals"
     )
 
@@ -684,9 +692,9 @@ def monthly_run(spark: SparkSession, root: str) -> DataFrame:
     if not todo.isEmpty():
         r = Runs(f, scenario_runs=True, runs=todo)
         regions, admin = (r.snapshots[kind].join(r.forecast_runs.select(*key, "request_id"), [*key, "request_id"], "left_semi") for kind in ("region", "admin"))
-        sinks.write_partitions(_run_tiles(f, r.forecast_runs, r.thresholds), f"{base}/monthly/layers", [*key, "layer", "lead_time"])
+        sinks.write_partitions(_run_tiles(f, r.forecast_runs, r.thresholds), f"{base}/monthly/layers", key, todo)
         payloads = keep(r.report)
-        sinks.write_partitions(EV.outbox_rows(payloads, r.send_runs, r.runs), f"{base}/monthly/outbox", key)
+        sinks.write_partitions(EV.outbox_rows(payloads, r.send_runs, r.runs), f"{base}/monthly/outbox", key, todo)
         counts = [
             regions.groupBy(*key).agg(F.count("*").alias("n_regions")),
             admin.groupBy(*key).agg(F.count("*").alias("n_admin"), F.count_if(F.col("triggered") == 1).alias("n_triggered")),
@@ -724,57 +732,50 @@ def stream_ensemble_fields(spark: SparkSession, root: str) -> DataFrame:
 def season_replay(spark: SparkSession, root: str) -> DataFrame:
     """Replay the runs month by month so each look-back reads snapshots saved before it.
 
-    The forecasts of all runs are computed once and written to the store (this
-    also cuts their lineage). Then, in run-month order, each month reads the
-    snapshot store, builds its messages, saves its own region snapshot and is
-    marked finished; a restart skips finished months. The loop walks the list
-    of run months, a short list of dates; every step is a Spark job.
+    What doesn't depend on earlier months is worked out for all of them at once:
+    forecasts and expected events before the months are replayed, messages after.
+    A month itself only looks back, saves its snapshot and is marked finished, so a
+    restart goes on after the last finished month. The loop walks the list of run
+    months, a short list of dates.
     """
     f = _f(spark, root)
     base = f"{store_root(spark, root)}/replay"
-    r = Runs(f)
-    regions_path, admin_path = f"{base}/region_rows", f"{base}/admin_rows"
-    store, report, done_path = f"{base}/snapshots/region", f"{base}/report", f"{base}/done"
+    store, looked_back, report = f"{base}/snapshots", f"{base}/preseason", f"{base}/report"
+    key, r = ["country", "run_month"], Runs(f)
     requests = F.xxhash64(F.sort_array(F.collect_list(F.struct("country", "request_id"))))
     asked = r.runs.groupBy("run_month").agg(requests.alias("requests")).orderBy("run_month").collect()
-    done = set()
-    if sinks.exists(spark, done_path):
-        done = {tuple(row) for row in spark.read.parquet(done_path).select("run_month", "requests").distinct().collect()}
-    # A month is open until it is finished for its present requests. Later months look
-    # back at its snapshots, so they are replayed as well.
-    first = next((i for i, row in enumerate(asked) if tuple(row) not in done), len(asked))
-    if first < len(asked):
-        start = F.lit(asked[first].run_month)
-        sinks.write_partitions(r.region_rows.where(F.col("run_month") >= start), regions_path, ["country", "run_month"])
-        sinks.write_partitions(r.admin_portal.where(F.col("init_date") >= start), admin_path, ["country", "init_date"])
-        region_rows = spark.read.parquet(regions_path)
-        admin = spark.read.parquet(admin_path)
-    for m, signature in asked[first:]:
-        runs_m = r.runs.where(F.col("run_month") == F.lit(m))
-        if sinks.exists(spark, store):
-            stored = spark.read.parquet(store).where(F.col("run_month") < F.lit(m))
-        else:
-            stored = region_rows.limit(0)
-        msgs = _month_messages(r, runs_m, region_rows.where(F.col("run_month") == F.lit(m)), admin, stored)
-        sinks.write_partitions(msgs.withColumn("month", F.lit(m)), report, ["month"])
-        snap = region_rows.where((F.col("run_month") == F.lit(m)) & C.has_stage(F.col("stages"), "forecast"))
-        sinks.write_partitions(snap, store, ["country", "run_month"])
-        spark.createDataFrame([(m, signature)], "run_month date, requests long").write.mode("append").parquet(done_path)
-    return spark.read.parquet(report).select(
+    month_schema = "run_month date, requests long"
+
+    def open_months(log: str) -> list:
+        """Months from the first one that the log lacks for its present requests; later ones look back at it."""
+        done = {tuple(row) for row in spark.read.schema(month_schema).parquet(log).collect()} if sinks.exists(spark, log) else set()
+        return asked[next((i for i, row in enumerate(asked) if tuple(row) not in done), len(asked)) :]
+
+    todo = open_months(f"{base}/done")
+    if todo:
+        run_keys, expected = keep(r.runs.select(*key)), keep(r.expected)
+        preseason = keep(EV.preseason_months(expected, f.calendar))
+        snapshots = keep(r.region_rows.where(C.has_stage(F.col("stages"), "forecast")))
+    for month, signature in todo:
+        own = F.col("run_month") == F.lit(month)
+        runs = run_keys.where(own)
+        stored = sinks.read_partitions(spark, store, key, snapshots.schema) if sinks.exists(spark, store) else snapshots
+        seen = EV.preseason_fallback(expected.where(own), preseason.where(own), stored.where(F.col("run_month") < F.lit(month)))
+        sinks.write_partitions(seen, looked_back, key, runs)
+        sinks.write_partitions(snapshots.where(own), store, key, runs)
+        finished = spark.range(0, 1, 1, 1).select(F.lit(month).alias("run_month"), F.lit(signature).alias("requests"))
+        finished.write.mode("append").parquet(f"{base}/done")
+
+    unsent = open_months(f"{base}/reported")
+    if unsent:
+        late = F.col("run_month") >= F.lit(unsent[0].run_month)
+        active = keep(EV.active_events(sinks.read_partitions(spark, looked_back, key).where(late), r.status, r.names))
+        send = r.send_runs.where(late)
+        rows = EV.exposure_rows(active, r.members, r.admin_portal, r.levels).unionByName(EV.empty_exposure(send, active, r.members, r.levels, f.calendar))
+        sent = send.select(F.col("country").alias("countryCodeISO3"), "run_month")
+        messages = EV.exposure_payloads(rows, r.runs).join(sent, ["countryCodeISO3", "run_month"], "left_semi")
+        sinks.write_partitions(messages, report, ["run_month"], r.runs.where(late))
+        spark.createDataFrame(unsent, month_schema).write.mode("append").parquet(f"{base}/reported")
+    return sinks.read_partitions(spark, report, ["run_month"]).select(
         "countryCodeISO3", "run_month", "leadTime", "dynamicIndicator", "adminLevel", "exposurePlaceCodes", "eventName"
     )
-
-
-def _month_messages(r: Runs, runs_m: DataFrame, region_rows: DataFrame, admin: DataFrame, stored: DataFrame) -> DataFrame:
-    cal = r.f.calendar
-    expected = EV.expected_events(cal, runs_m)
-    fb = EV.preseason_fallback(expected, EV.preseason_months(expected, cal), stored)
-    used = f"{store_root(r.f.spark, r.f.inputs.root)}/replay/preseason"
-    sinks.write_partitions(fb.select(*EV.RUN_EVENT, "preseason_triggered"), used, ["country", "run_month"])
-    active = EV.active_events(fb, EV.event_status(region_rows), r.names)
-    send = runs_m.where(C.has_stage(F.col("stages"), "send"))
-    rows = EV.exposure_rows(active, r.members, admin, r.levels).unionByName(
-        EV.empty_exposure(send, active, r.members, r.levels, cal)
-    )
-    p = EV.exposure_payloads(rows, runs_m)
-    return p.join(send.select(F.col("country").alias("countryCodeISO3"), "run_month"), ["countryCodeISO3", "run_month"], "left_semi")

@@ -87,30 +87,36 @@ class Runs:
         return f"{session.store_root(self.f.spark, self.f.inputs.root)}/{area}"
 
     def save_snapshots(self, runs: DataFrame, kinds: tuple[str, ...] = ("region", "admin")) -> None:
-        """Write the region and admin records of `runs`; other months stay as they are."""
+        """Write the region and admin records of `runs`; other months stay as they are.
+
+        A run without forecasts of its own leaves its month empty.
+        """
         for kind in kinds:
             rows = self.region_rows if kind == "region" else self.admin_rows
             rows = rows.withColumn("code", F.col("climate_region_code" if kind == "region" else "pcode").cast("string"))
-            rows = rows.join(runs.select(*MONTH), MONTH, "left_semi").withColumns(
+            rows = rows.where(C.has_stage(F.col("stages"), "forecast")).join(runs.select(*MONTH), MONTH, "left_semi").withColumns(
                 {"kind": F.lit(kind), "record_id": H.record_id(F.col("code"), F.col("run_ts"), F.col("lead_time"))}
             )
             columns = [field.split()[0] for field in SNAPSHOTS[kind].split(", ")]
-            sinks.write_partitions(rows.select(*columns), f"{self.store}/{kind}", MONTH)
+            sinks.write_partitions(rows.select(*columns), f"{self.store}/{kind}", MONTH, runs)
 
     def stored(self, kind: str) -> DataFrame:
-        return self.f.spark.read.schema(SNAPSHOTS[kind]).parquet(f"{self.store}/{kind}")
+        return sinks.read_partitions(self.f.spark, f"{self.store}/{kind}", MONTH, SNAPSHOTS[kind])
 
     @cached_property
     def snapshots(self) -> dict[str, DataFrame]:
-        """Region and admin records of the store, after saving the runs that it lacks."""
+        """Region and admin records of the store, after saving the runs that it lacks and clearing withdrawn ones."""
         inits = self.f.forecast_inits.select("country", F.col("init_date").alias("run_month"))
-        missing = self.forecast_runs.select(*MONTH, "request_id").join(inits, MONTH, "left_semi")
+        wanted = self.forecast_runs.select(*MONTH, "request_id").join(inits, MONTH, "left_semi")
         # Admin records are written last: a run that has them is complete.
-        new = not sinks.exists(self.f.spark, f"{self.store}/admin")
-        if not new:
-            missing = missing.join(self.stored("admin"), [*MONTH, "request_id"], "left_anti")
-        if new or not missing.isEmpty():
-            self.save_snapshots(keep(missing))
+        if sinks.exists(self.f.spark, f"{self.store}/admin"):
+            held = self.stored("admin").select(*MONTH, "request_id").distinct()
+            old = held.join(wanted, [*MONTH, "request_id"], "left_anti").join(self.runs, MONTH, "left_semi")
+            outdated = keep(wanted.join(held, [*MONTH, "request_id"], "left_anti").unionByName(old).select(*MONTH).distinct())
+        else:
+            outdated = keep(self.runs.select(*MONTH))
+        if not outdated.isEmpty():
+            self.save_snapshots(outdated)
         return {kind: self.stored(kind) for kind in SNAPSHOTS}
 
     # events --------------------------------------------------------------

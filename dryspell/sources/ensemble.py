@@ -16,39 +16,51 @@ TILE_KEY = ["grid_id", "x_off", "y_off"]
 SERIES_KEY = ["grid_id", "stream", "init_date", "member"]
 
 
-def tile_lengths(fields: DataFrame) -> DataFrame:
+def messages(fields: DataFrame) -> DataFrame:
+    """Each distinct message with the number of its values (``n_vals``) instead of them.
+
+    Everything about which message counts can be told from this narrow table.
+    """
+    usable = fields.where("vals is not null").dropna(subset=TILE_KEY)
+    return usable.select(*FIELD_KEY, "field_id", "received_ts", F.size("vals").alias("n_vals")).distinct()
+
+
+def tile_lengths(messages: DataFrame) -> DataFrame:
     """Longest value array seen per tile; shorter messages of the tile are truncated.
 
     A grouped aggregate with map-side partial maxima, so a grid holding a large
     share of all messages still shuffles one row per tile and task.
     """
-    return fields.groupBy(*TILE_KEY).agg(F.max(F.size("vals")).alias("tile_len"))
+    return messages.groupBy(*TILE_KEY).agg(F.max("n_vals").alias("tile_len"))
 
 
 def mark_complete(fields: DataFrame) -> DataFrame:
     """Messages without their values, and whether they are as long as their tile's longest (``complete``)."""
     sizes = fields.withColumn("n_vals", F.size("vals")).drop("vals")
-    return sizes.join(tile_lengths(fields), TILE_KEY, "inner").withColumn("complete", F.col("n_vals") == F.col("tile_len"))
+    return sizes.join(tile_lengths(sizes), TILE_KEY, "inner").withColumn("complete", F.col("n_vals") == F.col("tile_len"))
 
 
-def truncated_keys(fields: DataFrame) -> DataFrame:
+def truncated_keys(messages: DataFrame) -> DataFrame:
     """Field keys of which no complete message arrived."""
-    longest = fields.groupBy(*FIELD_KEY).agg(F.max(F.size("vals")).alias("n_vals"))
-    return longest.join(tile_lengths(fields), TILE_KEY).where("n_vals < tile_len").select(*FIELD_KEY)
+    longest = messages.groupBy(*FIELD_KEY).agg(F.max("n_vals").alias("n_vals"))
+    return longest.join(tile_lengths(messages), TILE_KEY).where("n_vals < tile_len").select(*FIELD_KEY)
 
 
-def accepted_fields(fields: DataFrame) -> DataFrame:
+def accepted_fields(fields: DataFrame, truncated: DataFrame | None = None) -> DataFrame:
     """One accepted message per field key: latest ``received_ts``, then greatest ``field_id``.
 
     Truncated messages never win. Exact repeats collapse because they carry the
-    same ordering key.
+    same ordering key. `truncated` are the keys to leave out; they are looked for
+    in `fields` unless given.
     """
+    if truncated is None:
+        truncated = truncated_keys(messages(fields))
     fields = fields.where("vals is not null").dropna(subset=TILE_KEY)
     # The values move once, by series (grid, stream, init, member). This exchange serves
     # the choice of messages, and the per-series month windows downstream. Keys to leave
     # out come along as rows without values.
     rows = fields.withColumn("truncated", F.lit(False)).unionByName(
-        truncated_keys(fields).withColumn("truncated", F.lit(True)), allowMissingColumns=True
+        truncated.withColumn("truncated", F.lit(True)), allowMissingColumns=True
     )
     best = rows.repartition(*SERIES_KEY).groupBy(*FIELD_KEY).agg(
         F.max_by(

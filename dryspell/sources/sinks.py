@@ -6,16 +6,40 @@ restart and leave other months alone. Paths always come from the caller.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from dryspell import session
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Materialise a table that several products of one job read, cutting its lineage.
+
+    The rows are written once as Parquet under the shared folder
+    (``spark.checkpoint.dir``) and read back. A lost executor then costs a
+    re-read rather than a recompute of the upstream job, later plans start
+    from a small scan with real file sizes (so join planning sees the true
+    size), and no plan has to re-optimise the whole upstream graph.
+    """
+    spark = df.sparkSession
+    path = f"{session.shared_dir(spark)}/dryspell-stage/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite just the partitions present in ``df`` (dynamic mode).
+def write_partitions(df: DataFrame, path: str, partition_by: list[str], scope: DataFrame | None = None) -> None:
+    """Overwrite just the partitions present in ``df`` (dynamic mode), and those that `scope` lists.
 
-    Rows are brought together by partition to write few files; adaptive execution
-    splits a large partition over several tasks.
+    A partition of `scope` without rows is emptied: it gets a mark, a row with
+    nothing but its partition columns, which ``read_partitions`` leaves out. Rows are
+    brought together by partition to write few files; adaptive execution splits a
+    large partition over several tasks.
     """
+    if scope is not None:
+        df = df.unionByName(scope.select(*partition_by).distinct(), allowMissingColumns=True)
     (
         df.hint("rebalance", *map(F.col, partition_by))
         .write.mode("overwrite")
@@ -25,6 +49,12 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
+def read_partitions(spark: SparkSession, path: str, partition_by: list[str], schema: StructType | str | None = None) -> DataFrame:
+    """Rows that ``write_partitions`` stored, without the marks of emptied partitions."""
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    return rows.dropna("all", subset=[column for column in rows.columns if column not in partition_by])
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
     """Replace the whole table at `path` by ``df`` and return it as written."""
     rows = df.hint("rebalance", *map(F.col, partition_by))
