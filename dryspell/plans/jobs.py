@@ -22,7 +22,7 @@ from dryspell.operators import regional as R
 from dryspell.operators import spatial as S
 from dryspell.operators import zonal as Z
 from dryspell.plans import forecasts as FP
-from dryspell.plans.context import BASELINE, Forecasts, keep
+from dryspell.plans.context import BASELINE, Forecasts, SomeMonths, keep
 from dryspell.plans.runs import MONTH, Runs
 from dryspell.sources import boundaries as B
 from dryspell.sources import config as C
@@ -30,6 +30,7 @@ from dryspell.sources import ensemble as I
 from dryspell.sources import population as P
 from dryspell.sources import sinks
 from dryspell.schemas import INPUTS
+from dryspell.streaming import fields as SF
 from dryspell.functions import alerts as A
 from dryspell.functions import time as T
 from dryspell.functions.numeric import trunc_toward_zero
@@ -54,7 +55,7 @@ def ingest_ensemble_fields(spark: SparkSession, root: str) -> DataFrame:
     """
     f = _f(spark, root)
     base, key = f"{store_root(spark, root)}/tables", ["grid_id", "init_date"]
-    _written(f, "quarantine", I.rejected_fields(f.inputs.ensemble_fields), "reason")
+    _written(f, "quarantine", I.rejected_fields(f.inputs.ensemble_fields, f.messages), "reason")
     months = f.messages.select(*key).distinct()
     sinks.write_partitions(f.cells, f"{base}/cells", key, months)
     rows = sinks.read_partitions(spark, f"{base}/cells", key, f.cells.schema)
@@ -64,7 +65,7 @@ def ingest_ensemble_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_ensemble_fields(spark: SparkSession, root: str) -> DataFrame:
     f = _f(spark, root)
-    return _written(f, "quarantine", I.rejected_fields(f.inputs.ensemble_fields), "reason")
+    return _written(f, "quarantine", I.rejected_fields(f.inputs.ensemble_fields, f.messages), "reason")
 
 
 def ingest_population(spark: SparkSession, root: str) -> DataFrame:
@@ -235,20 +236,20 @@ def subset_region(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_ensemble(spark: SparkSession, root: str) -> DataFrame:
+    """What each run reads: its month's forecast, and 30 years of the same calendar month, inside the requested area."""
     f = _f(spark, root)
     area = request_area(spark, root)
     runs = f.runs.select("country", "run_month")
-    g = f.domains.select("grid_id", "country")
-    c = f.cells.join(g, "grid_id").where(F.col("grid_id") == F.concat(F.lit("E-"), F.col("country")))
-    c = c.where(F.col("forecast_month").between(1, 6))
-    j = c.join(runs, "country").join(area, "country")
-    in_time = ((F.col("stream") == "forecast") & (F.col("init_date") == F.col("run_month"))) | (
-        (F.col("stream") == "hindcast")
-        & (F.month("init_date") == F.month("run_month"))
-        & F.year("init_date").between(1991, 2020)
-    )
+    grids = f.domains.where(F.col("grid_id") == F.concat(F.lit("E-"), F.col("country")))
+    # Fields of other months, and values outside the area, are left out before values become rows.
+    wanted = SomeMonths(f, runs.withColumnRenamed("run_month", "init_date")).accepted.where(F.col("forecast_month").between(1, 6))
+    cells = I.explode_cells(I.crop_fields(wanted, I.index_ranges(grids, area)), grids)
+    cells = cells.join(grids.select("grid_id", "country"), "grid_id").withColumn("month", F.month("init_date"))
+    chosen = cells.join(runs.withColumn("month", F.month("run_month")), ["country", "month"]).join(area, "country")
+    past = (F.col("stream") == "hindcast") & F.year("init_date").between(1991, 2020)
+    in_time = past | ((F.col("stream") == "forecast") & (F.col("init_date") == F.col("run_month")))
     in_area = F.col("lon").between(F.col("west"), F.col("east")) & F.col("lat").between(F.col("south"), F.col("north"))
-    return j.where(in_time & in_area).select(
+    return chosen.where(in_time & in_area).select(
         "country", "run_month", "stream", "init_date", "member", "forecast_month", "x", "y", "tprate"
     )
 
@@ -710,23 +711,17 @@ def monthly_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ensemble_fields(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest field messages as a stream to the end of what has arrived; write the accepted fields.
+    """Ingest field messages as a stream to the end of what has arrived; return the accepted fields.
 
-    The checkpoint and the arrivals live in the store area, so a rerun resumes
-    after the last committed batch.
+    The checkpoint with the state per field lies in the store area, so a rerun
+    goes on after the last committed batch.
     """
-    from dryspell.streaming import fields as SF
-
-    f = _f(spark, root)
-    base = store_root(spark, root)
-    msgs = (
-        spark.readStream.schema(INPUTS["ensemble_fields"])
-        # A pattern matches a table of many files and a single file alike.
-        .parquet(f"{root.rstrip('/')}/[e]nsemble_fields.parquet")
-    )
-    q = SF.start(msgs, f"{base}/stream/arrivals", f"{base}/stream/checkpoint")
-    q.awaitTermination()
-    return _written(f, "accepted_fields", SF.resolve(spark.read.parquet(f"{base}/stream/arrivals")), "grid_id")
+    session.configure(spark)
+    base = f"{store_root(spark, root)}/stream"
+    # A pattern matches a table of many files and a single file alike.
+    messages = spark.readStream.schema(INPUTS["ensemble_fields"]).parquet(f"{root.rstrip('/')}/[e]nsemble_fields.parquet")
+    SF.start(messages, f"{base}/fields", f"{base}/checkpoint").awaitTermination()
+    return SF.accepted(spark, f"{base}/fields")
 
 
 def season_replay(spark: SparkSession, root: str) -> DataFrame:

@@ -17,12 +17,12 @@ SERIES_KEY = ["grid_id", "stream", "init_date", "member"]
 
 
 def messages(fields: DataFrame) -> DataFrame:
-    """Each distinct message with the number of its values (``n_vals``) instead of them.
+    """Each distinct message with the number of its values (``n_vals``) instead of them, and of its ``copies``.
 
     Everything about which message counts can be told from this narrow table.
     """
-    usable = fields.where("vals is not null").dropna(subset=TILE_KEY)
-    return usable.select(*FIELD_KEY, "field_id", "received_ts", F.size("vals").alias("n_vals")).distinct()
+    usable = fields.where("vals is not null").dropna(subset=TILE_KEY).withColumn("n_vals", F.size("vals"))
+    return usable.groupBy(*FIELD_KEY, "field_id", "received_ts", "n_vals").agg(F.count("*").alias("copies"))
 
 
 def tile_lengths(messages: DataFrame) -> DataFrame:
@@ -34,12 +34,6 @@ def tile_lengths(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*TILE_KEY).agg(F.max("n_vals").alias("tile_len"))
 
 
-def mark_complete(fields: DataFrame) -> DataFrame:
-    """Messages without their values, and whether they are as long as their tile's longest (``complete``)."""
-    sizes = fields.withColumn("n_vals", F.size("vals")).drop("vals")
-    return sizes.join(tile_lengths(sizes), TILE_KEY, "inner").withColumn("complete", F.col("n_vals") == F.col("tile_len"))
-
-
 def truncated_keys(messages: DataFrame) -> DataFrame:
     """Field keys of which no complete message arrived."""
     longest = messages.groupBy(*FIELD_KEY).agg(F.max("n_vals").alias("n_vals"))
@@ -78,16 +72,15 @@ def accepted_fields(fields: DataFrame, truncated: DataFrame | None = None) -> Da
     )
 
 
-def rejected_fields(fields: DataFrame) -> DataFrame:
+def rejected_fields(fields: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Every raw message that is not the accepted field of its key, with the reason.
 
     ``truncated`` beats ``repeat`` beats ``superseded``; extra copies of one
-    ``field_id`` are repeats and are counted.
+    ``field_id`` are repeats and are counted. `known` are the fields' ``messages``,
+    if there is a table of them.
     """
-    marked = mark_complete(fields)
-    copies = marked.groupBy(*FIELD_KEY, "field_id", "received_ts", "complete").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
+    found = messages(fields) if known is None else known
+    copies = found.join(tile_lengths(found), TILE_KEY).withColumn("complete", F.col("n_vals") == F.col("tile_len"))
     best = (
         copies.where("complete")
         .groupBy(*FIELD_KEY)
@@ -114,6 +107,31 @@ def rejected_fields(fields: DataFrame) -> DataFrame:
     )
 
 
+def index_ranges(domains: DataFrame, boxes: DataFrame) -> DataFrame:
+    """``grid_id, x_from, x_to, y_from, y_to``: the cells whose centres a country's box may hold, and their neighbours."""
+    found = domains.join(boxes, "country")
+    near = {
+        "x_from": F.floor((F.col("west") - F.col("lon0")) / F.col("dx")), "x_to": F.ceil((F.col("east") - F.col("lon0")) / F.col("dx")),
+        "y_from": F.floor((F.col("south") - F.col("lat0")) / F.col("dy")), "y_to": F.ceil((F.col("north") - F.col("lat0")) / F.col("dy")),
+    }
+    return found.select("grid_id", *(value.cast("int").alias(name) for name, value in near.items()))
+
+
+def crop_fields(accepted: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Fields without the tiles, and the rows of tiles, that lie outside their grid's range of cells.
+
+    The values are cut as arrays, before any of them becomes a row.
+    """
+    first = F.greatest(F.col("y_from") - F.col("y_off"), F.lit(0))
+    last = F.least(F.col("y_to") - F.col("y_off"), F.expr("(size(vals) - 1) div width").cast("int"))
+    tiles = accepted.join(F.broadcast(ranges), "grid_id").withColumns({"first": first, "last": last})
+    tiles = tiles.where("x_off <= x_to and x_off + width > x_from and first <= last")
+    return tiles.withColumns({
+        "vals": F.slice("vals", F.col("first") * F.col("width") + 1, (F.col("last") - F.col("first") + 1) * F.col("width")),
+        "y_off": F.col("y_off") + F.col("first"),
+    }).select(*accepted.columns)
+
+
 def explode_cells(accepted: DataFrame, domains: DataFrame) -> DataFrame:
     """One row per accepted field and grid cell, with coordinates; NaN becomes NULL.
 

@@ -1,43 +1,60 @@
 """Streaming ingest of ensemble field messages: the latest complete message per field key.
 
-The stream itself keeps no state. Each micro-batch adds its messages, without their
-values, to a table of arrivals under the batch id. A batch that is replayed after a
-restart overwrites its own partition, so nothing is lost or counted twice. Which length
-is complete is known only once a tile's longest message has arrived, and late messages
-may replace older ones at any time, so the accepted fields are chosen from all arrivals.
+Spark keeps a small state per field key: its best message so far and the ids of all
+its messages. Each micro-batch hands on the keys that it changed, which are merged
+into the grids and months of the table that they belong to. The state of a key is
+whole, so a batch that is repeated after a restart writes the same rows again.
+
+No watermark drops late messages. Keep the state in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``) if it outgrows memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dryspell.sources.ensemble import FIELD_KEY, TILE_KEY
+from dryspell.operators.history import upsert
+from dryspell.sources import sinks
+from dryspell.sources.ensemble import FIELD_KEY, TILE_KEY, tile_lengths
+
+PART = ["grid_id", "init_date"]
+FIELDS = (
+    "grid_id string, x_off int, y_off int, stream string, init_date date, member int, forecast_month int, "
+    "n_vals int, received_ts timestamp, field_id long, n_messages long, batch long"
+)
+
 
+def field_states(messages: DataFrame) -> DataFrame:
+    """Per field key, the longest and then latest message, and the number of distinct messages (``n_messages``)."""
+    best = F.max(F.struct(F.size("vals").alias("n_vals"), "received_ts", "field_id")).alias("best")
+    states = messages.groupBy(*FIELD_KEY).agg(best, F.collect_set("field_id").alias("seen"))
+    return states.select(*FIELD_KEY, "best.*", F.size("seen").cast("long").alias("n_messages"))
 
-def start(messages: DataFrame, arrivals: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run the stream, writing each batch's messages to the table `arrivals`."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(arrivals)
+def start(messages: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Run the stream, merging the fields that each batch changes into `table`."""
 
-    narrow = messages.select(*FIELD_KEY, F.size("vals").alias("n_vals"), "field_id", "received_ts")
-    writer = narrow.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark, changed = batch.sparkSession, sinks.keep(batch.withColumn("batch", F.lit(batch_id).cast("long")))
+        if sinks.exists(spark, table):
+            parts = F.broadcast(changed.select(*PART).distinct())
+            # Written apart first: a part can't be replaced while it is read.
+            changed = sinks.keep(upsert(stored(spark, table).join(parts, PART, "left_semi"), changed, FIELD_KEY, ["batch"]))
+        sinks.write_partitions(changed, table, PART)
+
+    writer = field_states(messages).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def resolve(arrivals: DataFrame) -> DataFrame:
-    """The accepted field per key, and the number of distinct messages that arrived for it (``n_messages``).
+def stored(spark: SparkSession, table: str) -> DataFrame:
+    return sinks.read_partitions(spark, table, PART, FIELDS)
+
 
-    Messages shorter than their tile's longest count, but are never accepted.
-    """
-    # Repeats collapse first, so that one row per message remains.
-    seen = arrivals.groupBy(*FIELD_KEY, "field_id").agg(F.max(F.struct("n_vals", "received_ts")).alias("m")).select(*FIELD_KEY, "field_id", "m.*")
-    longest = arrivals.groupBy(*TILE_KEY).agg(F.max("n_vals").alias("tile_len"))
-    complete = F.col("n_vals") == F.col("tile_len")
-    best = F.max(F.when(complete, F.struct("received_ts", "field_id"))).alias("best")
-    per_key = seen.join(longest, TILE_KEY).groupBy(*FIELD_KEY).agg(best, F.count("*").alias("n_messages"))
-    return per_key.where("best is not null").select(*FIELD_KEY, "best.field_id", "best.received_ts", "n_messages")
+def accepted(spark: SparkSession, table: str) -> DataFrame:
+    """The accepted field per key. A best message shorter than its tile's longest is truncated, and left out."""
+    fields = stored(spark, table)
+    complete = fields.join(tile_lengths(fields), TILE_KEY).where("n_vals = tile_len")
+    return complete.select(*FIELD_KEY, "field_id", "received_ts", "n_messages")

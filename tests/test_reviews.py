@@ -68,8 +68,8 @@ def test_stream_resumes_with_late_repeated_and_truncated_messages(spark, tmp_pat
 
     def run():
         messages = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
-        SF.start(messages, str(tmp_path / "arrivals"), str(tmp_path / "checkpoint")).awaitTermination()
-        found = SF.resolve(spark.read.parquet(str(tmp_path / "arrivals"))).collect()
+        SF.start(messages, str(tmp_path / "fields"), str(tmp_path / "checkpoint")).awaitTermination()
+        found = SF.accepted(spark, str(tmp_path / "fields")).collect()
         return {(r.member, r.field_id, r.n_messages) for r in found}
 
     file([(1, 0, [1.0], 5), (1, 0, [1.0], 5), (2, 1, [1.0], 5)])

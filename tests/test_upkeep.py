@@ -14,7 +14,9 @@ from dryspell.plans import jobs, updates
 from dryspell.plans.context import Forecasts
 from dryspell.schemas import INPUTS
 from dryspell.session import configure
+from dryspell.sources import ensemble as I
 from dryspell.sources import sinks
+from dryspell.streaming import fields as SF
 
 MAY = dt.date(2024, 5, 1)
 
@@ -100,3 +102,35 @@ def test_months_that_a_rerun_leaves_empty_are_cleared(spark, tmp_path):
     runs = spark.createDataFrame([("A", 1), ("A", 2)], "country string, month int")
     sinks.write_partitions(old.where("country = 'A' and month = 2").withColumn("body", F.lit("y")), path, key, runs)
     assert sorted((r.country, r.month, r.body) for r in sinks.read_partitions(spark, path, key).collect()) == [("A", 2, "y"), ("B", 1, "x")]
+
+
+def test_stream_merges_what_a_batch_changes(spark, tmp_path):
+    configure(spark)
+    arrivals, table, checkpoint = (str(tmp_path / name) for name in ("in", "table", "checkpoint"))
+
+    def arrive(*messages):
+        """Made-up messages: (field_id, grid, member, number of values, day of arrival)."""
+        rows = [(i, grid, "forecast", MAY, member, 1, 0, 0, 2, [1.0] * n, dt.datetime(2024, 5, day)) for i, grid, member, n, day in messages]
+        spark.createDataFrame(rows, INPUTS["ensemble_fields"]).coalesce(1).write.mode("append").parquet(arrivals)
+        stream = spark.readStream.schema(INPUTS["ensemble_fields"]).parquet(arrivals)
+        SF.start(stream, table, checkpoint).awaitTermination()
+        return sorted((r.grid_id, r.member, r.field_id, r.n_messages) for r in SF.accepted(spark, table).collect())
+
+    first = arrive((1, "E-A", 0, 4, 6), (1, "E-A", 0, 4, 6), (2, "E-A", 1, 2, 6), (3, "E-B", 0, 4, 6))
+    assert first == [("E-A", 0, 1, 1), ("E-B", 0, 3, 1)]
+    untouched = sorted(os.listdir(f"{table}/grid_id=E-B/init_date=2024-05-01"))
+    # Each call goes on from the checkpoint, as after a restart. The older message counts, but doesn't win.
+    second = arrive((4, "E-A", 0, 4, 9), (5, "E-A", 0, 4, 5), (6, "E-A", 1, 4, 7), (1, "E-A", 0, 4, 6))
+    assert second == [("E-A", 0, 4, 3), ("E-A", 1, 6, 2), ("E-B", 0, 3, 1)]
+    assert sorted(os.listdir(f"{table}/grid_id=E-B/init_date=2024-05-01")) == untouched
+
+
+def test_fields_are_cropped_to_the_cells_of_a_box(spark):
+    domains = spark.createDataFrame([("E-A", "A", "ensemble", 10.0, -5.0, 1.0, 1.0, 6, 5, None)], INPUTS["domains"])
+    tile = lambda x: ("E-A", x, 0, "forecast", MAY, 0, 1, 3, [float(100 * x + i) for i in range(15)])
+    accepted = spark.createDataFrame([tile(0), tile(3)], "grid_id string, x_off int, y_off int, stream string, init_date date, member int, forecast_month int, width int, vals array<double>")
+    box = spark.createDataFrame([("A", 9.0, -3.0, 11.0, -2.0)], "country string, west double, south double, east double, north double")
+    inside = F.col("lon").between(9, 11) & F.col("lat").between(-3, -2)
+    cropped = I.explode_cells(I.crop_fields(accepted, I.index_ranges(domains, box)), domains)
+    assert rows(cropped.where(inside)) == rows(I.explode_cells(accepted, domains).where(inside))
+    assert cropped.count() == 6
