@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 FIELD_KEY = ["grid_id", "x_off", "y_off", "stream", "init_date", "member", "forecast_month"]
 TILE_KEY = ["grid_id", "x_off", "y_off"]
