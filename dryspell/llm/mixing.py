@@ -53,6 +53,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repea
     return found.select("source", "source_size", "docs", target.alias("target"))
 
 
+def _place(doc_id: Column, seed: int) -> Column:
+    return F.pmod(F.xxhash64(doc_id, F.lit(seed)), F.lit(1 << 52))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: int = 3, seed: int = 7) -> DataFrame:
     """How often the mix takes each document.
 
@@ -64,12 +68,18 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats:
     a queue depends on doc_id and `seed` only, so reruns agree; rows that share a
     doc_id are queued by size.
     """
+    return _served(docs, weights, repeats, seed).select(
+        "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
+    )
+
+
+def _served(docs: DataFrame, weights: tuple[int, ...], repeats: int, seed: int) -> DataFrame:
+    """``mix_sources`` with each document's source and place in the queue."""
     sizes = keep(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), n_words(F.col("text")).alias("size")))
     targets = keep(source_targets(sizes, weights, repeats))
 
-    place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52))
     queued = sizes.withColumnRenamed("source", "own").join(targets, F.col("own").eqNullSafe(F.col("source"))).drop("own")
-    queued = queued.withColumn("place", place).withColumn(
+    queued = queued.withColumn("place", _place(F.col("doc_id"), seed)).withColumn(
         "stretch", F.floor(F.col("place") / F.lit(float(1 << 52)) * F.ceil(F.col("docs") / STRETCH))
     )
     key = ["source", "stretch"]
@@ -79,7 +89,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats:
     inside = Window.partitionBy(*key).orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     reached = F.col("ahead") + F.sum("size").over(inside)
     queued = queued.join(totals, F.col("source").eqNullSafe(F.col("of")) & (F.col("stretch") == F.col("part")))
-    queued = keep(queued.select("doc_id", "size", "source_size", "target", "place", reached.alias("reached")))
+    queued = keep(queued.select("source", "doc_id", "size", "source_size", "target", "place", reached.alias("reached")))
 
     def finish(turn: Column) -> Column:
         return (F.col("reached") + turn * F.col("source_size")) / F.col("target")
@@ -105,16 +115,24 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats:
 
     copies = sum((taken(turn) for turn in range(1, repeats)), taken(0))
     copies = F.when((F.col("size") > 0) & (F.col("target") > 0), copies).otherwise(0)
-    return queued.select("doc_id", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+    return queued.select("source", "place", "doc_id", "size", "source_size", "target", copies.alias("copies"))
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: int = 3, seed: int = 7) -> DataFrame:
     """The mix itself: the documents that it takes, each as often as it takes them.
 
-    Rows that share a doc_id are taken as often as the first of them in the queue.
-    One without a doc_id is queued by a hash of its text.
+    A queue is served from its front, so the last document served in each turn tells
+    for every other whether it is taken. Texts thus meet a row per source and stay
+    where they are. One without a doc_id is queued by a hash of its text. Rows that
+    agree in source, doc_id and size are taken equally often.
     """
     named = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    plan = mix_sources(docs.withColumn("doc_id", named)).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    rows = docs.select(F.struct("*").alias("doc"), named.alias("named")).join(plan, F.col("named") == F.col("doc_id"))
-    return rows.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+    queue = F.struct("place", "doc_id", "size")
+    served = _served(docs.select(named.alias("doc_id"), "text", "source"), weights, repeats, seed)
+    turns = [F.max(F.when(F.col("copies") > turn, queue)).alias(f"last_{turn}") for turn in range(repeats)]
+    last = keep(served.groupBy("source").agg(*turns))
+
+    rows = docs.select(F.struct("*").alias("doc"), named.alias("doc_id"), F.col("source").cast("string").alias("own"), n_words(F.col("text")).alias("size"))
+    rows = rows.where("size > 0").withColumn("place", _place(F.col("doc_id"), seed)).join(last, F.col("own").eqNullSafe(F.col("source")))
+    taken = F.filter(F.array(*(F.col(f"last_{turn}") for turn in range(repeats))), lambda end: queue <= end)
+    return rows.select("doc", F.explode(taken)).select("doc.*")
