@@ -113,10 +113,14 @@ class Snapshot:
     bucket: Callable[[], Column]
 
 
-def snapshot(docs: DataFrame, digests: DataFrame | None = None) -> Snapshot:
-    """Write the exact table and the filters of ``docs (doc_id, text)``."""
+def snapshot(docs: DataFrame, digests: DataFrame | None = None, batch: int = 0) -> Snapshot:
+    """Write the exact table and the filters of ``docs (doc_id, text)``.
+
+    `batch` is the number of documents that one batch is expected to bring. A small
+    snapshot gets as many filters as a large batch needs to be screened in parts.
+    """
     groups = keep(_groups(digests if digests is not None else _digests(docs)))
-    buckets = groups.count() // BUCKET + 1
+    buckets = max(groups.count(), batch) // BUCKET + 1
 
     def bucket() -> Column:
         return F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int")
@@ -165,9 +169,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     digests = keep(_digests(docs).distinct())
-    low, high = digests.agg(F.min("doc_id"), F.max("doc_id")).first()
+    low, high, rows = digests.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     old = F.col("doc_id") < F.lit(((low or 0) + (high or 0)) // 2)
-    known = snapshot(docs.where(old), digests.where(old))
+    known = snapshot(docs.where(old), digests.where(old), rows)
     groups = exact_duplicates(docs.where(~old), known, digests.where(~old))
     return digests.join(groups, "digest").select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
