@@ -100,13 +100,14 @@ def _deal(size: int, blocks: int) -> Callable:
         block = (cols >> np.uint64(32)).astype(np.int64)
         order = np.argsort(block.astype(np.uint16) if blocks < 65536 else block, kind="stable")
         cols, owner, block = cols[order].astype(np.uint32), owner[order], block[order]
-        edges, other = np.searchsorted(block, np.arange(blocks + 1)), np.searchsorted(shared >> np.uint64(32), np.arange(blocks + 1))
-        for b in range(blocks):
-            own, also = slice(edges[b], edges[b + 1]), slice(other[b], other[b + 1])
-            if own.start < own.stop or also.start < also.stop:
-                who, count = np.unique(owner[own], return_counts=True)
-                share = (who.astype(np.uint32), count.astype(np.uint32), cols[own], shared[also].astype(np.uint32), (times[also] + 1).astype(np.uint32))
-                rows.append((b, number, *(x.tobytes() for x in share)))
+        other = (shared >> np.uint64(32)).astype(np.int64)
+        there = np.union1d(block, other)
+        bounds = [np.searchsorted(x, there, side) for x in (block, other) for side in ("left", "right")]
+        for b, *ends in zip(there.tolist(), *bounds):
+            own, also = slice(*ends[:2]), slice(*ends[2:])
+            who, count = np.unique(owner[own], return_counts=True)
+            share = (who.astype(np.uint32), count.astype(np.uint32), cols[own], shared[also].astype(np.uint32), (times[also] + 1).astype(np.uint32))
+            rows.append((b, number, *(x.tobytes() for x in share)))
         return _batch(rows, _DEALT[0])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
