@@ -89,7 +89,7 @@ def learn_profiles(docs: DataFrame, sample: int = SAMPLE) -> dict[str, list[int]
     Of each language about `sample` documents are read, chosen by a hash of their
     ids, or all if it has no more: a rare language is learned as well in a large table.
     """
-    known = docs.where("text is not null and lang is not null")
+    known = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     shares = known.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
     chosen = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
     counts = chosen.select("lang", "text").mapInArrow(_counts, "lang string, gram long, n long")

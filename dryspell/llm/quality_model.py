@@ -151,7 +151,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> M
     """
     chosen = labels.where("quality in (0, 1)").select(F.col("doc_id").cast("long").alias("labelled"), F.col("quality").cast("int"))
     chosen = chosen.orderBy(F.xxhash64("labelled"), "labelled", "quality").limit(sample)
-    texts = docs.join(F.broadcast(chosen), F.col("doc_id").cast("long") == F.col("labelled")).select("labelled", "quality", "text")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id").cast("long") == F.col("labelled")).select("labelled", "quality", "text")
     rows = texts.select(F.struct("labelled", "quality").alias("quality"), "text").mapInArrow(_measured, "quality struct<labelled: long, quality: int>, passages binary").collect()
     if not rows:
         return None
