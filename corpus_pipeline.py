@@ -21,19 +21,19 @@ from dryspell.plans.context import keep
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """`docs` with a number of its own for each row, as a doc_id may be null or shared. Written, so that the numbers stay."""
-    return keep(docs.withColumn("row", F.monotonically_increasing_id()))
+    return keep(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
 
 
 def _as_documents(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("row").alias("doc_id"), "text")
+    return rows.select(F.col("row").alias("doc_id"), "doc.text")
 
 
 def _chosen(rows: DataFrame, groups: DataFrame, group: str, best: Column) -> DataFrame:
     """The row of each group for which `best`, a struct that ends with the row's number, was chosen."""
-    ids = rows.select(F.col("doc_id").cast("long"), "row")
+    ids = rows.select(F.col("doc.doc_id").cast("long").alias("doc_id"), "row")
     members = groups.select(F.col("doc_id").alias("row"), F.col(group).alias("group")).join(ids, "row")
     wanted = members.groupBy("group").agg(best.alias("best")).select(F.col("best.row").alias("wanted"))
-    return rows.join(wanted, F.col("row") == F.col("wanted"), "left_semi").drop("row")
+    return rows.join(wanted, F.col("row") == F.col("wanted"), "left_semi").select("doc.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
