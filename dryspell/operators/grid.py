@@ -120,6 +120,16 @@ def probability_layers(cells: DataFrame, cv: DataFrame, thresholds: DataFrame) -
     )
 
 
+def outside_outlines(fine_values: DataFrame, fine: DataFrame, outline_centre: DataFrame) -> DataFrame:
+    """The whole fine grid, uncropped, with 0 in cells whose centre lies inside the country's outline."""
+    inside = outline_centre.select("country", F.col("i").alias("xf"), F.col("j").alias("yf"), F.lit(True).alias("inside"))
+    cells = fine_values.join(fine.select("grid_id", "country"), "grid_id").join(inside, ["country", "xf", "yf"], "left")
+    return cells.select(
+        "country", "init_date", (F.col("forecast_month") - 1).alias("lead_time"), "xf", "yf",
+        F.when(F.col("inside"), F.lit(0.0)).otherwise(F.col("probability")).alias("probability"),
+    )
+
+
 def coarse_cumulative_extent(cv: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Per coarse cell, lead and scenario: extent of inside fine cells united over leads 0..L.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from dryspell.functions.time import iso_seconds
+from dryspell.sources import sinks
 
 
 def record_id(code: F.Column, run_ts: F.Column, lead_time: F.Column) -> F.Column:
@@ -28,6 +29,22 @@ def upsert(old: DataFrame, new: DataFrame, keys: list[str], order: list[str]) ->
     return best.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
+def merge_stored(changed: DataFrame, path: str, partition_by: list[str], keys: list[str], order: list[str]) -> None:
+    """Merge `changed` into the keyed table at `path`, as ``upsert`` does; `keys` include the partition columns.
+
+    Only partitions that `changed` has rows of are read and replaced, and merging the
+    same rows again changes nothing.
+    """
+    spark, changed = changed.sparkSession, sinks.keep(changed)
+    old = changed.limit(0)
+    if sinks.exists(spark, path):
+        # A row per partition: few enough to send to the stored files, of which the others are not opened.
+        parts = F.broadcast(changed.select(*partition_by).distinct())
+        old = sinks.read_partitions(spark, path, partition_by, changed.schema).join(parts, partition_by, "left_semi")
+    # Written apart first: a partition can't be replaced while it is read.
+    sinks.write_partitions(sinks.keep(upsert(old, changed, keys, order)), path, partition_by)
+
+
 def filter_history(
     records: DataFrame,
     country: str | None = None,

@@ -112,6 +112,33 @@ def zonal_stats(values: DataFrame, windows: DataFrame, thresholds: DataFrame, ke
     )
 
 
+def threshold_curves(values: DataFrame, windows: DataFrame, key: list[str]) -> DataFrame:
+    """Per zone and lead, how many cells exceed any threshold: ``curve`` and the size of the zone's window.
+
+    `curve` lists the zone's distinct probabilities, ascending, each with the number of
+    cells at or above it. It answers every threshold, so that further ones cost a
+    look-up per zone instead of a pass over its cells.
+    """
+    group = ["country", *key, "init_date", "forecast_month"]
+    above = Window.partitionBy(*group).orderBy(F.desc_nulls_last("val")).rowsBetween(Window.unboundedPreceding, 0)
+    step = F.when(F.col("val").isNotNull(), F.struct("val", F.sum("w").over(above).cast("bigint").alias("cells")))
+    curves = values.select(*group, step.alias("step")).groupBy(*group).agg(F.sort_array(F.collect_list("step")).alias("curve"))
+    return curves.join(windows.select("country", *key, "window_cells"), ["country", *key])
+
+
+def curve_triggers(curves: DataFrame, thresholds: DataFrame, key: list[str]) -> DataFrame:
+    """Area share above ``p_admin`` and trigger of each zone, lead and scenario, read from ``threshold_curves``."""
+    thr = thresholds.select("country", "init_date", "scenario", "p_admin", "area_min")
+    both = curves.join(thr, ["country", "init_date"])
+    first = F.get(F.filter("curve", lambda step: step["val"] > F.col("p_admin")), F.lit(0))
+    n_above = F.coalesce(first["cells"], F.lit(0))
+    share = n_above / F.col("window_cells")
+    return both.select(
+        "country", *key, "init_date", (F.col("forecast_month") - 1).alias("lead_time"), "scenario", n_above.alias("n_above"),
+        share.alias("share"), F.when(share > F.col("area_min"), 1).otherwise(0).alias("triggered"),
+    )
+
+
 def sorted_probs(values: DataFrame, key: list[str]) -> DataFrame:
     """The zone's fine probabilities as one ascending array (NULLs first)."""
     group = ["country", *key, "init_date", "forecast_month"]

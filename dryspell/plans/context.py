@@ -250,6 +250,10 @@ class Forecasts:
         st = Z.zonal_stats(self.admin_values, self.admin_windows, self.baseline, ["pcode"])
         return self.shared("admin_stats_baseline", FORECAST, lambda: st.join(self.zones.select("pcode", "adm_level"), "pcode"))
 
+    @cached_property
+    def admin_curves(self) -> DataFrame:
+        return self.monthly("admin_curves", lambda job: Z.threshold_curves(job.admin_values, job.admin_windows, ["pcode"]))
+
     # regions -------------------------------------------------------------
     @cached_property
     def region_zones(self) -> DataFrame:

@@ -308,8 +308,12 @@ def cover_touched(spark: SparkSession, root: str) -> DataFrame:
     return _cover_out(_f(spark, root).zone_touched)
 
 
-def clip_raster(spark: SparkSession, root: str) -> DataFrame:
-    return probability_layers(spark, root).drop("extent")
+def clip_raster(spark: SparkSession, root: str, invert: bool = False) -> DataFrame:
+    """Probabilities inside each country's outline, cropped to it; with `invert`, those outside, uncropped."""
+    if not invert:
+        return probability_layers(spark, root).drop("extent")
+    f = _f(spark, root)
+    return G.outside_outlines(G.upsample_nearest(f.probability, f.domains, f.factor), f.fine, f.outline_centre)
 
 
 def probability_layers(spark: SparkSession, root: str) -> DataFrame:
@@ -434,7 +438,8 @@ def scenario_sweep(spark: SparkSession, root: str) -> DataFrame:
     )
     thr = f.thresholds(over)
     keys = FP.admin_forecast(f, with_population=False).select("adm_level", "pcode", "init_date", "lead_time").distinct()
-    st = f.admin_stats(thr).join(keys, ["adm_level", "pcode", "init_date", "lead_time"])
+    st = Z.curve_triggers(f.admin_curves, thr, ["pcode"]).join(f.zones.select("pcode", "adm_level"), "pcode")
+    st = st.join(keys, ["adm_level", "pcode", "init_date", "lead_time"])
     return st.groupBy("scenario", "country", "init_date", "lead_time", "adm_level").agg(
         F.count(F.lit(1)).alias("n_units"), F.count_if(F.col("triggered") == 1).alias("n_triggered")
     )
@@ -478,7 +483,10 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_units(spark: SparkSession, root: str) -> DataFrame:
-    """Apply every forecast request in write order, the last write per key winning."""
+    """Merge every forecast request into the stored units in write order, the last write per key winning.
+
+    Units that only earlier requests produced stay, also those of earlier calls.
+    """
     f = _f(spark, root)
     req = f.inputs.run_requests.dropDuplicates(["request_id"]).where(C.has_stage(F.col("stages"), "forecast"))
     req = req.withColumn("run_month", T.parse_month(F.col("run_month")))
@@ -498,9 +506,9 @@ def upsert_units(spark: SparkSession, root: str) -> DataFrame:
         "requested_ts", "request_id", "triggered", "likelihood",
     )
     keys = ["country", "run_month", "adm_level", "pcode", "lead_time"]
-    empty = rows.limit(0)
-    merged = H.upsert(empty, rows, keys, ["requested_ts", "request_id"])
-    return merged.select(*keys, "request_id", "triggered", "likelihood")
+    path = f"{store_root(spark, root)}/units"
+    H.merge_stored(rows, path, MONTH, keys, ["requested_ts", "request_id"])
+    return sinks.read_partitions(spark, path, MONTH, rows.schema).select(*keys, "request_id", "triggered", "likelihood")
 
 
 def filter_units(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dryspell.operators.history import upsert
+from dryspell.operators.history import merge_stored
 from dryspell.sources import sinks
 from dryspell.sources.ensemble import FIELD_KEY, TILE_KEY, tile_lengths
 
@@ -37,12 +37,7 @@ def start(messages: DataFrame, table: str, checkpoint: str, available_now: bool
     """Run the stream, merging the fields that each batch changes into `table`."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark, changed = batch.sparkSession, sinks.keep(batch.withColumn("batch", F.lit(batch_id).cast("long")))
-        if sinks.exists(spark, table):
-            parts = F.broadcast(changed.select(*PART).distinct())
-            # Written apart first: a part can't be replaced while it is read.
-            changed = sinks.keep(upsert(stored(spark, table).join(parts, PART, "left_semi"), changed, FIELD_KEY, ["batch"]))
-        sinks.write_partitions(changed, table, PART)
+        merge_stored(batch.withColumn("batch", F.lit(batch_id).cast("long")), table, PART, FIELD_KEY, ["batch"])
 
     writer = field_states(messages).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

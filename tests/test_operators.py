@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -311,3 +312,30 @@ def test_weighted_median_even_and_odd(spark):
     )
     got = {r.z: r.median for r in Z.weighted_median(df, ["z"]).collect()}
     assert got["a"] == 0.6 and got["b"] == pytest.approx(0.575) and "c" not in got
+
+
+def test_threshold_curves_answer_any_threshold(spark):
+    draw, day = np.random.default_rng(4), dt.date(2024, 3, 1)
+    cells = [("C", f"Z{i % 5}", day, 1 + i % 2, None if i % 11 == 0 else float(draw.integers(0, 8)) / 8, int(draw.integers(1, 4))) for i in range(200)]
+    cells.append(("C", "Z9", day, 1, None, 3))
+    values = spark.createDataFrame(cells, "country string, pcode string, init_date date, forecast_month int, val double, w long")
+    values = values.groupBy("country", "pcode", "init_date", "forecast_month", "val").agg(F.sum("w").alias("w"))
+    size = defaultdict(int)
+    for _, zone, _, month, _, w in cells:
+        size[zone] += w
+    windows = spark.createDataFrame([("C", zone, n) for zone, n in size.items()], "country string, pcode string, window_cells long")
+    limits = [-1.0, 0.0, 0.125, 0.3, 0.875, 2.0]
+    thresholds = spark.createDataFrame([("C", day, str(p), p, 0.2) for p in limits], "country string, init_date date, scenario string, p_admin double, area_min double")
+    found = Z.curve_triggers(Z.threshold_curves(values, windows, ["pcode"]), thresholds, ["pcode"]).collect()
+    assert len(found) == 11 * len(limits)
+    for r in found:
+        above = sum(w for _, zone, _, month, p, w in cells if (zone, month - 1) == (r.pcode, r.lead_time) and p is not None and p > float(r.scenario))
+        assert (r.n_above, r.triggered) == (above, int(above / size[r.pcode] > 0.2))
+
+
+def test_inverted_clip_keeps_the_outside(spark):
+    day = dt.date(2024, 3, 1)
+    values = spark.createDataFrame([("E-C", day, 2, x, 0, p) for x, p in enumerate([0.1, 0.2, None, 0.4])], "grid_id string, init_date date, forecast_month int, xf int, yf int, probability double")
+    fine = spark.createDataFrame([("E-C", "C")], "grid_id string, country string")
+    inside = spark.createDataFrame([("C", 1, 0)], "country string, i int, j int")
+    assert {r.xf: (r.lead_time, r.probability) for r in G.outside_outlines(values, fine, inside).collect()} == {0: (1, 0.1), 1: (1, 0.0), 2: (1, None), 3: (1, 0.4)}

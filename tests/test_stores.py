@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from dryspell import session
+from dryspell.operators import history as H
 from dryspell.plans.context import Forecasts
 from dryspell.schemas import INPUTS
 from dryspell.sources import ensemble as I
@@ -83,3 +84,23 @@ def test_rerun_replaces_its_own_months(spark, tmp_path):
     sinks.write_partitions(months, path, ["month"])
     sinks.write_partitions(months.where("month = 1 and id = 1").withColumn("run", F.lit("second")), path, ["month"])
     assert sorted(map(tuple, spark.read.parquet(path).select("month", "run", "id").collect())) == [(0, "first", 0), (0, "first", 2), (1, "second", 1)]
+
+
+def test_units_are_merged_into_their_own_months(spark, tmp_path):
+    session.configure(spark)
+    path, schema = str(tmp_path / "units"), "month int, unit string, at int, state string"
+
+    def merge(*rows):
+        H.merge_stored(spark.createDataFrame(rows, schema), path, ["month"], ["month", "unit"], ["at"])
+        return sorted(map(tuple, sinks.read_partitions(spark, path, ["month"], schema).select("month", "unit", "at", "state").collect()))
+
+    def files(month):
+        return sorted(p.name for p in (tmp_path / "units" / f"month={month}").glob("*.parquet"))
+
+    first = merge((1, "a", 1, "old"), (1, "a", 2, "new"), (1, "b", 1, "only here"), (2, "a", 1, "other month"))
+    assert first == [(1, "a", 2, "new"), (1, "b", 1, "only here"), (2, "a", 1, "other month")]
+    untouched = files(2)
+    late = merge((1, "a", 3, "newest"), (1, "b", 0, "late and older"), (1, "c", 3, "added"))
+    assert late == [(1, "a", 3, "newest"), (1, "b", 1, "only here"), (1, "c", 3, "added"), (2, "a", 1, "other month")]
+    assert files(2) == untouched
+    assert merge((1, "a", 3, "newest")) == late
