@@ -122,8 +122,10 @@ def test_rules_reject_few_good_documents(spark):
 def test_licence_notices_are_told_from_talk_of_licences(spark):
     rows = [(1, "Some text.\nReleased under the MIT License.\nMore.", "en", "a"), (2, "The driver lost a license under the bridge.", "en", "a")]
     rows += [(3, None, None, None), (4, "Licensed under the Apache License, Version 2.0.", "en", "a"), (5, "", None, None)]
-    found = sorted((r.doc_id, r.line, r.family) for r in licenses.find_licenses(table(spark, rows)).collect())
-    assert found == [(1, 1, "mit"), (4, 0, "apache")]
+    # Two documents without ids hold a notice each.
+    rows += [(None, "Released under the MIT License.", None, None), (None, "Licensed under the Apache License, Version 2.0.", None, None)]
+    found = sorted((r.doc_id or 0, r.line, r.family) for r in licenses.find_licenses(table(spark, rows)).collect())
+    assert found == [(0, 0, "apache"), (0, 0, "mit"), (1, 1, "mit"), (4, 0, "apache")]
 
 
 def test_wrapped_licence_notices_are_found_at_their_first_line(spark):
