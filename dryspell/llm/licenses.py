@@ -68,7 +68,7 @@ OTHER = [
 UNKNOWN = "unknown"
 
 NEGATIVES = 5000
-"""Lines of the corpus that stand for `unknown` in training, about."""
+"""What all lines of the corpus weigh together as `unknown` in training, in lines."""
 
 SHARE = 0.6
 """Share of a template's word pairs that a paragraph must hold."""
@@ -98,11 +98,25 @@ def _templates(spark: SparkSession) -> DataFrame:
     return found.withColumn("size", F.size("pairs"))
 
 
+def _seen(docs: DataFrame, notices: list[list[str]]) -> DataFrame:
+    """All lines that hold less than half of any notice: ``id, held, pairs, count``.
+
+    Lines with the same word pairs of the notices are one row, as they are alike to the
+    classifier. About a third of the lines are `held` out.
+    """
+    vocabulary = sorted({pair for pairs in notices for pair in pairs})
+    pairs = F.array_sort(F.array_distinct(F.filter(_pairs(F.col("body")), lambda pair: pair.isin(vocabulary))))
+    lines = _lines(docs).select((F.pmod(F.xxhash64("doc_id", "line"), F.lit(3)) == 0).alias("held"), pairs.alias("pairs"))
+    like = F.exists(F.array(*(F.array(*map(F.lit, pairs)) for pairs in notices)), lambda n: F.size(F.array_intersect(n, "pairs")) * 2 >= F.size(n))
+    return lines.groupBy("held", "pairs").agg(F.count("*").alias("count")).where(~like).withColumn("id", F.monotonically_increasing_id())
+
+
 def train(docs: DataFrame) -> tuple[DataFrame, list[str], list[float], float]:
     """Weights per word pair, the classes, their intercepts, and the least probability of a prediction.
 
-    Besides the templates, whole and in halves, training sees about `NEGATIVES`
-    lines of the corpus, chosen by a hash, that hold less than half of any template.
+    Besides the templates, whole and in halves, training sees every line of the corpus
+    that holds less than half of any template. Together they weigh as much as
+    `NEGATIVES` lines, so that templates count for the same in a corpus of any size.
     """
     spark = docs.sparkSession
     templates = _templates(spark)
@@ -113,24 +127,22 @@ def train(docs: DataFrame) -> tuple[DataFrame, list[str], list[float], float]:
     known = templates.select("family", F.explode(parts).alias("pairs"))
     other = spark.createDataFrame([(x,) for x in OTHER], "body string").select(F.lit(UNKNOWN).alias("family"), _pairs(F.col("body")).alias("pairs"))
 
-    rows = max(docs.count(), 1)
-    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < min(1.0, NEGATIVES / 5 / rows) * (1 << 30))
-    lines = _lines(some).select("doc_id", "line", _pairs(F.col("body")).alias("pairs"))
-    like = F.exists(F.array(*(F.array(*map(F.lit, pairs)) for pairs in notices)), lambda n: F.size(F.array_intersect(n, "pairs")) * 2 >= F.size(n))
-    lines = keep(lines.where(~like).select("pairs", (F.pmod(F.xxhash64("doc_id", "line"), F.lit(3)) == 0).alias("held")))
+    lines = keep(_seen(docs, notices))
+    share = min(1.0, NEGATIVES / (lines.agg(F.sum("count")).first()[0] or 1))
 
     classes = [UNKNOWN, *sorted(TEMPLATES)]
     label = F.array_position(F.array(*map(F.lit, classes)), F.col("family")) - 1
-    corpus = lines.where("not held").select(F.lit(UNKNOWN).alias("family"), "pairs")
+    corpus = lines.where("not held").select(F.lit(UNKNOWN).alias("family"), "pairs", (F.col("count") * share).alias("times"))
     count = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="pairs", outputCol="features")
     count.setBinary(True)
-    sample = keep(known.unionAll(other).unionAll(corpus).select(label.cast("double").alias("label"), "pairs", F.when(F.col("family") == UNKNOWN, 0.2).otherwise(1.0).alias("weight")))
+    sample = keep(known.unionAll(other).withColumn("times", F.lit(1.0)).unionAll(corpus).select(label.cast("double").alias("label"), "pairs", (F.col("times") * F.when(F.col("family") == UNKNOWN, 0.2).otherwise(1.0)).alias("weight")))
     model = LogisticRegression(maxIter=60, regParam=0.002, elasticNetParam=0.5, family="multinomial", weightCol="weight").fit(count.transform(sample))
     matrix, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray().tolist()
     weights = spark.createDataFrame([(p, matrix[:, i].tolist()) for i, p in enumerate(vocabulary)], "pair string, weights array<double>")
 
-    held = _score(lines.where("held").select(F.monotonically_increasing_id().alias("doc_id"), F.lit(0).alias("line"), "pairs"), weights, classes, intercepts)
-    row = held.agg(F.percentile("probability", 1 - FALSE_ALARMS).alias("limit")).first()
+    held = _score(lines.where("held").select(F.col("id").alias("doc_id"), F.lit(0).alias("line"), "pairs"), weights, classes, intercepts)
+    held = held.join(lines.select(F.col("id").alias("doc_id"), "count"), "doc_id")
+    row = held.agg(F.percentile("probability", 1 - FALSE_ALARMS, F.col("count")).alias("limit")).first()
     return weights, classes, intercepts, max(0.5, row.limit or 0.0)
 
 

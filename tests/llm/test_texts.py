@@ -138,3 +138,10 @@ def test_wrapped_licence_notices_are_found_at_their_first_line(spark):
     rows += [(4, talk, "en", "a"), (5, "one\nReleased under the MIT License.\ntwo", "en", "a")]
     found = sorted((r.doc_id, r.line, r.family) for r in licenses.find_licenses(table(spark, rows)).collect())
     assert found == [(1, 2, "bsd"), (2, 0, "bsd"), (2, 4, "bsd"), (3, 1, "lgpl"), (5, 1, "mit")]
+
+
+def test_licence_training_counts_every_line(spark):
+    rows = [(i, "A plain line.\nSee the MIT license file.", "en", "a") for i in range(3000)]
+    lines = licenses._seen(table(spark, rows), [["the mit", "mit license", "under the", "licensed under", "a b"]]).collect()
+    assert sum(r["count"] for r in lines) == 6000 and len(lines) == 4
+    assert {tuple(r.pairs) for r in lines} == {(), ("mit license", "the mit")}
