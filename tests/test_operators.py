@@ -339,3 +339,24 @@ def test_inverted_clip_keeps_the_outside(spark):
     fine = spark.createDataFrame([("E-C", "C")], "grid_id string, country string")
     inside = spark.createDataFrame([("C", 1, 0)], "country string, i int, j int")
     assert {r.xf: (r.lead_time, r.probability) for r in G.outside_outlines(values, fine, inside).collect()} == {0: (1, 0.1), 1: (1, 0.0), 2: (1, None), 3: (1, 0.4)}
+
+
+def test_statistics_of_grid_rows_equal_those_of_cells(spark):
+    """Two overlapping tiles with a missing value: every cell gets the values of both."""
+    fields = [
+        ("g", 0, 0, "hindcast", D(1991 + i, 3, 1), 0, m, 2, [1e-9 * (i + m), 2e-9 * i, None, float("nan") if i == 1 else 3e-9])
+        for i in range(4) for m in range(1, 7)
+    ] + [("g", 1, 1, "hindcast", D(1991, 3, 1), 0, 1, 1, [7e-9])]
+    fields = spark.createDataFrame(
+        fields, "grid_id string, x_off int, y_off int, stream string, init_date date, member int, forecast_month int, width int, vals array<double>"
+    )
+    settings = spark.createDataFrame([("C", 3, 0.4, 0.33)], "country string, window_months int, p_min double, tercile_q double")
+    grids = spark.createDataFrame([("g", "C")], "grid_id string, country string")
+    for months in (1, 3):
+        rows = E.model_rows(fields, settings.withColumn("window_months", F.lit(months)), grids)
+        by_row, by_cell = (sorted(map(tuple, E.cell_tercile(x).collect())) for x in (rows, E.model_cells(rows)))
+        assert by_row == by_cell and len(by_row) == 24
+        assert {r[-1] for r in by_row if r[3:5] == (0, 1)} == {0}
+    values = {(r.forecast_month, r.x, r.y): r.value for r in E.model_cells(rows).where("year(init_date) = 1992").collect()}
+    mm = {3: 4e-9 * 31 * 86400000, 4: 5e-9 * 30 * 86400000, 5: 6e-9 * 31 * 86400000, 6: 7e-9 * 31 * 86400000}
+    assert values[2, 0, 0] == pytest.approx(mm[3] + mm[4]) and values[6, 0, 0] == pytest.approx(mm[6]) and values[4, 1, 1] is None
