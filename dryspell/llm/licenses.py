@@ -98,25 +98,45 @@ def _templates(spark: SparkSession) -> DataFrame:
     return found.withColumn("size", F.size("pairs"))
 
 
-def _seen(docs: DataFrame, notices: list[list[str]]) -> DataFrame:
-    """All lines that hold less than half of any notice: ``id, held, pairs, count``.
+def _known_pairs(docs: DataFrame, notices: list[list[str]]) -> DataFrame:
+    """The distinct word pairs of the notices in every line: ``doc_id, line, held, pairs, count``.
 
-    Lines with the same word pairs of the notices are one row, as they are alike to the
-    classifier. About a third of the lines are `held` out.
+    Lines without any are alike to the classifier. They are counted together, without
+    a doc_id. About a third of all lines are `held` out of training.
     """
     vocabulary = sorted({pair for pairs in notices for pair in pairs})
+    held = F.pmod(F.xxhash64("doc_id", "line"), F.lit(3)) == 0
+
+    def row(pairs: Column) -> Column:
+        some = F.size(pairs) > 0
+        return F.struct(F.when(some, F.col("doc_id")).alias("doc_id"), F.when(some, F.col("line")).alias("line"), held.alias("held"), pairs.alias("pairs"))
+
     pairs = F.array_sort(F.array_distinct(F.filter(_pairs(F.col("body")), lambda pair: pair.isin(vocabulary))))
-    lines = _lines(docs).select((F.pmod(F.xxhash64("doc_id", "line"), F.lit(3)) == 0).alias("held"), pairs.alias("pairs"))
+    # As rows of an array, each line's pairs are worked out once for all columns.
+    rows = _lines(docs).select(F.inline(F.transform(F.array(pairs), row)))
+    return rows.groupBy("doc_id", "line", "held", "pairs").agg(F.count("*").alias("count"))
+
+
+def _seen(docs: DataFrame, notices: list[list[str]], paired: DataFrame | None = None) -> DataFrame:
+    """All lines that hold less than half of any notice: ``id, held, pairs, count``.
+
+    Lines with the same word pairs of the notices are one row, as they are alike to the
+    classifier. `paired` are the documents' ``_known_pairs``, if there is a table of them.
+    """
+    paired = _known_pairs(docs, notices) if paired is None else paired
+    # Written, so that the notices are compared with each set of pairs, not with every line.
+    lines = keep(paired.groupBy("held", "pairs").agg(F.sum("count").alias("count")))
     like = F.exists(F.array(*(F.array(*map(F.lit, pairs)) for pairs in notices)), lambda n: F.size(F.array_intersect(n, "pairs")) * 2 >= F.size(n))
-    return lines.groupBy("held", "pairs").agg(F.count("*").alias("count")).where(~like).withColumn("id", F.monotonically_increasing_id())
+    return lines.where(~like).withColumn("id", F.monotonically_increasing_id())
 
 
-def train(docs: DataFrame) -> tuple[DataFrame, list[str], list[float], float]:
+def train(docs: DataFrame, paired: DataFrame | None = None) -> tuple[DataFrame, list[str], list[float], float]:
     """Weights per word pair, the classes, their intercepts, and the least probability of a prediction.
 
     Besides the templates, whole and in halves, training sees every line of the corpus
     that holds less than half of any template. Together they weigh as much as
     `NEGATIVES` lines, so that templates count for the same in a corpus of any size.
+    `paired` are the documents' ``_known_pairs``, if there is a table of them.
     """
     spark = docs.sparkSession
     templates = _templates(spark)
@@ -127,7 +147,7 @@ def train(docs: DataFrame) -> tuple[DataFrame, list[str], list[float], float]:
     known = templates.select("family", F.explode(parts).alias("pairs"))
     other = spark.createDataFrame([(x,) for x in OTHER], "body string").select(F.lit(UNKNOWN).alias("family"), _pairs(F.col("body")).alias("pairs"))
 
-    lines = keep(_seen(docs, notices))
+    lines = keep(_seen(docs, notices, paired))
     share = min(1.0, NEGATIVES / (lines.agg(F.sum("count")).first()[0] or 1))
 
     classes = [UNKNOWN, *sorted(TEMPLATES)]
@@ -221,9 +241,10 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     by_text = F.xxhash64("text")
     unnamed = docs.where("doc_id is null").select(by_text.alias("doc_id"), F.lit(True).alias("unnamed")).distinct()
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), by_text).alias("doc_id"), "text")
-    weights, classes, intercepts, limit = train(docs)
-    lines = _lines(docs).select("doc_id", "line", _pairs(F.col("body")).alias("pairs"))
-    likely = _score(lines, weights, classes, intercepts).where(F.col("probability") >= limit)
+    # Training and search read the same word pairs: the texts are cut into words once for both.
+    paired = keep(_known_pairs(docs, [row.pairs for row in _templates(docs.sparkSession).select("pairs").collect()]))
+    weights, classes, intercepts, limit = train(docs, paired)
+    likely = _score(paired.where("size(pairs) > 0"), weights, classes, intercepts).where(F.col("probability") >= limit)
     templates = _templates(docs.sparkSession).select("family", F.col("pairs").alias("notice"))
     near = likely.join(F.broadcast(templates), "family")
     near = near.withColumn("similarity", F.size(F.array_intersect("notice", "pairs")) / F.size("notice"))

@@ -145,3 +145,10 @@ def test_licence_training_counts_every_line(spark):
     lines = licenses._seen(table(spark, rows), [["the mit", "mit license", "under the", "licensed under", "a b"]]).collect()
     assert sum(r["count"] for r in lines) == 6000 and len(lines) == 4
     assert {tuple(r.pairs) for r in lines} == {(), ("mit license", "the mit")}
+
+
+def test_licence_training_cuts_lines_into_words_once(spark):
+    docs = table(spark, [(1, "See the MIT license file.", "en", "a")])
+    notices = [["the mit", "mit license"], ["under the", "licensed under"]]
+    for lines in (licenses._known_pairs(docs, notices), licenses._seen(docs, notices)):
+        assert lines._jdf.queryExecution().optimizedPlan().toString().count(r"[^\p{L}]+") <= 1
