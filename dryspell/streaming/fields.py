@@ -2,7 +2,8 @@
 
 Spark keeps a small state per field key: its best message so far and the ids of all
 its messages. Each micro-batch hands on the keys that it changed, which are merged
-into the grids and months of the table that they belong to. The state of a key is
+into the months of the table that they belong to. A month's folder serves all grids, so
+that their number doesn't multiply the files. The state of a key is
 whole, so a batch that is repeated after a restart writes the same rows again.
 
 No watermark drops late messages. Keep the state in RocksDB
@@ -19,7 +20,7 @@ from dryspell.operators.history import merge_stored
 from dryspell.sources import sinks
 from dryspell.sources.ensemble import FIELD_KEY, TILE_KEY, tile_lengths
 
-PART = ["grid_id", "init_date"]
+PART = ["init_date"]
 FIELDS = (
     "grid_id string, x_off int, y_off int, stream string, init_date date, member int, forecast_month int, "
     "n_vals int, received_ts timestamp, field_id long, n_messages long, batch long"

@@ -104,3 +104,14 @@ def test_units_are_merged_into_their_own_months(spark, tmp_path):
     assert late == [(1, "a", 3, "newest"), (1, "b", 1, "only here"), (1, "c", 3, "added"), (2, "a", 1, "other month")]
     assert files(2) == untouched
     assert merge((1, "a", 3, "newest")) == late
+
+
+def test_partitions_are_written_to_few_files_without_adaptive_execution(spark, tmp_path):
+    session.configure(spark)
+    rows = spark.range(0, 400, 1, 4).select((F.col("id") % 5).alias("month"), "id")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sinks.write_partitions(rows, str(tmp_path / "store"), ["month"])
+    finally:
+        session.configure(spark)
+    assert len(list((tmp_path / "store").glob("*/*.parquet"))) == 5

@@ -109,8 +109,8 @@ def test_stream_merges_what_a_batch_changes(spark, tmp_path):
     arrivals, table, checkpoint = (str(tmp_path / name) for name in ("in", "table", "checkpoint"))
 
     def arrive(*messages):
-        """Made-up messages: (field_id, grid, member, number of values, day of arrival)."""
-        rows = [(i, grid, "forecast", MAY, member, 1, 0, 0, 2, [1.0] * n, dt.datetime(2024, 5, day)) for i, grid, member, n, day in messages]
+        """Made-up messages: (field_id, grid, member, number of values, day of arrival). Those of grid E-B are for June."""
+        rows = [(i, grid, "forecast", MAY.replace(month=6) if grid == "E-B" else MAY, member, 1, 0, 0, 2, [1.0] * n, dt.datetime(2024, 5, day)) for i, grid, member, n, day in messages]
         spark.createDataFrame(rows, INPUTS["ensemble_fields"]).coalesce(1).write.mode("append").parquet(arrivals)
         stream = spark.readStream.schema(INPUTS["ensemble_fields"]).parquet(arrivals)
         SF.start(stream, table, checkpoint).awaitTermination()
@@ -118,11 +118,11 @@ def test_stream_merges_what_a_batch_changes(spark, tmp_path):
 
     first = arrive((1, "E-A", 0, 4, 6), (1, "E-A", 0, 4, 6), (2, "E-A", 1, 2, 6), (3, "E-B", 0, 4, 6))
     assert first == [("E-A", 0, 1, 1), ("E-B", 0, 3, 1)]
-    untouched = sorted(os.listdir(f"{table}/grid_id=E-B/init_date=2024-05-01"))
+    untouched = sorted(os.listdir(f"{table}/init_date=2024-06-01"))
     # Each call goes on from the checkpoint, as after a restart. The older message counts, but doesn't win.
     second = arrive((4, "E-A", 0, 4, 9), (5, "E-A", 0, 4, 5), (6, "E-A", 1, 4, 7), (1, "E-A", 0, 4, 6))
     assert second == [("E-A", 0, 4, 3), ("E-A", 1, 6, 2), ("E-B", 0, 3, 1)]
-    assert sorted(os.listdir(f"{table}/grid_id=E-B/init_date=2024-05-01")) == untouched
+    assert sorted(os.listdir(f"{table}/init_date=2024-06-01")) == untouched
 
 
 def test_fields_are_cropped_to_the_cells_of_a_box(spark):
