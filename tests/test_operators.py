@@ -360,3 +360,24 @@ def test_statistics_of_grid_rows_equal_those_of_cells(spark):
     values = {(r.forecast_month, r.x, r.y): r.value for r in E.model_cells(rows).where("year(init_date) = 1992").collect()}
     mm = {3: 4e-9 * 31 * 86400000, 4: 5e-9 * 30 * 86400000, 5: 6e-9 * 31 * 86400000, 6: 7e-9 * 31 * 86400000}
     assert values[2, 0, 0] == pytest.approx(mm[3] + mm[4]) and values[6, 0, 0] == pytest.approx(mm[6]) and values[4, 1, 1] is None
+
+
+def test_rasters_hold_the_values_of_the_fine_layers(spark):
+    """A window of 3 x 2 fine cells with a cell outside the outline and a missing value."""
+    day = D(2024, 3, 1)
+    cells = spark.createDataFrame(
+        [("C", "g", 4, 7, 0, 0, True), ("C", "g", 5, 7, 1, 0, True), ("C", "g", 6, 7, 1, 0, False), ("C", "g", 4, 8, 0, 1, True), ("C", "g", 5, 8, 1, 1, True), ("C", "g", 6, 8, 1, 1, True)],
+        "country string, grid_id string, xf int, yf int, cx int, cy int, inside boolean",
+    )
+    values = [(0, 0, 0.9), (1, 0, 0.3), (0, 1, None), (1, 1, 0.6)]
+    cv = spark.createDataFrame([("g", day, m, "C", x, y, p and p / m) for m in (1, 2) for x, y, p in values], "grid_id string, init_date date, forecast_month int, country string, cx int, cy int, probability double")
+    fine = spark.createDataFrame([("g", "C", 10.0, 20.0, 0.5, 0.25, 2, 2)], "grid_id string, country string, west double, south double, fdx double, fdy double, nx int, ny int")
+    for limit in (0.4, -0.1):
+        thresholds = spark.createDataFrame([("C", day, limit)], "country string, init_date date, p_grid double")
+        tiles = {(r.lead_time, r.layer): r for r in G.raster_tiles(G.layer_arrays(cells, cv, thresholds, fine), fine).collect()}
+        layers = G.probability_layers(cells, cv, thresholds).orderBy("yf", "xf").collect()
+        for lead in (0, 1):
+            for layer in ("probability", "extent"):
+                assert tiles[lead, layer].vals == [r[layer] for r in layers if r.lead_time == lead]
+    tile = tiles[0, "probability"]
+    assert len(tiles) == 4 and (tile.west, tile.south, tile.width, tile.height) == (12.0, 21.75, 3, 2)
