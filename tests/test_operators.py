@@ -381,3 +381,12 @@ def test_rasters_hold_the_values_of_the_fine_layers(spark):
                 assert tiles[lead, layer].vals == [r[layer] for r in layers if r.lead_time == lead]
     tile = tiles[0, "probability"]
     assert len(tiles) == 4 and (tile.west, tile.south, tile.width, tile.height) == (12.0, 21.75, 3, 2)
+
+
+def test_terciles_need_no_exchange_after_the_choice_of_fields(spark):
+    fields = spark.createDataFrame([], "field_id long, received_ts timestamp, grid_id string, x_off int, y_off int, stream string, init_date date, member int, forecast_month int, width int, vals array<double>")
+    settings = spark.createDataFrame([("C", 3, 0.4, 0.33)], "country string, window_months int, p_min double, tercile_q double")
+    grids = spark.createDataFrame([("g", "C")], "grid_id string, country string")
+    accepted = fields.withColumn("init_month", F.month("init_date")).repartition("grid_id", "init_month")
+    terciles = E.cell_tercile(E.model_rows(accepted, F.broadcast(settings), F.broadcast(grids)))
+    assert "ENSURE_REQUIREMENTS" not in terciles._jdf.queryExecution().executedPlan().toString()
