@@ -95,6 +95,22 @@ def test_regional_mean_weights_by_latitude(spark):
     assert R.regional_mean(model, cells).collect()[0].value == pytest.approx(20.0)
 
 
+def test_regional_mean_sums_within_arrays(spark):
+    """Two tiles of a grid row, a missing value, and a region that no tile reaches."""
+    day = D(2024, 3, 1)
+    rows = spark.createDataFrame(
+        [("C", "g", "forecast", day, 0, 1, 0, 0, [10.0, 40.0]), ("C", "g", "forecast", day, 0, 1, 2, 0, [None, 70.0])],
+        "country string, grid_id string, stream string, init_date date, member int, forecast_month int, x_off int, y int, vals array<double>",
+    )
+    cells = spark.createDataFrame(
+        [("C", 1, "g", 0, 0, 0.0, 0.0), ("C", 1, "g", 1, 0, 0.0, 60.0), ("C", 1, "g", 2, 0, 0.0, 30.0), ("C", 2, "g", 2, 0, 0.0, 30.0), ("C", 3, "g", 4, 0, 0.0, 0.0)],
+        "country string, climate_region_code int, grid_id string, x int, y int, lon double, lat double",
+    )
+    means = R.regional_mean(rows, cells)
+    assert {r.climate_region_code: r.value for r in means.collect()} == {1: pytest.approx(20.0), 2: None}
+    assert "Generate" not in means._jdf.queryExecution().executedPlan().toString()
+
+
 def test_regional_thresholds_quantiles(spark):
     df = spark.createDataFrame(
         [("C", 1, D(1990 + i, 3, 1), 0, 1, float(10 * i)) for i in range(1, 11)],
