@@ -406,3 +406,17 @@ def test_terciles_need_no_exchange_after_the_choice_of_fields(spark):
     accepted = fields.withColumn("init_month", F.month("init_date")).repartition("grid_id", "init_month")
     terciles = E.cell_tercile(E.model_rows(accepted, F.broadcast(settings), F.broadcast(grids)))
     assert "ENSURE_REQUIREMENTS" not in terciles._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fine_cells_stay_where_they_are(spark):
+    """Only fine cells and coarse values are brought together, however large the tables are."""
+    cells = spark.createDataFrame([], "country string, grid_id string, xf int, yf int, cx int, cy int, inside boolean")
+    cv = spark.createDataFrame([], "grid_id string, init_date date, forecast_month int, country string, cx int, cy int, probability double")
+    thresholds = spark.createDataFrame([], "country string, init_date date, p_grid double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = G.probability_layers(cells, cv, thresholds)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 2
