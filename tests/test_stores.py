@@ -60,6 +60,12 @@ def test_mosaic_takes_the_first_value_of_a_cell(spark):
     assert got == {0: ([1.0, 20.0, 30.0, None, 4.0, None], 2), 1: ([None] * 6, 0)}
 
 
+def test_mosaic_keeps_values_in_arrays(spark):
+    grid = spark.createDataFrame([("E-C", "C", "ensemble", 0.0, 0.0, 1.0, 1.0, 3, 2, None)], INPUTS["domains"])
+    plan = I.mosaic(_messages(spark, [(1, 0, 0, 1, [1.0], 1)]), grid)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan
+
+
 def test_shared_table_follows_its_inputs(spark, tmp_path):
     session.configure(spark)
     path, built = str(tmp_path / "domains.parquet"), []
