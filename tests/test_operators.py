@@ -20,6 +20,7 @@ from dryspell.operators import regional as R
 from dryspell.operators import spatial as S
 from dryspell.operators import zonal as Z
 from dryspell.plans import forecasts as FP
+from tests.conftest import assert_same_rows
 
 D = dt.date
 
@@ -408,6 +409,25 @@ def test_terciles_need_no_exchange_after_the_choice_of_fields(spark):
     assert "ENSURE_REQUIREMENTS" not in terciles._jdf.queryExecution().executedPlan().toString()
 
 
+def test_grouped_model_rainfall_needs_no_exchange_for_terciles(spark, tmp_path):
+    """Three hindcast years and two forecast members over two tiles of a grid row."""
+    days = [("hindcast", D(y, 3, 1), 0, v) for y, v in ((1991, 1.0), (1992, 2.0), (1993, 3.0))] + [("forecast", D(2024, 3, 1), m, v) for m, v in ((0, 1.0), (1, 9.0))]
+    rows = spark.createDataFrame(
+        [("C", "g", s, d, 3, m, 1, x, 0.4, 0.5, 0, [v + x, None]) for s, d, m, v in days for x in (0, 2)],
+        "country string, grid_id string, stream string, init_date date, init_month int, member int, forecast_month int, x_off int, p_min double, tercile_q double, y int, vals array<double>",
+    )
+    members = spark.createDataFrame([("g", D(2024, 3, 1), 2)], "grid_id string, init_date date, n_members long")
+    E.model_groups(rows).write.parquet(str(tmp_path / "groups"))
+    groups = spark.read.parquet(str(tmp_path / "groups"))
+    terciles = E.cell_tercile(groups)
+    assert "Exchange" not in terciles._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(terciles.collect(), E.cell_tercile(rows).collect())
+    assert {r.x: r.tercile for r in terciles.collect()} == {0: 2.0, 1: None, 2: 4.0, 3: None}
+    found = E.tercile_probability(groups, terciles, members)
+    assert {r.x: r.probability for r in found.collect()} == {0: 0.5, 1: 0.0, 2: 0.5, 3: 0.0}
+    assert_same_rows(E.grouped_rows(groups).select(*rows.columns).collect(), rows.collect())
+
+
 def test_fine_cells_stay_where_they_are(spark):
     """Only fine cells and coarse values are brought together, however large the tables are."""
     cells = spark.createDataFrame([], "country string, grid_id string, xf int, yf int, cx int, cy int, inside boolean")
